@@ -12,6 +12,9 @@ from orbitgauge.operators.picking import first_per_key
 
 EPOCH_KEY = ("norad_cat_id", "epoch")
 
+# All that pairing and scoring need of an element set.
+SET_COLUMNS = ("gp_id", *EPOCH_KEY, "tle_line1", "tle_line2")
+
 # What a pair takes from its earlier set.
 _PREDECESSOR = {
     "previous_gp_id": "gp_id",
@@ -56,7 +59,7 @@ def pair_sets(
 
 def distinct_sets(sets: DataFrame) -> DataFrame:
     """The identity and lines of every set, once, however often it was delivered."""
-    return sets.select("gp_id", *EPOCH_KEY, "tle_line1", "tle_line2").distinct()
+    return sets.select(*SET_COLUMNS).distinct()
 
 
 def decoded_sets(sets: DataFrame) -> DataFrame:

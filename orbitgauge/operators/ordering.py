@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitgauge.operators.picking import first_per_key
-from orbitgauge.operators.slicing import ON_CUT, SLICE, Cuts
+from orbitgauge.operators.slicing import ON_CUT, SLICE, Cuts, max_group_rows
 from orbitgauge.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
@@ -86,3 +86,18 @@ def with_row_index(df: DataFrame, order: Sequence[str], name: str = "row_index")
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[part]
     return numbered.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
+
+
+def pages(df: DataFrame, order: Sequence[str], starts: Sequence[int], size: int) -> DataFrame:
+    """``size`` rows from each of the positions ``starts``, with their ``row_index`` and ``page_start``.
+
+    Pages near the front need only each task's first rows; deeper ones number the whole table.
+    """
+    end = max(starts) + size
+    if end <= max_group_rows(df.sparkSession):
+        df = materialize(df.orderBy(*order).limit(end))
+    return (
+        with_row_index(df, order)
+        .withColumn("page_start", F.explode(F.lit(list(starts)).cast("array<bigint>")))
+        .where(f"row_index >= page_start AND row_index < page_start + {size}")
+    )

@@ -76,6 +76,11 @@ class Store:
         manifest["notes"].update(notes)
         self._log.publish_text(f"{number:010d}.json", json.dumps(manifest))
 
+    def publish(self, table: Table, df: DataFrame) -> DataFrame:
+        """Commit one table and return its stored rows."""
+        self.commit({table: df})
+        return self.read(table)
+
     def read(self, table: Table, *, among: DataFrame | None = None, **values) -> DataFrame:
         """The table's current rows.
 
