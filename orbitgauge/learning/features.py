@@ -1,15 +1,18 @@
 """The learning table, its split, and the encoding and scaling of its features."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitgauge.functions.columns import records
 from orbitgauge.operators.history import EPOCH_KEY
 from orbitgauge.operators.ordering import with_row_index
 from orbitgauge.operators.quantiles import exact_quantiles
 from orbitgauge.operators.studies import OUTLIER_KM
+from orbitgauge.sources.store import Store, Table
 
 FEATURES = (
     "xsectmax", "xsectmin", "mass", "span", "antennas", "pannels", "rods", "volume", "rcs_size", "simx", "simy", "simz"
@@ -22,6 +25,9 @@ TEST_SHARE = 0.1
 # The code of a radar size class that was not there when the scaling was fitted.
 UNSEEN_CLASS = -1
 
+# Every task of a fit sends back histograms of a fixed size, so a task is not worth starting for few rows.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 5_000_000
+
 
 def learning_rows(dataset: DataFrame, labels: Sequence[str] = LABELS, max_error: float = OUTLIER_KM) -> DataFrame:
     """The dataset's inliers that have every feature and label, with their keys; nothing is scaled."""
@@ -50,6 +56,12 @@ def with_split(rows: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE
     return rows.withColumn("split", F.when(uniform < test_share, "test").otherwise("train"))
 
 
+def training_tasks(spark: SparkSession, rows: int) -> int:
+    """How many partitions to fit on."""
+    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
 @dataclass(frozen=True)
 class Scaling:
     """Codes for the radar size classes, and each feature's median and interquartile range.
@@ -69,23 +81,45 @@ class Scaling:
         codes = classes.selectExpr("rcs_size", "int(rcs_code) AS rcs_code")
         named = ", ".join(f"'{name}', double({_source(name)})" for name in FEATURES)
         values = rows.join(codes, "rcs_size").selectExpr(f"stack({len(FEATURES)}, {named}) AS (feature, value)")
-        quartiles = exact_quantiles(values, ["feature"], "value", [0.25, 0.5, 0.75]).collect()
+        quartiles = dict.fromkeys(FEATURES, (0.0, 0.0, 0.0))
+        quartiles.update(exact_quantiles(values, ["feature"], "value", [0.25, 0.5, 0.75]).drop("n_rows").collect())
         return cls(
             codes,
-            medians={row.feature: row.quantiles[1] for row in quartiles},
-            ranges={row.feature: row.quantiles[2] - row.quantiles[0] for row in quartiles},
+            medians={name: median for name, (_, median, _) in quartiles.items()},
+            ranges={name: (upper - lower) or 1.0 for name, (lower, _, upper) in quartiles.items()},
         )
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``rcs_code`` and ``scaled``, the array of scaled features in the order of ``FEATURES``."""
+        """Add ``rcs_code`` and ``scaled``, the array of scaled features in the order of ``FEATURES``.
+
+        A missing feature column is an error at once, and a null feature when its row is reached.
+        """
         missing = [name for name in FEATURES if name not in rows.columns]
         if missing:
-            raise ValueError(f"Cannot scale rows that lack the features {missing}")
-        scaled = ", ".join(
-            f"({_source(name)} - ({self.medians.get(name, 0.0)}D)) / {self.ranges.get(name) or 1.0}D" for name in FEATURES
+            raise ValueError(f"The rows lack the features {missing}")
+        scaled = (
+            f"""if({name} IS NULL, raise_error('A row lacks the feature {name}'),
+                ({_source(name)} - ({self.medians[name]}D)) / {self.ranges[name]}D)"""
+            for name in FEATURES
         )
         coded = rows.join(self.class_codes, "rcs_size", "left").fillna(UNSEEN_CLASS, ["rcs_code"])
-        return coded.withColumn("scaled", F.expr(f"array({scaled})"))
+        return coded.withColumn("scaled", F.expr(f"array({', '.join(scaled)})"))
+
+    def tables(self, name: str) -> dict[Table, DataFrame]:
+        """What to commit to a store so that ``load`` finds this scaling under ``name``."""
+        codes, statistics = _tables(name)
+        rows = records({"feature": x, "median": self.medians[x], "range": self.ranges[x]} for x in FEATURES)
+        return {codes: self.class_codes, statistics: self.class_codes.sparkSession.tvf.inline(rows)}
+
+    @classmethod
+    def load(cls, store: Store, name: str) -> "Scaling":
+        codes, statistics = _tables(name)
+        rows = store.read(statistics).collect()
+        return cls(store.read(codes), {row.feature: row.median for row in rows}, {row.feature: row.range for row in rows})
+
+
+def _tables(name: str) -> tuple[Table, Table]:
+    return Table(f"{name}_class_codes"), Table(f"{name}_scaling")
 
 
 def _source(feature: str) -> str:

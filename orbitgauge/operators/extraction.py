@@ -79,6 +79,11 @@ class Extraction:
             **settings,
         )
 
+    @classmethod
+    def load_long(cls, spark: SparkSession, data_dir: str, *, start: str | date = LONG_START, **scope) -> "Extraction":
+        """The same, but by default over the long window."""
+        return cls.load(spark, data_dir, start=start, **scope)
+
     def catalog(self) -> DataFrame:
         """Every payload entry of the listed launches, ignored objects included, with derived columns."""
         listed = catalog.payloads(self.space_objects).join(self.launch_list, "launch_id", "left_semi")

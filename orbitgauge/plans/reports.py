@@ -9,7 +9,6 @@ from orbitgauge.operators import profiles
 from orbitgauge.operators.extraction import (
     CANONICAL_ORDER,
     DATASET_COLUMNS,
-    LONG_START,
     STUDY_END,
     STUDY_START,
     Extraction,
@@ -34,7 +33,7 @@ def data_dictionary(
     The samples come from the row at ``sample_position`` (from 0) of the ordered catalog or dataset.
     The shape prevalence and the number of distinct satellite names are stored beside them.
     """
-    extraction = long_extraction(spark, data_dir, scope)
+    extraction = Extraction.load_long(spark, data_dir, **scope)
     dataset = extraction.dataset()
     payloads = extraction.catalog().join(extraction.launches(), "launch_id")
     payload_order = ["launch_position", "satno", "entry_id"]
@@ -58,25 +57,25 @@ def data_dictionary(
 
 def shape_prevalence(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """How many satellites have each shape, and what percentage of all satellites that is."""
-    return profiles.shape_prevalence(long_extraction(spark, data_dir, scope).dataset())
+    return profiles.shape_prevalence(Extraction.load_long(spark, data_dir, **scope).dataset())
 
 
 def satellite_profiles(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """One row per satellite name, with the first known value of each of its properties."""
     columns = ["launch_id", *(name for name in ATTRIBUTES if name != "name"), *DERIVED_COLUMNS, "rcs_size", "epoch"]
-    dataset = long_extraction(spark, data_dir, scope).dataset(scored=False)
+    dataset = Extraction.load_long(spark, data_dir, **scope).dataset(scored=False)
     return profiles.first_values(dataset.where("name IS NOT NULL"), columns)
 
 
 def distinct_values(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """The numbers of distinct names, objects, launches, shapes and radar size classes."""
-    dataset = long_extraction(spark, data_dir, scope).dataset(scored=False)
+    dataset = Extraction.load_long(spark, data_dir, **scope).dataset(scored=False)
     return profiles.distinct_counts(dataset, ["name", "norad_cat_id", "launch_id", "shape", "rcs_size"])
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """Which missing features cost the learning table its rows."""
-    dataset = long_extraction(spark, data_dir, scope).dataset()
+    dataset = Extraction.load_long(spark, data_dir, **scope).dataset()
     return profiles.missing_values(dataset.where(F.col("overallcovariance") < OUTLIER_KM), FEATURES)
 
 
@@ -90,10 +89,6 @@ def group_sizes(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
         "ml_rcs_size": F.when(learnable, F.col("rcs_size")),
         "drag_shape": F.when(in_drag_study, F.col("shape")),
     }
-    sizes = profiles.group_sizes(long_extraction(spark, data_dir, scope).dataset(), breakdowns)
+    sizes = profiles.group_sizes(Extraction.load_long(spark, data_dir, **scope).dataset(), breakdowns)
     # The learning table has no names to count.
     return sizes.withColumn("named_rows", F.when(F.col("breakdown") != "ml_rcs_size", F.col("named_rows")))
-
-
-def long_extraction(spark: SparkSession, data_dir: str, scope: dict) -> Extraction:
-    return Extraction.load(spark, data_dir, **{"start": LONG_START, **scope})

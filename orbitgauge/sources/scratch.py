@@ -11,7 +11,7 @@ from orbitgauge.sources.files import Folder
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{_shared_folder(spark)}/orbitgauge-{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/orbitgauge-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The configured folder. Only a local session without one falls back to a temporary folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
