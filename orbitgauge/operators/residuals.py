@@ -50,9 +50,8 @@ def score_pairs(pairs: DataFrame, *, deep_space: bool = False) -> DataFrame:
     """
     fitted = with_state(pairs, "elements", "actual", deep_space=deep_space)
     scored = with_formulas(with_forecast(fitted, deep_space=deep_space), _MISS)
-    return scored.withColumns(
-        {f"actual{axis}": F.expr(f"if(status = {Status.OK}, actual{axis}, NULL)") for axis in "xyz"}
-    )
+    positions = [f"{side}{axis}" for side in ("sim", "actual") for axis in "xyz"]
+    return scored.withColumns({name: F.expr(f"if(status = {Status.OK}, {name}, NULL)") for name in positions})
 
 
 def score_lines(df: DataFrame, *, deep_space: bool = False) -> DataFrame:

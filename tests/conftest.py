@@ -2,8 +2,11 @@ import os
 
 import pytest
 
+from orbitgauge.operators.extraction import Extraction
 from orbitgauge.operators.slicing import GROUP_ROWS_SETTING
 from orbitgauge.session import build_session
+from orbitgauge.sources.scratch import materialize
+from tests import hostile_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +36,29 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def hostile_data_dir(data_dir, tmp_path_factory):
+    return hostile_tables.build(data_dir, tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="module")
+def stored_datasets():
+    """Compute each distinct dataset once for a module of tests, however many jobs start from it."""
+    compute, stored = Extraction.dataset, {}
+
+    def dataset(extraction, **options):
+        tables = (extraction.element_sets, extraction.space_objects, extraction.launch_list, extraction.ignored_objects)
+        settings = (extraction.start, extraction.end, extraction.deep_space, extraction.strict, *options.items())
+        key = (*(table.semanticHash() for table in tables), *settings)
+        if key not in stored:
+            stored[key] = materialize(compute(extraction, **options))
+        return stored[key]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Extraction, "dataset", dataset)
+        yield
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Treat any group of more than five rows as oversized."""
