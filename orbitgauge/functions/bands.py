@@ -16,12 +16,9 @@ class Band:
 
     def holds(self, column: str) -> Column:
         """Whether the column's value lies in the band; false for null."""
-        inside = F.col(column).isNotNull()
-        if self.lower is not None:
-            inside &= F.col(column) > self.lower
-        if self.upper is not None:
-            inside &= F.col(column) < self.upper
-        return inside
+        bounds = ((">", self.lower), ("<", self.upper))
+        tests = [f"{column} {side} double('{bound}')" for side, bound in bounds if bound is not None]
+        return F.expr(" AND ".join([f"{column} IS NOT NULL", *tests]))
 
 
 @dataclass(frozen=True)

@@ -71,12 +71,18 @@ def decode(line1: str = "tle_line1", line2: str = "tle_line2", fields: Sequence[
     return F.when(well_formed(line1, line2), F.expr(f"struct({values})"))
 
 
+def may_be_high_orbit(line2: str = "tle_line2") -> Column:
+    """A cheap test that every deep-space set passes: under 7 revolutions a day, or an eccentricity from 0.9."""
+    whole_revolutions, tenths = (_text(2, *place).format(line2=line2) for place in ((53, 54), (27, 27)))
+    return F.expr(f"{whole_revolutions} RLIKE '^[ 0][0-6]' OR {tenths} = '9'")
+
+
 def checksum_holds(line: str) -> Column:
-    """Whether a line's last position is its digit sum modulo 10, a minus sign counting as 1."""
-    body = f"substr({line}, 1, {LINE_LENGTH - 1})"
+    """For a line cut to ``LINE_LENGTH``: whether it ends in the others' digit sum, a minus sign counting as 1."""
     values = {"-": 1, **{str(digit): digit for digit in range(1, 10)}}
     total = " + ".join(
-        f"{value} * (octet_length({body}) - octet_length(replace({body}, '{character}')))"
+        f"{value} * (octet_length({line}) - octet_length(replace({line}, '{character}')))"
         for character, value in values.items()
     )
-    return F.expr(f"substr({line}, {LINE_LENGTH}, 1) = string(({total}) % 10)")
+    # The total includes the check digit, so it must end like twice that digit.
+    return F.expr(f"(({total}) % 10 = 2 * try_cast(substr({line}, {LINE_LENGTH}) AS INT) % 10) IS TRUE")

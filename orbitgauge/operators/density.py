@@ -10,6 +10,7 @@ from orbitgauge.functions.columns import records
 from orbitgauge.sources.scratch import materialize
 
 GRID_POINTS = 200
+VALUES_PER_PORTION = 2_000
 
 # Lengths in standard deviations of the kernel: the grid's margin around the data, the side of a
 # cell whose rows are merged, and the distance beyond which a kernel is taken as zero.
@@ -31,14 +32,18 @@ def density_curves(rows: DataFrame, column: str, key: str = "name", points: int
         .withColumn("h_value", F.expr("spread * pow(n, -1 / 5)"))
         .selectExpr(key, "n", "h_value AS h", *_axis("value", points))
     )
+    # A small group stays in one task, where its terms add up before the shuffle; a large one is dealt out.
+    portion = F.expr(f"pmod(xxhash64(value), ceil(n / {VALUES_PER_PORTION}))")
     return (
-        _spread(values)
+        values.groupBy(key, "value")
+        .agg(F.count("*").alias("weight"))
         .join(materialize(grids), key)
+        .repartition(_partitions(rows), key, portion)
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", F.expr("start_value + point * step_value"))
         .withColumn("z", F.expr("(x - value) / h"))
         .groupBy(key, "point", "x")
-        .agg(F.expr(f"sum(exp(-z * z / 2) / (n * h)) / {math.sqrt(2 * math.pi)}D AS density"))
+        .agg(F.expr(f"sum(exp(-z * z / 2) * weight / (n * h)) / {math.sqrt(2 * math.pi)}D AS density"))
     )
 
 
@@ -56,12 +61,13 @@ def density_surfaces(rows: DataFrame, surfaces: Mapping[str, tuple[str, str]], p
     kernels = materialize(_kernels(values, points))
     cells = (
         values.join(kernels, "surface")
-        .groupBy("surface", F.expr(f"floor(x / h_x / {CELL})"), F.expr(f"floor((y - slope * x) / h_rest / {CELL})"))
+        .withColumn("cell_u", F.expr(f"floor(x / h_x / {CELL})"))
+        .withColumn("cell_v", F.expr(f"floor((y - slope * x) / h_rest / {CELL})"))
+        .groupBy("surface", "cell_u", "cell_v")
         .agg(F.count("*").alias("weight"), F.avg("x").alias("x"), F.avg("y").alias("y"))
-        .select("surface", "weight", "x", "y")
     )
     mass = (
-        _spread(cells)
+        cells.repartition(_partitions(rows), "cell_u", "cell_v")
         .join(kernels, "surface")
         .withColumn("i", F.expr(_points_near("x", "x", f"{REACH} * h_x", points)))
         .withColumn("u", F.expr("(start_x + i * step_x - x) / h_x"))
@@ -126,6 +132,6 @@ def _points_near(axis: str, centre: str, reach: str, points: int) -> str:
     return f"explode(sequence({first}, {last}))"
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Use every core for rows that are few in bytes but about to be multiplied by the grid."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _partitions(df: DataFrame) -> int:
+    """A fixed count, which Spark will not coalesce: the rows are few in bytes, but the grid multiplies them."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitgauge.functions import lines
+from orbitgauge.functions.columns import evaluated_once
 from orbitgauge.functions.times import from_unix_micros, seconds_between, unix_seconds
 from orbitgauge.operators.ordering import with_previous
 from orbitgauge.operators.picking import first_per_key
@@ -50,8 +51,8 @@ def pair_sets(
         wanted: One row per history to pair, with any columns to attach to its pairs.
         keep_first: Also return each history's first set, with a null predecessor.
     """
-    decoded = sets.withColumn("elements", lines.decode())
-    pairs = with_previous(decoded, history, "epoch", _PREDECESSOR, tiebreak=tiebreak, groups=wanted)
+    decoded = {"elements": lines.decode()}
+    pairs = with_previous(sets, history, "epoch", _PREDECESSOR, tiebreak=tiebreak, groups=wanted, derived=decoded)
     if not keep_first:
         pairs = pairs.where("previous_epoch IS NOT NULL")
     return pairs.withColumn("deltat", seconds_between("previous_epoch", "epoch"))
@@ -80,16 +81,18 @@ def decoded_sets(sets: DataFrame) -> DataFrame:
 
 def line_problems(sets: DataFrame) -> DataFrame:
     """The sets whose lines cannot be trusted, each once, with its lines and the gravest ``problem``."""
-    line_epoch = from_unix_micros(lines.decode(fields=["epoch_micros"])["epoch_micros"])
-    resolution = F.expr(f"INTERVAL {lines.MICROS_PER_TICK} MICROSECONDS")
+    checked = sets.select(*SET_COLUMNS).withColumn("elements", evaluated_once(lines.decode(fields=["epoch_micros"])))
+    for line in ("tle_line1", "tle_line2"):
+        checked = checked.withColumn("cut", F.substring(line, 1, lines.LINE_LENGTH))
+        checked = checked.withColumn(f"{line}_adds_up", evaluated_once(lines.checksum_holds("cut")))
+    epoch_error = F.abs(from_unix_micros(F.col("elements.epoch_micros")) - F.col("epoch"))
     problem = (
         F.when(F.expr("coalesce(tle_line1, '') = '' OR coalesce(tle_line2, '') = ''"), "missing_line")
-        .when(~lines.well_formed(), "malformed")
-        .when(~(lines.checksum_holds("tle_line1") & lines.checksum_holds("tle_line2")), "bad_checksum")
-        .when(F.abs(line_epoch - F.col("epoch")) > resolution, "epoch_mismatch")
+        .when(F.col("elements").isNull(), "malformed")
+        .when(F.expr("NOT (tle_line1_adds_up AND tle_line2_adds_up)"), "bad_checksum")
+        .when(epoch_error > F.expr(f"INTERVAL {lines.MICROS_PER_TICK} MICROSECONDS"), "epoch_mismatch")
     )
-    checked = sets.select("gp_id", *EPOCH_KEY, problem.alias("problem"), "tle_line1", "tle_line2")
-    return checked.where("problem IS NOT NULL").distinct()
+    return checked.select(*SET_COLUMNS, problem.alias("problem")).where("problem IS NOT NULL").distinct()
 
 
 def tracking_spells(sets: DataFrame, outage_seconds: int) -> DataFrame:

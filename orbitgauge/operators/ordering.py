@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitgauge.operators.picking import first_per_key
@@ -22,6 +22,7 @@ def with_previous(
     *,
     tiebreak: Sequence[str] = (),
     groups: DataFrame | None = None,
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Give every row columns of the row before it in its group; they are null in a group's first row.
 
@@ -33,17 +34,15 @@ def with_previous(
         tiebreak: Of the rows that tie in ``order``, only the least in these columns is kept.
         groups: One row per wanted group, joined to its rows; other groups are left out. The join
             is a broadcast if the table proves small, and shares the one shuffle otherwise.
+        derived: Costly columns to add once the unwanted groups are gone; ``previous`` may name them.
     """
     cuts = Cuts.find(df, keys, order)
     partition = [*keys, SLICE] if cuts else list(keys)
     if cuts:
-        sliced = cuts.assign(df)
-        # A value with very many copies is always a cut, so the copies collapse before the shuffle.
-        shared = first_per_key(sliced.where(ON_CUT), [*keys, order], tiebreak or [order])
-        shared = shared.withColumn(SLICE, F.explode(F.array(SLICE, F.col(SLICE) + 1)))
-        df = sliced.where(~F.col(ON_CUT)).unionByName(shared).drop(ON_CUT)
+        df = _overlapping_slices(df, cuts, tiebreak)
     if groups is not None:
         df = df.join(materialize(cuts.replicate(groups)) if cuts else groups, partition)
+    df = df.withColumns(dict(derived or {})).repartition(*partition)
 
     window = Window.partitionBy(*partition).orderBy(order, *tiebreak)
     df = df.withColumn("_before", F.lag(order).over(window))
@@ -55,6 +54,16 @@ def with_previous(
     return df.drop("_before", SLICE)
 
 
+def _overlapping_slices(df: DataFrame, cuts: Cuts, tiebreak: Sequence[str]) -> DataFrame:
+    sliced = cuts.assign(df)
+    if cuts.crowded and tiebreak:
+        # No cut can part copies of one value, so they are collapsed before the shuffle.
+        collapsed = first_per_key(sliced.where(ON_CUT), [*cuts.keys, cuts.order], tiebreak)
+        sliced = sliced.where(~F.col(ON_CUT)).unionByName(collapsed)
+    slices = F.expr(f"if({ON_CUT}, array({SLICE}, {SLICE} + 1), array({SLICE}))")
+    return sliced.withColumn(SLICE, F.explode(slices)).drop(ON_CUT)
+
+
 def with_running_max(df: DataFrame, keys: Sequence[str], order: str, column: str) -> DataFrame:
     """Replace ``column`` by its greatest value in the group up to and including each row."""
     cuts = Cuts.find(df, keys, order)

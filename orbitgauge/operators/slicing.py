@@ -34,12 +34,16 @@ def max_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Cuts:
-    """For each oversized group, ascending values of the order column that all occur in the group."""
+    """For each oversized group, ascending values of the order column that all occur in the group.
+
+    ``crowded`` says that some value has enough copies to fill a slice by itself. Such a value is a cut.
+    """
 
     table: DataFrame
     keys: tuple[str, ...]
     order: str
     slices: int
+    crowded: bool
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str], order: str) -> "Cuts | None":
@@ -60,23 +64,26 @@ class Cuts:
         table = (
             _attach(df.select(*keys, order), spark.createDataFrame(largest, sizes.schema), keys, "inner")
             .groupBy(*keys, "_rows")
-            .agg(F.expr(quantiles).alias("_cuts"))
-            .selectExpr(*keys, f"array_distinct(filter(_cuts, (cut, i) -> (i + 1) % {stride} = 0)) AS _cuts")
+            .agg(F.expr(quantiles).alias("_all"))
+            .selectExpr(
+                *keys,
+                f"array_distinct(transform(sequence({stride}, {slices - 1}, {stride}), i -> _all[i - 1])) AS _cuts",
+                "size(array_distinct(_all)) < size(_all) AS _crowded",
+            )
         )
         # The sketch depends on the order of its input, so a retried task must not compute it again.
-        return cls(materialize(table), tuple(keys), order, slices)
+        table = materialize(table)
+        return cls(table.drop("_crowded"), tuple(keys), order, slices, crowded=not table.where("_crowded").isEmpty())
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``SLICE``, the number of cuts below the row, and ``ON_CUT``, whether it lies on the next."""
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(self.slices.bit_length())))
-        bisect = f"""if(_cuts IS NULL, 0, aggregate(array({steps}), 0,
-            (below, step) -> if(get(_cuts, below + step - 1) < {self.order}, below + step, below)))"""
-        return (
-            _attach(df, self.table, self.keys, "left")
-            .withColumn(SLICE, F.expr(bisect))
-            .withColumn(ON_CUT, F.expr(f"(get(_cuts, {SLICE}) = {self.order}) IS TRUE"))
-            .drop("_cuts")
-        )
+        searching = _attach(df, self.table, self.keys, "left").withColumn("_below", F.lit(0))
+        # A binary search, unrolled to stay in generated code. The generator keeps filters from inlining it.
+        for step in (1 << bit for bit in reversed(range(self.slices.bit_length()))):
+            further = f"if(get(_cuts, _below + {step - 1}) < {self.order}, {step}, 0)"
+            searching = searching.withColumn("_below", F.expr(f"_below + {further}"))
+        found = f"struct(_below AS {SLICE}, (get(_cuts, _below) = {self.order}) IS TRUE AS {ON_CUT})"
+        return searching.selectExpr("* EXCEPT (_cuts, _below)", f"inline(array({found}))")
 
     def replicate(self, groups: DataFrame) -> DataFrame:
         """Repeat each row of a table about the groups once per slice, to join it slice by slice."""

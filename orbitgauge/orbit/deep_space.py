@@ -39,42 +39,44 @@ THIRD_BODY_ORBITS = dict(
 )
 
 
-def _third_body(b: str, pull: float, motion: float, eccentricity: float) -> tuple[Block, Block]:
+def _third_body(b: str, pull: float, motion: float, eccentricity: float) -> tuple[Block, ...]:
     """The steady drift (``<b>_d*``) and the periodic swing (``<b>_p*``) that body ``b`` gives the elements."""
-    geometry = {
-        "_a1": f"{b}_cos_g * {b}_cos_h + {b}_sin_g * {b}_cos_i * {b}_sin_h",
-        "_a3": f"-{b}_sin_g * {b}_cos_h + {b}_cos_g * {b}_cos_i * {b}_sin_h",
+    cosines = {
         "_a7": f"-{b}_cos_g * {b}_sin_h + {b}_sin_g * {b}_cos_i * {b}_cos_h",
         "_a8": f"{b}_sin_g * {b}_sin_i",
         "_a9": f"{b}_sin_g * {b}_sin_h + {b}_cos_g * {b}_cos_i * {b}_cos_h",
         "_a10": f"{b}_cos_g * {b}_sin_i",
-        "_a2": "cos_i0 * _a7 + sin_i0 * _a8",
-        "_a4": "cos_i0 * _a9 + sin_i0 * _a10",
-        "_a5": "-sin_i0 * _a7 + cos_i0 * _a8",
-        "_a6": "-sin_i0 * _a9 + cos_i0 * _a10",
+        f"{b}_a1": f"{b}_cos_g * {b}_cos_h + {b}_sin_g * {b}_cos_i * {b}_sin_h",
+        f"{b}_a2": "cos_i0 * _a7 + sin_i0 * _a8",
+        f"{b}_a3": f"-{b}_sin_g * {b}_cos_h + {b}_cos_g * {b}_cos_i * {b}_sin_h",
+        f"{b}_a4": "cos_i0 * _a9 + sin_i0 * _a10",
+        f"{b}_a5": "-sin_i0 * _a7 + cos_i0 * _a8",
+        f"{b}_a6": "-sin_i0 * _a9 + cos_i0 * _a10",
+    }
+    geometry = {
         "_sin": "sin(argp0)",
         "_cos": "cos(argp0)",
         "_e2": "e0 * e0",
-        "_x1": "_a1 * _cos + _a2 * _sin",
-        "_x2": "_a3 * _cos + _a4 * _sin",
-        "_x3": "-_a1 * _sin + _a2 * _cos",
-        "_x4": "-_a3 * _sin + _a4 * _cos",
-        "_y1": "-6 * _a1 - _e2 * (24 * _x1 * _cos + 6 * _x3 * _sin)",
-        "_y2": "-6 * _a3 - _e2 * (24 * _x2 * _cos + 6 * _x4 * _sin)",
-        "_y3": "6 * _a2 + _e2 * (24 * _x1 * _sin - 6 * _x3 * _cos)",
-        "_y4": "6 * _a4 + _e2 * (24 * _x2 * _sin - 6 * _x4 * _cos)",
+        "_x1": f"{b}_a1 * _cos + {b}_a2 * _sin",
+        "_x2": f"{b}_a3 * _cos + {b}_a4 * _sin",
+        "_x3": f"-{b}_a1 * _sin + {b}_a2 * _cos",
+        "_x4": f"-{b}_a3 * _sin + {b}_a4 * _cos",
+        "_y1": f"-6 * {b}_a1 - _e2 * (24 * _x1 * _cos + 6 * _x3 * _sin)",
+        "_y2": f"-6 * {b}_a3 - _e2 * (24 * _x2 * _cos + 6 * _x4 * _sin)",
+        "_y3": f"6 * {b}_a2 + _e2 * (24 * _x1 * _sin - 6 * _x3 * _cos)",
+        "_y4": f"6 * {b}_a4 + _e2 * (24 * _x2 * _sin - 6 * _x4 * _cos)",
         f"{b}_z31": "12 * _x1 * _x1 - 3 * _x3 * _x3",
         f"{b}_z32": "24 * _x1 * _x2 - 6 * _x3 * _x4",
         f"{b}_z33": "12 * _x2 * _x2 - 3 * _x4 * _x4",
-        f"{b}_z1": f"6 * (_a1 * _a1 + _a2 * _a2) + (1 + _e2) * {b}_z31",
-        f"{b}_z2": f"12 * (_a1 * _a3 + _a2 * _a4) + (1 + _e2) * {b}_z32",
-        f"{b}_z3": f"6 * (_a3 * _a3 + _a4 * _a4) + (1 + _e2) * {b}_z33",
-        f"{b}_z11": "_a5 * _y1",
-        f"{b}_z12": "_a6 * _y1 + _a5 * _y2",
-        f"{b}_z13": "_a6 * _y2",
-        f"{b}_z21": "_a5 * _y3",
-        f"{b}_z22": "_a6 * _y3 + _a5 * _y4",
-        f"{b}_z23": "_a6 * _y4",
+        f"{b}_z1": f"6 * ({b}_a1 * {b}_a1 + {b}_a2 * {b}_a2) + (1 + _e2) * {b}_z31",
+        f"{b}_z2": f"12 * ({b}_a1 * {b}_a3 + {b}_a2 * {b}_a4) + (1 + _e2) * {b}_z32",
+        f"{b}_z3": f"6 * ({b}_a3 * {b}_a3 + {b}_a4 * {b}_a4) + (1 + _e2) * {b}_z33",
+        f"{b}_z11": f"{b}_a5 * _y1",
+        f"{b}_z12": f"{b}_a6 * _y1 + {b}_a5 * _y2",
+        f"{b}_z13": f"{b}_a6 * _y2",
+        f"{b}_z21": f"{b}_a5 * _y3",
+        f"{b}_z22": f"{b}_a6 * _y3 + {b}_a5 * _y4",
+        f"{b}_z23": f"{b}_a6 * _y4",
         f"{b}_s5": "_x1 * _x3 + _x2 * _x4",
         f"{b}_s6": "_x2 * _x3 + _x1 * _x4",
         f"{b}_s7": "_x2 * _x4 - _x1 * _x3",
@@ -100,7 +102,7 @@ def _third_body(b: str, pull: float, motion: float, eccentricity: float) -> tupl
         f"{b}_pg": f"2 * _s4 * ({b}_z32 * _f2 + ({b}_z33 - {b}_z31) * _f3 - 9 * {eccentricity} * _sin)",
         f"{b}_ph": f"-2 * _s2 * ({b}_z22 * _f2 + ({b}_z23 - {b}_z21) * _f3)",
     }
-    return geometry, effect
+    return cosines, geometry, effect
 
 
 SUN_AND_MOON = (
@@ -149,6 +151,16 @@ ECCENTRICITY_FUNCTIONS = dict(
     g533=_piecewise("e0 < 0.7", (-919.2277, 4988.61, -9064.77, 5542.21), (-37995.78, 161616.52, -229838.2, 109377.94)),
 )
 
+# Its longer inclination functions.
+INCLINATION_FUNCTIONS = dict(
+    _c="cos_i0",
+    _s2="sin_i0 * sin_i0",
+    f522="9.84375 * sin_i0 * (_s2 * (1 - 2 * _c - 5 * theta2) + 0.33333333 * (-2 + 4 * _c + 6 * theta2))",
+    f523="sin_i0 * (4.92187512 * _s2 * (-2 - 4 * _c + 10 * theta2) + 6.56250012 * (1 + 2 * _c - 3 * theta2))",
+    f542="29.53125 * sin_i0 * (2 - 8 * _c + theta2 * (-12 + 8 * _c + 10 * theta2))",
+    f543="29.53125 * sin_i0 * (-2 - 8 * _c + theta2 * (12 + 8 * _c - 10 * theta2))",
+)
+
 
 def _harmonics(*terms: tuple[str, int, int, float]) -> str:
     """An array of terms ``size * sin(of_argp * argp + of_angle * resonant angle - phase)``."""
@@ -171,10 +183,10 @@ _TWICE_DAILY = _harmonics(
     ("3.7393792e-7 / a0 * -1.875 * sin_i0 * (1 + 2 * _c - 3 * theta2) * g322", -1, 1, 0.95240898),
     ("2 * 7.3636953e-9 / (a0 * a0) * 35 * _s2 * _f220 * g410", 2, 2, 1.8014998),
     ("2 * 7.3636953e-9 / (a0 * a0) * 39.375 * _s2 * _s2 * g422", 0, 2, 1.8014998),
-    ("1.1428639e-7 / _a3 * _f522 * g520", 1, 1, 1.0508330),
-    ("1.1428639e-7 / _a3 * _f523 * g532", -1, 1, 1.0508330),
-    ("2 * 2.1765803e-9 / _a3 * _f542 * g521", 1, 2, 4.4108898),
-    ("2 * 2.1765803e-9 / _a3 * _f543 * g533", -1, 2, 4.4108898),
+    ("1.1428639e-7 / _a3 * f522 * g520", 1, 1, 1.0508330),
+    ("1.1428639e-7 / _a3 * f523 * g532", -1, 1, 1.0508330),
+    ("2 * 2.1765803e-9 / _a3 * f542 * g521", 1, 2, 4.4108898),
+    ("2 * 2.1765803e-9 / _a3 * f543 * g533", -1, 2, 4.4108898),
 )
 
 # The terms of the Earth's gravity field that an orbit of one or two revolutions a day keeps meeting.
@@ -184,10 +196,6 @@ HARMONICS = dict(
     _e2="e0 * e0",
     _a3="a0 * a0 * a0",
     _f220="0.75 * (1 + _c) * (1 + _c)",
-    _f522="9.84375 * sin_i0 * (_s2 * (1 - 2 * _c - 5 * theta2) + 0.33333333 * (-2 + 4 * _c + 6 * theta2))",
-    _f523="sin_i0 * (4.92187512 * _s2 * (-2 - 4 * _c + 10 * theta2) + 6.56250012 * (1 + 2 * _c - 3 * theta2))",
-    _f542="29.53125 * sin_i0 * (2 - 8 * _c + theta2 * (-12 + 8 * _c + 10 * theta2))",
-    _f543="29.53125 * sin_i0 * (-2 - 8 * _c + theta2 * (12 + 8 * _c - 10 * theta2))",
     harmonics=f"CASE WHEN daily THEN {_DAILY} WHEN twice_daily THEN {_TWICE_DAILY} END",
 )
 

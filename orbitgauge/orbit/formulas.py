@@ -1,7 +1,7 @@
 """Apply long chains of dependent SQL formulas without letting the plan explode."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -24,13 +24,20 @@ def with_formulas(df: DataFrame, *blocks: Block) -> DataFrame:
     if taken:
         raise ValueError(f"The orbit model needs these column names for itself: {sorted(taken)}")
 
-    intermediate: list[str] = []
-    for block in blocks:
-        exported = [name for name in block if not name.startswith("_")]
-        spent = [*block, *intermediate] if block is blocks[-1] else list(block)
-        formulas = [_NUMBER.sub(r"\g<0>D", sql) + f" AS {name}" for name, sql in block.items()]
-        df = df.selectExpr("*", *formulas).selectExpr(
-            f"* EXCEPT ({', '.join(spent)})", f"inline(array(struct({', '.join(exported)})))"
+    carried: list[str] = []
+    for index, block in enumerate(blocks):
+        formulas = {name: _NUMBER.sub(r"\g<0>D", sql) + f" AS {name}" for name, sql in block.items()}
+        used_here, used_later = _mentioned([block]), _mentioned(blocks[index + 1 :]) or set(block)
+        steps = [name for name in block if name in used_here]
+        results = [name for name in block if name in used_later and not name.startswith("_")]
+        spent = steps + [name for name in carried if name not in used_later]
+        df = df.selectExpr("*", *(formulas[name] for name in steps)).selectExpr(
+            f"* EXCEPT ({', '.join(spent)})" if spent else "*",
+            f"inline(array(struct({', '.join(name if name in steps else formulas[name] for name in results)})))",
         )
-        intermediate += exported
+        carried = [name for name in carried if name in used_later] + results
     return df
+
+
+def _mentioned(blocks: Iterable[Block]) -> set[str]:
+    return {word for block in blocks for sql in block.values() for word in re.findall(r"\w+", sql)}

@@ -14,6 +14,7 @@ from orbitgauge.operators.revisions import PAIR_COLUMNS
 from orbitgauge.operators.studies import OUTAGE_SECONDS
 from orbitgauge.orbit.propagation import with_state
 from orbitgauge.schemas import KEPT_COLUMNS, SCORE_COLUMNS
+from orbitgauge.sources.scratch import materialize
 from orbitgauge.sources.store import Store, Table
 from orbitgauge.sources.tables import read_table
 
@@ -76,7 +77,10 @@ def complete_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deep_space_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residuals of just the pairs that ``tle_residuals`` marks as deep space."""
-    return residuals.score_deep_space_pairs(_pairs(spark, data_dir)).select(*EPOCH_KEY, *SCORE_COLUMNS)
+    sets = _sets(spark, data_dir).select(*history.SET_COLUMNS)
+    candidates = materialize(sets.where(lines.may_be_high_orbit()).select("norad_cat_id").distinct())
+    scored = residuals.score_deep_space_pairs(history.pair_sets(sets, wanted=candidates))
+    return scored.select(*EPOCH_KEY, *SCORE_COLUMNS)
 
 
 def propagation_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH cells AS (
     FROM (
         SELECT norad_cat_id, epoch,
             COLUMNS(* EXCLUDE (norad_cat_id, epoch, launch_id, cosparid, name, objectclass, shape))::DOUBLE
-        FROM short_gap_study
+        -- One row without values keeps every pair of columns in the result, even for an empty study.
+        FROM (FROM short_gap_study UNION ALL BY NAME SELECT 0 AS norad_cat_id, TIMESTAMP '-infinity' AS epoch)
     ) UNPIVOT INCLUDE NULLS (amount FOR quantity IN (COLUMNS(* EXCLUDE (norad_cat_id, epoch))))
 ), paired AS (
     SELECT a.quantity AS column_a, b.quantity AS column_b,

@@ -23,41 +23,37 @@ def write(df: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, header=True, quoteAll=True)
 
 
-def read(
-    spark: SparkSession,
-    paths: Sequence[str],
-    schema: StructType,
-    *,
-    base: str | None = None,
-    folders: Mapping[str, DataType] | None = None,
-    line_end: str = "\n",
+def read(spark: SparkSession, paths: Sequence[str], schema: StructType, **options) -> DataFrame:
+    """Read files against ``schema``, plus a ``source_file`` column. Files from Windows need ``lineSep="\\r\\n"``."""
+    return match_headers(read_cells(spark, paths, len(schema), {}, **options), schema)
+
+
+def read_cells(
+    spark: SparkSession, paths: Sequence[str], width: int, folders: Mapping[str, DataType], **options
 ) -> DataFrame:
-    """Read files against ``schema``, plus a ``source_file`` column.
+    """Every line, headers included, as ``cells`` of text beside the columns that its ``folders`` hold."""
+    names = [f"_c{index}" for index in range(1 + width + SPARE_COLUMNS)]
+    reader = spark.read.schema(schema_of(**dict.fromkeys(names, TEXT), **folders))
+    # With a fixed line end, other line breaks inside quoted text are kept as they are.
+    lines = reader.options(**{**_DIALECT, "multiLine": True, "lineSep": "\n", **options}).csv(list(paths))
+    return lines.selectExpr(f"array({', '.join(names)}) AS cells", "_metadata.file_path AS source_file", *folders)
 
-    Spark applies a CSV schema by position, so the files are read as plain cells, and each is joined
-    to its own header: the row whose index cell is blank. Columns match by name in any case and
-    order; absent ones are null and unknown ones are ignored.
 
-    Args:
-        base, folders: The root of ``name=value`` folders, and the columns that they hold.
-        line_end: How the files end their lines; other line breaks in quoted text are kept as they are.
-    """
-    folders = folders or {}
-    cells = [f"_c{index}" for index in range(1 + len(schema) + SPARE_COLUMNS)]
-    reader = spark.read.schema(schema_of(**dict.fromkeys(cells, TEXT), **folders)).options(**_DIALECT)
-    if base:
-        reader = reader.option("basePath", base)
-    rows = reader.csv(list(paths), multiLine=True, lineSep=line_end).selectExpr(
-        "_c0", f"array({', '.join(cells)}) AS cells", "_metadata.file_path AS source_file", *folders
-    )
+def match_headers(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Type the result of ``read_cells``: columns match by name in any case and order, absent ones are null.
 
+    Spark would apply a schema by position, so each line is joined to its own file's header instead:
+    the line whose index cell is blank.
+    """
     wanted = ", ".join(f"'{name.lower()}'" for name in schema.names)
     place = "int(array_position(transform(cells, cell -> lower(cell)), name)) - 1"
-    headers = rows.where("_c0 IS NULL").selectExpr("source_file", f"transform(array({wanted}), name -> {place}) AS places")
+    headers = lines.where("cells[0] IS NULL").selectExpr(
+        "source_file", f"transform(array({wanted}), name -> {place}) AS places"
+    )
     return (
-        rows.where("_c0 IS NOT NULL")
+        lines.where("cells[0] IS NOT NULL")
         .join(materialize(headers), "source_file")
-        .selectExpr(*(_typed_cell(index, field) for index, field in enumerate(schema)), "source_file", *folders)
+        .selectExpr(*(_typed_cell(index, field) for index, field in enumerate(schema)), "* EXCEPT (cells, places)")
     )
 
 

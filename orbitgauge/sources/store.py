@@ -19,7 +19,7 @@ from orbitgauge.schemas import INT, schema_of, types_of
 from orbitgauge.session import concurrently
 from orbitgauge.sources import indexed_csv
 from orbitgauge.sources.files import Folder
-from orbitgauge.sources.scratch import fresh_folder
+from orbitgauge.sources.scratch import fresh_folder, materialize
 
 SHARDS_SETTING = "spark.orbitgauge.shards"
 
@@ -93,10 +93,11 @@ class Store:
             raise FileNotFoundError(f"No table {table.name!r} has been committed to {self.path}")
         entry = manifest["tables"][table.name]
         schema = StructType.fromJson(entry["schema"])
-        rows = self._scan(table, schema, entry["commits"])
+        in_shard = F.lit(True)
         if table.shard_by in values:
             wanted = F.lit(values[table.shard_by]).cast(schema[table.shard_by].dataType)
-            rows = rows.where(F.col("shard") == _shard(wanted, manifest))
+            in_shard = F.col("shard") == _shard(wanted, manifest)
+        rows = self._scan(table, entry, in_shard)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         if len(entry["commits"]) > 1:
@@ -136,20 +137,23 @@ class Store:
         else:
             df.write.partitionBy(*folders).parquet(path)
 
-    def _scan(self, table: Table, schema: StructType, commits: list[int]) -> DataFrame:
+    def _scan(self, table: Table, entry: dict, in_shard: Column) -> DataFrame:
+        """The rows of all the table's commits, each with its ``commit`` number."""
         base = f"{self.path}/{table.name}"
-        paths = [f"{base}/commit={number}" for number in commits]
+        paths = [f"{base}/commit={number}" for number in entry["commits"]]
+        schema = StructType.fromJson(entry["schema"])
         folders = {"commit": INT, "shard": INT} if table.shard_by else {"commit": INT}
         if table.csv:
-            return indexed_csv.read(self.spark, paths, schema, base=base, folders=folders)
-        return self.spark.read.schema(schema_of(**types_of(schema), **folders)).option("basePath", base).parquet(*paths)
+            cells = indexed_csv.read_cells(self.spark, paths, len(schema), folders, basePath=base)
+            return indexed_csv.match_headers(cells.where(in_shard), schema)
+        reader = self.spark.read.schema(schema_of(**types_of(schema), **folders))
+        return reader.option("basePath", base).parquet(*paths).where(in_shard)
 
     def _newest(self, table: Table, rows: DataFrame, manifest: dict) -> DataFrame:
         if table.ledger is None:
             return last_per_key(rows, table.key, ["commit"])
-        entry = manifest["tables"][table.ledger.name]
-        listed = self._scan(table.ledger, StructType.fromJson(entry["schema"]), entry["commits"])
-        current = listed.groupBy(*table.ledger.key).agg(F.max("commit").alias("commit"))
+        listed = self._scan(table.ledger, manifest["tables"][table.ledger.name], F.lit(True))
+        current = materialize(listed.groupBy(*table.ledger.key).agg(F.max("commit").alias("commit")))
         return rows.join(current, current.columns, "left_semi")
 
 

@@ -1,3 +1,4 @@
+import itertools
 import os
 
 import pytest
@@ -5,6 +6,7 @@ import pytest
 from orbitgauge.operators.extraction import Extraction
 from orbitgauge.operators.slicing import GROUP_ROWS_SETTING
 from orbitgauge.session import build_session
+from orbitgauge.sources.files import Folder
 from orbitgauge.sources.scratch import materialize
 from tests import hostile_tables
 
@@ -72,3 +74,29 @@ def either_grouping(request):
     """Run a test once on the plain path and once on the path for oversized groups."""
     if request.param == "sliced groups":
         request.getfixturevalue("tiny_slices")
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Join as if every table that grows with the data were too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Call with n to make the n-th commit from now fail after its data is written, as a killed job would."""
+    publish = Folder.publish_text
+
+    def arm(number: int = 1):
+        calls = itertools.count(1)
+
+        def publish_or_stop(folder, name, text):
+            if next(calls) == number:
+                raise InterruptedError("stopped by the test")
+            publish(folder, name, text)
+
+        monkeypatch.setattr(Folder, "publish_text", publish_or_stop)
+
+    return arm

@@ -64,3 +64,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert left[name].is_null().equals(right[name].is_null()), name
         ours, theirs = (table[name].cast("double").to_pandas()[meaningful] for table in (left, right))
         pd.testing.assert_series_equal(ours, theirs, rtol=1e-9, atol=tolerance, obj=name)
+
+
+def values(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples, in ascending order with nulls first."""
+    selected = df.select(*(columns or df.columns))
+    return [tuple(row) for row in selected.orderBy(*selected.columns).collect()]
+
+
+def final_plan(df: DataFrame, capsys) -> str:
+    """The physical plan after the query has run."""
+    df.collect()
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
