@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitgauge.functions.columns import records
+from orbitgauge.operators.joins import Lookup
+from orbitgauge.operators.slicing import group_sizes, shuffle_partitions
 from orbitgauge.sources.scratch import materialize
 
 GRID_POINTS = 200
@@ -34,10 +36,10 @@ def density_curves(rows: DataFrame, column: str, key: str = "name", points: int
     )
     # A small group stays in one task, where its terms add up before the shuffle; a large one is dealt out.
     portion = F.expr(f"pmod(xxhash64(value), ceil(n / {VALUES_PER_PORTION}))")
+    distinct_values = values.groupBy(key, "value").agg(F.count("*").alias("weight"))
     return (
-        values.groupBy(key, "value")
-        .agg(F.count("*").alias("weight"))
-        .join(materialize(grids), key)
+        Lookup(grids)
+        .join(distinct_values, [key], spread_by="value", sizes=group_sizes(values, [key]))
         .repartition(_partitions(rows), key, portion)
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", F.expr("start_value + point * step_value"))
@@ -59,8 +61,9 @@ def density_surfaces(rows: DataFrame, surfaces: Mapping[str, tuple[str, str]], p
     )
     values = rows.select(F.inline(pairs)).dropna()
     kernels = materialize(_kernels(values, points))
+    one_per_surface = F.broadcast(kernels)
     cells = (
-        values.join(kernels, "surface")
+        values.join(one_per_surface, "surface")
         .withColumn("cell_u", F.expr(f"floor(x / h_x / {CELL})"))
         .withColumn("cell_v", F.expr(f"floor((y - slope * x) / h_rest / {CELL})"))
         .groupBy("surface", "cell_u", "cell_v")
@@ -68,7 +71,7 @@ def density_surfaces(rows: DataFrame, surfaces: Mapping[str, tuple[str, str]], p
     )
     mass = (
         cells.repartition(_partitions(rows), "cell_u", "cell_v")
-        .join(kernels, "surface")
+        .join(one_per_surface, "surface")
         .withColumn("i", F.expr(_points_near("x", "x", f"{REACH} * h_x", points)))
         .withColumn("u", F.expr("(start_x + i * step_x - x) / h_x"))
         .withColumn("ridge", F.expr("y + slope * u * h_x"))
@@ -134,4 +137,4 @@ def _points_near(axis: str, centre: str, reach: str, points: int) -> str:
 
 def _partitions(df: DataFrame) -> int:
     """A fixed count, which Spark will not coalesce: the rows are few in bytes, but the grid multiplies them."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shuffle_partitions(df.sparkSession)

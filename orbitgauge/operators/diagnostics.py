@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitgauge.operators.extraction import Extraction
+from orbitgauge.operators.joins import splittable
 from orbitgauge.operators.residuals import score_pairs
 from orbitgauge.orbit.constants import Status
 
@@ -21,7 +22,7 @@ def failed_objects(extraction: Extraction) -> DataFrame:
     reason = """CASE WHEN epochs = 0 THEN 'no_data' WHEN epochs = 1 THEN 'single_epoch'
         WHEN failed_pairs > 0 THEN 'propagation_error' END AS reason"""
     return (
-        extraction.members.join(histories, "norad_cat_id", "left")
+        extraction.members.table.join(histories, "norad_cat_id", "left")
         .fillna(0, ["epochs", "failed_pairs"])
         .selectExpr("launch_id", "norad_cat_id", reason, "epochs", "failed_pairs")
         .where("reason IS NOT NULL")
@@ -39,9 +40,9 @@ def designator_mismatches(extraction: Extraction) -> DataFrame:
         extraction.pairs()
         .groupBy("norad_cat_id", "object_id")
         .agg(F.count("*").alias("n"))
-        .join(extraction.members, "norad_cat_id")
+        .join(extraction.members.table, "norad_cat_id")
         .join(own, entries.columns, "left")
-        .join(in_launch, ["launch_id", "object_id"], "left")
+        .join(splittable(in_launch), ["launch_id", "object_id"], "left")
         .withColumn("kind", kind)
         .groupBy("launch_id", "norad_cat_id")
         .agg(

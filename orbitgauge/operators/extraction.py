@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from orbitgauge.functions.times import epoch_within, midnight
 from orbitgauge.operators import catalog
 from orbitgauge.operators.history import pair_sets
+from orbitgauge.operators.joins import Lookup, splittable
 from orbitgauge.operators.picking import last_per_key
 from orbitgauge.operators.residuals import score_pairs, without_failing_objects
+from orbitgauge.operators.slicing import GROUP_ROWS, group_sizes
 from orbitgauge.schemas import ATTRIBUTES, DERIVED_COLUMNS, INPUT_TABLES, RESIDUAL_HISTORY
-from orbitgauge.session import concurrently
+from orbitgauge.session import together
 from orbitgauge.sources.scratch import materialize
 from orbitgauge.sources.tables import read_table
 
@@ -29,6 +31,7 @@ DATASET_COLUMNS = (
     *DERIVED_COLUMNS,
     *(name for name in RESIDUAL_HISTORY.names if name not in ("launch_id", "object_id")),
 )
+_DESIGNATOR_KEY = ("launch_id", "cosparid")
 
 
 def pair_within(start: Column, end: Column) -> Column:
@@ -93,18 +96,20 @@ class Extraction:
         return catalog.listed_launches(self.launch_list)
 
     @cached_property
-    def members(self) -> DataFrame:
+    def members(self) -> Lookup:
         """The distinct ``(launch_id, norad_cat_id)`` whose histories are wanted."""
-        return materialize(catalog.launch_members(self.catalog(), self.ignored_objects))
+        return Lookup(catalog.launch_members(self.catalog(), self.ignored_objects))
 
     def pairs(self, *, keep_first: bool = False) -> DataFrame:
         """The unscored pairs of every wanted object, once however many launches list it."""
-        return pair_sets(self._sets(), wanted=self.members.select("norad_cat_id").distinct(), keep_first=keep_first)
+        wanted = self.members.table.select("norad_cat_id").distinct()
+        return pair_sets(self._sets(), wanted=wanted, keep_first=keep_first)
 
     def residuals(self) -> DataFrame:
         """One row per launch, object and epoch; an object under two launches appears under both."""
-        scored = self._score(self.pairs())
-        return scored.join(self.members, "norad_cat_id").select(RESIDUAL_HISTORY.names)
+        sizes = group_sizes(self._sets(), ["norad_cat_id"])
+        by_launch = self.members.join(self._score(self.pairs()), ["norad_cat_id"], spread_by="epoch", sizes=sizes)
+        return by_launch.selectExpr(*RESIDUAL_HISTORY.names)
 
     def dataset(self, *, scored: bool = True) -> DataFrame:
         """One row per object and epoch: the pair beside the catalog entry that its designator names.
@@ -117,19 +122,22 @@ class Extraction:
         Args:
             scored: If false, leave out the orbit model, and with it the status and the measures.
         """
-        listed = self.catalog().join(self.launches(), "launch_id")
+        listed = self.catalog().join(splittable(self.launches()), "launch_id")
         owners = (
             listed.groupBy(F.col("satno").alias("norad_cat_id"))
             .agg(F.max_by("launch_id", "last_position").alias("launch_id"))
             .join(self.ignored_objects, "norad_cat_id", "left_anti")
         )
-        entries = last_per_key(listed.drop("last_position"), ["launch_id", "cosparid"], ["entry_id"])
-        owners, entries = concurrently(listed.sparkSession, materialize, [owners, entries])
+        entries = last_per_key(listed.drop("last_position"), _DESIGNATOR_KEY, ["entry_id"])
+        owners, entries = together(listed.sparkSession, partial(materialize, owners), partial(Lookup, entries))
 
-        pairs = pair_sets(self._sets(), wanted=owners)
+        sets = self._sets().withColumnRenamed("object_id", "cosparid")
+        pairs = pair_sets(sets, wanted=owners)
         if scored or self.strict:
             pairs = self._score(pairs)
-        return pairs.withColumnRenamed("object_id", "cosparid").join(entries, ["launch_id", "cosparid"])
+        carried = group_sizes(sets, ["norad_cat_id", "cosparid"]).join(owners, "norad_cat_id")
+        sizes = carried.groupBy(*_DESIGNATOR_KEY).agg(F.sum(GROUP_ROWS).alias(GROUP_ROWS))
+        return entries.join(pairs, _DESIGNATOR_KEY, spread_by="epoch", sizes=sizes)
 
     def _sets(self) -> DataFrame:
         return self.element_sets.where(epoch_within(F.lit(str(self.start)), F.lit(str(self.end))))

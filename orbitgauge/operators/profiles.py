@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType, StringType
 from orbitgauge.functions.columns import records, total_of
 from orbitgauge.operators.extraction import CANONICAL_ORDER
 from orbitgauge.operators.tabulation import tabulate
+from orbitgauge.orbit.constants import Status
 from orbitgauge.schemas import TEXT
 from orbitgauge.sources.scratch import materialize
 
@@ -90,19 +91,25 @@ def group_sizes(rows: DataFrame, breakdowns: Mapping[str, Column]) -> DataFrame:
 
 def first_values(dataset: DataFrame, columns: Sequence[str], key: str = "name") -> DataFrame:
     """Per key, the null key included, each column's first non-null value in the dataset's order."""
+    # The columns rarely change within an object, so each distinct combination is first cut to its earliest row.
+    combination = dict.fromkeys(name for name in (key, *CANONICAL_ORDER, *columns) if name != "epoch")
     place = f"struct({', '.join(CANONICAL_ORDER)})"
-    return dataset.groupBy(key).agg(
-        *(F.expr(f"min_by({name}, {place}) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in columns)
+    return (
+        dataset.groupBy(*combination)
+        .agg(F.min("epoch").alias("epoch"))
+        .groupBy(key)
+        .agg(*(F.expr(f"min_by({name}, {place}) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in columns))
     )
 
 
 def shape_prevalence(dataset: DataFrame) -> DataFrame:
     """Satellites with a scored pair per shape, and their percentage of all names in the dataset."""
-    names = materialize(first_values(dataset, ["shape", "simx"]))
+    flagged = dataset.withColumn("scored", F.expr(f"nullif(status = {Status.OK}, false)"))
+    names = materialize(first_values(flagged, ["shape", "scored"]))
     return (
         names.dropna(subset=["name", "shape"])
         .groupBy("shape")
-        .agg(F.count("simx").alias("satellites"))
+        .agg(F.count("scored").alias("satellites"))
         .withColumn("percentage", 100 * F.col("satellites") / names.select(F.count("*")).scalar())
     )
 

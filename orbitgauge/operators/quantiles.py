@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.slicing import SLICE, Cuts
 from orbitgauge.sources.scratch import materialize
 
@@ -85,7 +86,8 @@ def letter_value_outliers(rows: DataFrame, measures: Sequence[str], key: str = "
         key, "measure", f"quantiles[{MAX_BOXES} - boxes] AS low", f"quantiles[{MAX_BOXES} + boxes] AS high"
     )
     return (
-        observations.join(materialize(fences), [key, "measure"])
+        Lookup(fences)
+        .join(observations.dropna(subset=[key]), [key, "measure"], spread_by="epoch")
         .where("observed < low OR observed > high")
         .selectExpr(
             key, "measure", "norad_cat_id", "epoch", "observed",

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from orbitgauge.functions.times import midnight
 from orbitgauge.operators.extraction import pair_within
 from orbitgauge.operators.history import pair_sets
+from orbitgauge.operators.joins import Lookup, splittable
 from orbitgauge.operators.ordering import with_previous, with_running_max
 from orbitgauge.operators.picking import last_per_key
 from orbitgauge.operators.residuals import score_pairs
+from orbitgauge.operators.slicing import group_sizes
 from orbitgauge.sources.scratch import materialize
 
 WINDOW_KEY = ["launch_id", "start_day", "end_day"]
@@ -52,10 +54,12 @@ def residuals_in_windows(sets: DataFrame, members: DataFrame, windows: DataFrame
 
     An object is paired and scored once, over the span of all its launches' windows.
     """
-    wanted = materialize(members.join(windows.select(*WINDOW_KEY), "launch_id"))
-    spans = wanted.groupBy("norad_cat_id").agg(F.min("start_day").alias("earliest"), F.max("end_day").alias("latest"))
-    pairs = pair_sets(sets, wanted=spans).where(pair_within(F.col("earliest"), F.col("latest")))
-    return score_pairs(pairs).join(wanted, "norad_cat_id").where(pair_within(F.col("start_day"), F.col("end_day")))
+    wanted = Lookup(members.join(windows.select(*WINDOW_KEY), "launch_id"))
+    spans = wanted.table.groupBy("norad_cat_id").agg(F.min("start_day").alias("opens"), F.max("end_day").alias("closes"))
+    pairs = pair_sets(sets, wanted=spans).where(pair_within(F.col("opens"), F.col("closes")))
+    sizes = group_sizes(sets, ["norad_cat_id"])
+    by_launch = wanted.join(score_pairs(pairs), ["norad_cat_id"], spread_by="epoch", sizes=sizes)
+    return by_launch.where(pair_within(F.col("start_day"), F.col("end_day")))
 
 
 def size_requests(requests: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
@@ -66,10 +70,10 @@ def size_requests(requests: DataFrame, sets: DataFrame, members: DataFrame) -> D
     """
     days = in_whole_days(requests)
     members = materialize(members)
+    windows = Lookup(days.select(*WINDOW_KEY).distinct())
     opening, closing = "2 * unix_date(start_day)", "2 * unix_date(end_day)"
     contents = (
-        _launch_calendar(sets, members)
-        .join(materialize(days.select(*WINDOW_KEY).distinct()), "launch_id")
+        windows.join(materialize(_launch_calendar(sets, members)), ["launch_id"], spread_by="slot")
         .where(f"slot > {opening} AND slot < {closing}")
         .groupBy(*WINDOW_KEY)
         .agg(
@@ -79,9 +83,10 @@ def size_requests(requests: DataFrame, sets: DataFrame, members: DataFrame) -> D
         )
     )
     launch_sizes = members.groupBy("launch_id").agg(F.count("*").alias("objects"))
+    answers = windows.table.join(splittable(launch_sizes), "launch_id", "left").join(contents, WINDOW_KEY, "left")
     return (
-        days.join(materialize(launch_sizes), "launch_id", "left")
-        .join(materialize(contents), WINDOW_KEY, "left")
+        Lookup(answers)
+        .join(days, WINDOW_KEY, spread_by="request_id")
         .select("request_id", "launch_id", "objects", "objects_with_data", "epochs", "first_epoch", "last_epoch")
         .fillna(0, ["objects", "objects_with_data", "epochs"])
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitgauge.functions import lines
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.orbit.constants import Status
 from orbitgauge.orbit.formulas import with_formulas
 from orbitgauge.orbit.propagation import with_deep_space_flag, with_state
@@ -72,8 +73,8 @@ def score_deep_space_pairs(pairs: DataFrame) -> DataFrame:
 def without_failing_objects(residuals: DataFrame) -> DataFrame:
     """Drop every object that has a failed pair, its good pairs included."""
     stored = materialize(residuals)
-    failing = materialize(stored.where(F.col("status") != int(Status.OK)).select("norad_cat_id").distinct())
-    return stored.join(failing, "norad_cat_id", "left_anti").select(residuals.columns)
+    failing = Lookup(stored.where(f"status != {Status.OK}").select("norad_cat_id").distinct())
+    return failing.join(stored, ["norad_cat_id"], "left_anti", spread_by="epoch").select(residuals.columns)
 
 
 def status_summary(residuals: DataFrame) -> DataFrame:

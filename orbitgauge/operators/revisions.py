@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitgauge.operators.history import EPOCH_KEY, SET_COLUMNS, pair_sets
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.picking import last_per_key
 from orbitgauge.operators.residuals import score_pairs
 from orbitgauge.schemas import ELEMENT_SETS, SCORE_COLUMNS
@@ -63,12 +64,13 @@ def _around(sets: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each touched object's sets from the epoch before its first arrival to the one after its last."""
     spans = arrivals.groupBy("norad_cat_id").agg(F.min("epoch").alias("first"), F.max("epoch").alias("last"))
     widened = (
-        sets.join(materialize(spans), "norad_cat_id")
+        Lookup(spans)
+        .join(sets, ["norad_cat_id"], spread_by="epoch")
         .groupBy("norad_cat_id")
         .agg(
             F.expr("coalesce(max(epoch) FILTER (WHERE epoch < first), min(first)) AS first"),
             F.expr("coalesce(min(epoch) FILTER (WHERE epoch > last), max(last)) AS last"),
         )
     )
-    stretch = sets.join(materialize(widened), "norad_cat_id").where("epoch BETWEEN first AND last")
+    stretch = Lookup(widened).join(sets, ["norad_cat_id"], spread_by="epoch").where("epoch BETWEEN first AND last")
     return materialize(stretch.select(*SET_COLUMNS))

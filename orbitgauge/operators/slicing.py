@@ -7,16 +7,17 @@ quantiles of the order column. The cuts only decide where work is done, never wh
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitgauge.functions.columns import all_of
 from orbitgauge.sources.scratch import materialize
 
 SLICE = "_slice"
 ON_CUT = "_on_cut"
+GROUP_ROWS = "_rows"
 
 GROUP_ROWS_SETTING = "spark.orbitgauge.maxGroupRows"
 DEFAULT_GROUP_ROWS = 20_000
@@ -32,6 +33,41 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def max_slices(spark: SparkSession) -> int:
+    """Into how many parts it is worth cutting one group: enough to load all shuffle partitions evenly."""
+    return min(8 * shuffle_partitions(spark), MAX_SLICES)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
+
+
+class Oversized(NamedTuple):
+    groups: DataFrame
+    most_rows: int
+
+
+def oversized(sizes: DataFrame) -> Oversized | None:
+    """The largest groups in ``group_sizes`` that are too big for one task; None if there are none."""
+    spark = sizes.sparkSession
+    too_big = sizes.where(F.col(GROUP_ROWS) > max_group_rows(spark))
+    largest = too_big.orderBy(F.desc(GROUP_ROWS)).limit(MAX_SLICED_GROUPS).toArrow()
+    if not largest.num_rows:
+        return None
+    return Oversized(spark.createDataFrame(largest, sizes.schema), largest[GROUP_ROWS][0].as_py())
+
+
+def attach(df: DataFrame, about_oversized: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table with one row per oversized group; a null key is a group like any other."""
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_group = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items())
+    return df.join(F.broadcast(about_oversized.withColumnsRenamed(theirs)), same_group, how).drop(*theirs.values())
+
+
 @dataclass(frozen=True)
 class Cuts:
     """For each oversized group, ascending values of the order column that all occur in the group.
@@ -48,22 +84,19 @@ class Cuts:
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str], order: str) -> "Cuts | None":
         """Count the groups of ``df`` and cut the oversized ones; None if there are none."""
-        spark = df.sparkSession
-        limit = max_group_rows(spark)
-        sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-        largest = sizes.orderBy(F.desc("_rows")).limit(MAX_SLICED_GROUPS).toArrow()
-        if not largest.num_rows:
+        found = oversized(group_sizes(df, keys))
+        if found is None:
             return None
 
-        useful = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(largest["_rows"][0].as_py() // limit + 1, useful, MAX_SLICES)
+        limit = max_group_rows(df.sparkSession)
+        slices = min(found.most_rows // limit + 1, max_slices(df.sparkSession))
         fractions = ", ".join(f"{step / slices}D" for step in range(1, slices))
         quantiles = f"percentile_approx({order}, array({fractions}), {10 * slices})"
         # Smaller groups take every few quantiles, so that their slices are not needlessly thin.
-        stride = f"least(greatest(({slices}L * {limit}) div _rows, 1), {slices - 1})"
+        stride = f"least(greatest(({slices}L * {limit}) div {GROUP_ROWS}, 1), {slices - 1})"
         table = (
-            _attach(df.select(*keys, order), spark.createDataFrame(largest, sizes.schema), keys, "inner")
-            .groupBy(*keys, "_rows")
+            attach(df.select(*keys, order), found.groups, keys, "inner")
+            .groupBy(*keys, GROUP_ROWS)
             .agg(F.expr(quantiles).alias("_all"))
             .selectExpr(
                 *keys,
@@ -77,7 +110,7 @@ class Cuts:
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``SLICE``, the number of cuts below the row, and ``ON_CUT``, whether it lies on the next."""
-        searching = _attach(df, self.table, self.keys, "left").withColumn("_below", F.lit(0))
+        searching = attach(df, self.table, self.keys).withColumn("_below", F.lit(0))
         # A binary search, unrolled to stay in generated code. The generator keeps filters from inlining it.
         for step in (1 << bit for bit in reversed(range(self.slices.bit_length()))):
             further = f"if(get(_cuts, _below + {step - 1}) < {self.order}, {step}, 0)"
@@ -88,14 +121,7 @@ class Cuts:
     def replicate(self, groups: DataFrame) -> DataFrame:
         """Repeat each row of a table about the groups once per slice, to join it slice by slice."""
         return (
-            _attach(groups, self.table, self.keys, "left")
+            attach(groups, self.table, self.keys)
             .withColumn(SLICE, F.expr("explode(sequence(0, coalesce(array_size(_cuts), 0)))"))
             .drop("_cuts")
         )
-
-
-def _attach(df: DataFrame, sliced_groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join a table of at most ``MAX_SLICED_GROUPS`` rows; a null key is a group like any other."""
-    theirs = {key: f"_their_{key}" for key in keys}
-    same_group = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()))
-    return df.join(F.broadcast(sliced_groups.withColumnsRenamed(theirs)), same_group, how).drop(*theirs.values())

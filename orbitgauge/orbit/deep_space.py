@@ -151,10 +151,18 @@ ECCENTRICITY_FUNCTIONS = dict(
     g533=_piecewise("e0 < 0.7", (-919.2277, 4988.61, -9064.77, 5542.21), (-37995.78, 161616.52, -229838.2, 109377.94)),
 )
 
-# Its longer inclination functions.
+# Inclination functions of both resonances.
 INCLINATION_FUNCTIONS = dict(
     _c="cos_i0",
     _s2="sin_i0 * sin_i0",
+    f220="0.75 * (1 + _c) * (1 + _c)",
+    f221="1.5 * _s2",
+    f311="0.9375 * _s2 * (1 + 3 * _c) - 0.75 * (1 + _c)",
+    f321="1.875 * sin_i0 * (1 - 2 * _c - 3 * theta2)",
+    f322="-1.875 * sin_i0 * (1 + 2 * _c - 3 * theta2)",
+    f330="1.875 * pow(1 + _c, 3)",
+    f441="35 * _s2 * f220",
+    f442="39.375 * _s2 * _s2",
     f522="9.84375 * sin_i0 * (_s2 * (1 - 2 * _c - 5 * theta2) + 0.33333333 * (-2 + 4 * _c + 6 * theta2))",
     f523="sin_i0 * (4.92187512 * _s2 * (-2 - 4 * _c + 10 * theta2) + 6.56250012 * (1 + 2 * _c - 3 * theta2))",
     f542="29.53125 * sin_i0 * (2 - 8 * _c + theta2 * (-12 + 8 * _c + 10 * theta2))",
@@ -171,32 +179,27 @@ def _harmonics(*terms: tuple[str, int, int, float]) -> str:
     return f"array({', '.join(structs)})"
 
 
-_DAILY = _harmonics(
-    ("2.1460748e-6 / a0 * (0.9375 * _s2 * (1 + 3 * _c) - 0.75 * (1 + _c)) * (1 + 2 * _e2)", 0, 1, 0.13130908),
-    ("2 * 1.7891679e-6 * _f220 * (1 + _e2 * (-2.5 + 0.8125 * _e2))", 0, 2, 2 * 2.8843198),
-    ("3 * 2.2123015e-7 / a0 * 1.875 * pow(1 + _c, 3) * (1 + _e2 * (-6 + 6.60937 * _e2))", 0, 3, 3 * 0.37448087),
-)
-_TWICE_DAILY = _harmonics(
-    ("1.7891679e-6 * _f220 * g201", 2, 1, 5.7686396),
-    ("1.7891679e-6 * 1.5 * _s2 * g211", 0, 1, 5.7686396),
-    ("3.7393792e-7 / a0 * 1.875 * sin_i0 * (1 - 2 * _c - 3 * theta2) * g310", 1, 1, 0.95240898),
-    ("3.7393792e-7 / a0 * -1.875 * sin_i0 * (1 + 2 * _c - 3 * theta2) * g322", -1, 1, 0.95240898),
-    ("2 * 7.3636953e-9 / (a0 * a0) * 35 * _s2 * _f220 * g410", 2, 2, 1.8014998),
-    ("2 * 7.3636953e-9 / (a0 * a0) * 39.375 * _s2 * _s2 * g422", 0, 2, 1.8014998),
-    ("1.1428639e-7 / _a3 * f522 * g520", 1, 1, 1.0508330),
-    ("1.1428639e-7 / _a3 * f523 * g532", -1, 1, 1.0508330),
-    ("2 * 2.1765803e-9 / _a3 * f542 * g521", 1, 2, 4.4108898),
-    ("2 * 2.1765803e-9 / _a3 * f543 * g533", -1, 2, 4.4108898),
-)
-
 # The terms of the Earth's gravity field that an orbit of one or two revolutions a day keeps meeting.
-HARMONICS = dict(
-    _c="cos_i0",
-    _s2="sin_i0 * sin_i0",
-    _e2="e0 * e0",
-    _a3="a0 * a0 * a0",
-    _f220="0.75 * (1 + _c) * (1 + _c)",
-    harmonics=f"CASE WHEN daily THEN {_DAILY} WHEN twice_daily THEN {_TWICE_DAILY} END",
+DAILY_TERMS = dict(
+    daily_terms=_harmonics(
+        ("2.1460748e-6 / a0 * f311 * (1 + 2 * e0 * e0)", 0, 1, 0.13130908),
+        ("2 * 1.7891679e-6 * f220 * (1 + e0 * e0 * (-2.5 + 0.8125 * e0 * e0))", 0, 2, 2 * 2.8843198),
+        ("3 * 2.2123015e-7 / a0 * f330 * (1 + e0 * e0 * (-6 + 6.60937 * e0 * e0))", 0, 3, 3 * 0.37448087),
+    )
+)
+TWICE_DAILY_TERMS = dict(
+    twice_daily_terms=_harmonics(
+        ("1.7891679e-6 * f220 * g201", 2, 1, 5.7686396),
+        ("1.7891679e-6 * f221 * g211", 0, 1, 5.7686396),
+        ("3.7393792e-7 / a0 * f321 * g310", 1, 1, 0.95240898),
+        ("3.7393792e-7 / a0 * f322 * g322", -1, 1, 0.95240898),
+        ("2 * 7.3636953e-9 / (a0 * a0) * f441 * g410", 2, 2, 1.8014998),
+        ("2 * 7.3636953e-9 / (a0 * a0) * f442 * g422", 0, 2, 1.8014998),
+        ("1.1428639e-7 / (a0 * a0 * a0) * f522 * g520", 1, 1, 1.0508330),
+        ("1.1428639e-7 / (a0 * a0 * a0) * f523 * g532", -1, 1, 1.0508330),
+        ("2 * 2.1765803e-9 / (a0 * a0 * a0) * f542 * g521", 1, 2, 4.4108898),
+        ("2 * 2.1765803e-9 / (a0 * a0 * a0) * f543 * g533", -1, 2, 4.4108898),
+    )
 )
 
 _ARGUMENT = "term.of_argp * (argp0 + argp_rate * so_far.time) + term.of_angle * so_far.angle - term.phase"
@@ -207,10 +210,10 @@ RESONANCE = dict(
     _angle0=f"if(daily, m0 + node0 + argp0 - sidereal0, m0 + 2 * (node0 - sidereal0)) % {TURN}",
     _slip=f"""m_rate + m_pull - n0 + if(daily,
         argp_rate + argp_pull + node_rate + node_pull - {EARTH_SPIN}, 2 * (node_rate + node_pull - {EARTH_SPIN}))""",
-    _steps=f"""if(harmonics IS NULL, NULL,
-        array_append(array_repeat(sign(t) * {STEP_MINUTES}, int(abs(t) / {STEP_MINUTES})), t % {STEP_MINUTES}))""",
+    _steps=f"""CASE WHEN daily OR twice_daily THEN
+        array_append(array_repeat(sign(t) * {STEP_MINUTES}, int(abs(t) / {STEP_MINUTES})), t % {STEP_MINUTES}) END""",
     resonant=f"""aggregate(_steps, named_struct('angle', _angle0, 'n', n0, 'time', 0), (so_far, dt) -> aggregate(
-        harmonics,
+        if(daily, daily_terms, twice_daily_terms),
         named_struct('rate', 0, 'slope', 0),
         (push, term) -> named_struct(
             'rate', push.rate + term.size * sin({_ARGUMENT}),

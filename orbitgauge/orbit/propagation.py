@@ -30,8 +30,14 @@ def with_state(
     else:
         blocks = [start | near.ATMOSPHERE, near.GRAVITY_RATES | near.DRAG_COEFFICIENTS, near.DRAG_SERIES | near.SECULAR]
         if deep_space:
-            blocks += [*far.SUN_AND_MOON, far.THIRD_BODY_DRIFT | far.INCLINATION_FUNCTIONS, far.ECCENTRICITY_FUNCTIONS]
-            blocks += [far.HARMONICS, far.RESONANCE | far.MOVED, far.PERIODICS | near.LONG_PERIOD]
+            blocks += [
+                *far.SUN_AND_MOON,
+                far.THIRD_BODY_DRIFT | far.INCLINATION_FUNCTIONS,
+                far.ECCENTRICITY_FUNCTIONS | far.DAILY_TERMS,
+                far.TWICE_DAILY_TERMS,
+                far.RESONANCE | far.MOVED,
+                far.PERIODICS | near.LONG_PERIOD,
+            ]
         else:
             blocks.append(near.MOVED | near.LONG_PERIOD)
 

@@ -50,7 +50,7 @@ def scan_catalog_pages(
 
 def catalog_fetch_audit(spark: SparkSession, data_dir: str, *, json_folder: str | None = None) -> DataFrame:
     """Whether each paged fetch got all its pages, and so can be trusted."""
-    return catalog_json.audit_fetches(_answers(spark, data_dir, json_folder))
+    return catalog_json.audit_fetches(materialize(_answers(spark, data_dir, json_folder).drop("body", "objects")))
 
 
 def catalog_ingest(

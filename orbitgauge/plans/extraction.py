@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from orbitgauge.operators import diagnostics
 from orbitgauge.operators.extraction import CANONICAL_ORDER, DATASET_COLUMNS, Extraction
 from orbitgauge.operators.history import EPOCH_KEY
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.ordering import pages, with_row_index
 from orbitgauge.operators.residuals import score_pairs
-from orbitgauge.sources.scratch import materialize
 from orbitgauge.sources.store import Store, Table
 
 _HISTORY_ORDER = ("launch_id", *EPOCH_KEY)
@@ -80,8 +80,8 @@ def canonical_order(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """Each dataset row's place overall, by launch list, object and epoch, and its place in its object."""
     keys = Extraction.load(spark, data_dir, **scope).dataset(scored=False).select("launch_id", *CANONICAL_ORDER)
     numbered = with_row_index(keys, CANONICAL_ORDER)
-    starts = materialize(numbered.groupBy("norad_cat_id").agg(F.min("row_index").alias("object_start")))
-    return numbered.join(starts, "norad_cat_id").selectExpr(
+    starts = Lookup(numbered.groupBy("norad_cat_id").agg(F.min("row_index").alias("object_start")))
+    return starts.join(numbered, ["norad_cat_id"], spread_by="row_index").selectExpr(
         "row_index", *_HISTORY_ORDER, "row_index - object_start AS object_index"
     )
 

@@ -14,6 +14,7 @@ from orbitgauge.operators.extraction import (
     Extraction,
     pair_within,
 )
+from orbitgauge.operators.joins import splittable
 from orbitgauge.operators.studies import OUTLIER_KM, DragStudy
 from orbitgauge.schemas import ATTRIBUTES, DERIVED_COLUMNS, PAYLOAD_CATALOG
 from orbitgauge.sources.scratch import materialize
@@ -34,22 +35,25 @@ def data_dictionary(
     The shape prevalence and the number of distinct satellite names are stored beside them.
     """
     extraction = Extraction.load_long(spark, data_dir, **scope)
-    dataset = extraction.dataset()
-    payloads = extraction.catalog().join(extraction.launches(), "launch_id")
+    notes = read_table(spark, data_dir, "field_notes")
+    noted = notes.where(F.col("field_name").isin(*DATASET_COLUMNS)).select("field_name").distinct().collect()
+    fields = sorted({"name", "shape", "status", *(row.field_name for row in noted)})
+    dataset = materialize(extraction.dataset().select(*dict.fromkeys([*CANONICAL_ORDER, *fields])))
+
+    payloads = extraction.catalog().join(splittable(extraction.launches()), "launch_id")
     payload_order = ["launch_position", "satno", "entry_id"]
     of_payload = profiles.sample_values(payloads, PAYLOAD_CATALOG.names, payload_order, sample_position)
-    of_residual = profiles.sample_values(dataset, DATASET_COLUMNS, CANONICAL_ORDER, sample_position)
+    of_residual = profiles.sample_values(dataset, fields, CANONICAL_ORDER, sample_position)
     samples = of_payload.withColumn("field_group", F.explode(F.lit(["physical", "derived"]))).unionByName(
         of_residual.withColumn("field_group", F.lit("residual"))
     )
 
-    shapes = materialize(dataset.select(*CANONICAL_ORDER, "name", "shape", "simx"))
     store = Store(spark, out_dir)
     store.commit(
         {
-            DICTIONARY: read_table(spark, data_dir, "field_notes").join(samples, ["field_name", "field_group"], "left"),
-            SHAPE_PREVALENCE: profiles.shape_prevalence(shapes),
-            SATELLITE_NAMES: profiles.distinct_counts(shapes, ["name"]),
+            DICTIONARY: notes.join(samples, ["field_name", "field_group"], "left"),
+            SHAPE_PREVALENCE: profiles.shape_prevalence(dataset),
+            SATELLITE_NAMES: profiles.distinct_counts(dataset, ["name"]),
         }
     )
     return store.read(DICTIONARY)

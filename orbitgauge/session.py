@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,8 +20,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=settings or {}).getOrCreate()
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit one Spark action per item at the same time, so that short stages share the executors."""
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run Spark actions at the same time, so that their short stages share the executors."""
     with ThreadPoolExecutor() as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run one action for each item, all ``together``."""
+    return together(spark, *(partial(action, item) for item in items))

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orbitgauge.operators.joins import splittable
 from orbitgauge.operators.picking import last_per_key
 from orbitgauge.schemas import INT, schema_of, types_of
 from orbitgauge.session import concurrently
 from orbitgauge.sources import indexed_csv
 from orbitgauge.sources.files import Folder
-from orbitgauge.sources.scratch import fresh_folder, materialize
+from orbitgauge.sources.scratch import fresh_folder
 
 SHARDS_SETTING = "spark.orbitgauge.shards"
 
@@ -99,7 +100,7 @@ class Store:
             in_shard = F.col("shard") == _shard(wanted, manifest)
         rows = self._scan(table, entry, in_shard)
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+            rows = rows.join(splittable(among), among.columns, "left_semi")
         if len(entry["commits"]) > 1:
             rows = self._newest(table, rows, manifest)
         for name, value in values.items():
@@ -153,8 +154,8 @@ class Store:
         if table.ledger is None:
             return last_per_key(rows, table.key, ["commit"])
         listed = self._scan(table.ledger, manifest["tables"][table.ledger.name], F.lit(True))
-        current = materialize(listed.groupBy(*table.ledger.key).agg(F.max("commit").alias("commit")))
-        return rows.join(current, current.columns, "left_semi")
+        current = listed.groupBy(*table.ledger.key).agg(F.max("commit").alias("commit"))
+        return rows.join(splittable(current), current.columns, "left_semi")
 
 
 def _shard(value: Column, manifest: dict) -> Column:

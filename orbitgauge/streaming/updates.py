@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orbitgauge.functions.times import is_late, seconds_between
 from orbitgauge.operators.history import EPOCH_KEY, SET_COLUMNS, one_set_per_epoch, pair_sets
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.picking import first_per_key, last_per_key
 from orbitgauge.operators.residuals import score_pairs
 from orbitgauge.operators.revisions import PAIR_COLUMNS, REVISABLE_COLUMNS, changed_pairs
@@ -77,10 +78,10 @@ def score_arrivals(store: Store, sets: DataFrame) -> dict[Table, DataFrame]:
     return {PAIRED_SETS: kept, STREAMED_PAIRS: pairs.select(*PAIR_COLUMNS)}
 
 
-def count_daily(members: DataFrame, store: Store, sets: DataFrame) -> dict[Table, DataFrame]:
+def count_daily(members: Lookup, store: Store, sets: DataFrame) -> dict[Table, DataFrame]:
     """Recount the launch days that the batch touches from the distinct sets seen for them."""
     sightings = sets.select("gp_id", "norad_cat_id", F.expr("date(epoch) AS epoch_day"), is_late().alias("late"))
-    arrived = seen = materialize(sightings.distinct().join(members, "norad_cat_id"))
+    arrived = seen = materialize(members.join(sightings, ["norad_cat_id"], spread_by="gp_id").distinct())
     if store.has(COUNTED_SETS):
         days = arrived.select(*DAILY_TRACKING.key).distinct()
         seen = arrived.unionByName(store.read(COUNTED_SETS, among=days)).distinct()

@@ -4,6 +4,7 @@ import os
 import pytest
 
 from orbitgauge.operators.extraction import Extraction
+from orbitgauge.operators.joins import BROADCAST_SETTING
 from orbitgauge.operators.slicing import GROUP_ROWS_SETTING
 from orbitgauge.session import build_session
 from orbitgauge.sources.files import Folder
@@ -79,9 +80,12 @@ def either_grouping(request):
 @pytest.fixture
 def no_broadcast(spark):
     """Join as if every table that grows with the data were too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    thresholds = ("spark.sql.autoBroadcastJoinThreshold", BROADCAST_SETTING)
+    for name in thresholds:
+        spark.conf.set(name, "-1")
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in thresholds:
+        spark.conf.unset(name)
 
 
 @pytest.fixture

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orbitgauge.operators.clipping import sigma_clipped_stats
 from orbitgauge.operators.components import identity_groups
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.ordering import pages, with_previous, with_row_index, with_running_max
 from orbitgauge.operators.quantiles import exact_quantiles
 from orbitgauge.operators.slicing import SLICE, Cuts
@@ -57,6 +58,23 @@ def test_a_hot_group_leaves_its_task_even_if_the_input_is_partitioned_by_key(spa
     assert sizes.agg(F.max("rows")).first()[0] < 200_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_joins_equal_plain_joins(spark, skewed, tiny_slices, no_broadcast, how):
+    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("alone", 3), (None, 4), ("absent", 5)], "key string, tag int")
+    assert values(Lookup(table).join(skewed, ["key"], how, spread_by="id")) == values(skewed.join(table, "key", how))
+
+
+def test_a_lookup_is_broadcast_by_its_unpacked_size_and_otherwise_spreads_the_hot_key(spark):
+    # Repeated text takes almost no room in Parquet, but 100 MB in memory.
+    bulky = Lookup(spark.range(1000).selectExpr("id AS key", "repeat('x', 100000) AS text"))
+    assert Lookup(spark.range(1000)).small and not bulky.small
+
+    rows = spark.range(400_000).selectExpr("bigint(id < 0) AS key", "id", "sha1(string(id)) AS padding")
+    joined = bulky.join(rows, ["key"], spread_by="id")
+    sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("padding"))
+    assert max(row.rows for row in sizes.collect()) < 200_000
+
+
 def test_running_max(skewed, skewed_rows, either_grouping):
     sparse = skewed.dropna().withColumn("time", F.expr("if(time > 190 OR time = 3, time, NULL)"))
     greatest, expected = {}, []
