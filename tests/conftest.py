@@ -34,11 +34,6 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def hostile_data_dir(data_dir, tmp_path_factory):
     return hostile_tables.build(data_dir, tmp_path_factory.mktemp("hostile"))

@@ -7,7 +7,7 @@ import pandas as pd
 
 from orbitgauge.plans import catalog, downloads
 from orbitgauge.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
-from orbitgauge.sources import catalog_json, element_csv, indexed_csv
+from orbitgauge.sources import catalog_json, element_csv, indexed_csv, pandas_cache
 from tests.hostile_tables import AWKWARD_TEXTS
 from tests.samples import download, element_set, page
 from tests.support import frame, values
@@ -145,3 +145,19 @@ def test_cache_files_written_by_pandas_align_by_name(spark, tmp_path):
         (1, None, 0.5),
         (3, 'a "b", c', 2.0),
     ]
+
+
+def test_a_pandas_cache_folder_can_be_carried_over(spark, tmp_path):
+    for name in ("2013-066", "catalog"):
+        (tmp_path / name).mkdir()
+    moment = datetime(2022, 1, 2, 3, 4, 5, 678912)
+    history = {"NORAD_CAT_ID": [7], "EPOCH": [moment], "LAUNCH_DATE": [datetime(2013, 11, 21)], "errorX": [0.25]}
+    pd.DataFrame(history).to_csv(tmp_path / "2013-066" / "7.csv", lineterminator="\r\n")
+    pd.DataFrame({"satno": [7], "cosparId": ["2013-066A"], "pannels": [2]}).to_csv(tmp_path / "catalog" / "2013-066.csv")
+
+    residuals = pandas_cache.read_cached_residuals(spark, tmp_path, lineSep="\r\n")
+    assert values(residuals, "launch_id", "norad_cat_id", "epoch", "launch_date", "errorx", "status") == [
+        ("2013-066", 7, moment, date(2013, 11, 21), 0.25, 0)
+    ]
+    payloads = pandas_cache.read_cached_catalog(spark, tmp_path / "catalog")
+    assert values(payloads, "launch_id", "satno", "cosparid", "pannels") == [("2013-066", 7, "2013-066A", 2)]
