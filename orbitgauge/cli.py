@@ -48,7 +48,8 @@ def job_arguments(job: Callable, settings: Sequence[str]) -> dict:
 def _shaped_like(default, value):
     """A JSON object changes just the named fields of a settings default; a list of objects replaces a list."""
     if dataclasses.is_dataclass(default) and isinstance(value, dict):
-        return dataclasses.replace(default, **{name: _shaped_like(getattr(default, name), value[name]) for name in value})
+        changes = {name: _shaped_like(getattr(default, name), field) for name, field in value.items()}
+        return dataclasses.replace(default, **changes)
     if isinstance(default, tuple) and default and dataclasses.is_dataclass(default[0]):
         return tuple(type(default[0])(**fields) for fields in value)
     return value

@@ -115,7 +115,8 @@ class Scaling:
     def load(cls, store: Store, name: str) -> "Scaling":
         codes, statistics = _tables(name)
         rows = store.read(statistics).collect()
-        return cls(store.read(codes), {row.feature: row.median for row in rows}, {row.feature: row.range for row in rows})
+        medians, ranges = ({row.feature: row[column] for row in rows} for column in ("median", "range"))
+        return cls(store.read(codes), medians, ranges)
 
 
 def _tables(name: str) -> tuple[Table, Table]:

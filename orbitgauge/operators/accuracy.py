@@ -39,7 +39,8 @@ def cadence_vs_worst_error(rows: DataFrame, bands: SizeBands = SizeBands()) -> D
 
 def error_growth(rows: DataFrame) -> DataFrame:
     """Error by whole hours since the previous set, for low, middle and high drag."""
-    drag_class = F.when(F.col("bstar") < MIDDLE_DRAG, "low").when(F.col("bstar") >= HIGH_DRAG, "high").otherwise("middle")
+    drag = F.col("bstar")
+    drag_class = F.when(drag < MIDDLE_DRAG, "low").when(drag < HIGH_DRAG, "middle").otherwise("high")
     gap_hours = F.floor(F.col("deltat") / 3600).cast("int")
     return rows.groupBy(drag_class.alias("drag_class"), gap_hours.alias("gap_hours")).agg(
         F.count("*").alias("n_rows"), F.avg("overallcovariance").alias("mean_error"), *directional_errors()

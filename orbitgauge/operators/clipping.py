@@ -23,7 +23,8 @@ def sigma_clipped_stats(df: DataFrame, key: str, column: str, deviations: float
     clipped = _clip_arrays(values.join(large, key, "left_anti"), key, deviations)
     if large.isEmpty():
         return clipped
-    return clipped.unionByName(_clip_in_passes(materialize(values.join(large, key, "left_semi")), large, key, deviations))
+    large_values = materialize(values.join(large, key, "left_semi"))
+    return clipped.unionByName(_clip_in_passes(large_values, large, key, deviations))
 
 
 def _clip_arrays(values: DataFrame, key: str, deviations: float) -> DataFrame:
@@ -38,7 +39,8 @@ def _clip_arrays(values: DataFrame, key: str, deviations: float) -> DataFrame:
         OR array_min(state.kept) = array_max(state.kept)"""
     # Each pass but the last removes a value, so a fold over the values has steps enough.
     clip = f"""aggregate(values, named_struct('kept', values, 'before', -1, 'passes', 0), (state, step) ->
-        if({settled}, state, named_struct('kept', {inliers}, 'before', size(state.kept), 'passes', state.passes + 1)))"""
+        if({settled}, state,
+            named_struct('kept', {inliers}, 'before', size(state.kept), 'passes', state.passes + 1)))"""
     return (
         values.groupBy(key)
         .agg(F.sort_array(F.collect_list("value")).alias("values"))

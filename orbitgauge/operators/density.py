@@ -57,7 +57,8 @@ def density_surfaces(rows: DataFrame, surfaces: Mapping[str, tuple[str, str]], p
     the work no longer depends on the number of rows. The error stays under 1% of the peak.
     """
     pairs = records(
-        {"surface": name, "x": F.col(x).cast("double"), "y": F.col(y).cast("double")} for name, (x, y) in surfaces.items()
+        {"surface": name, "x": F.col(x).cast("double"), "y": F.col(y).cast("double")}
+        for name, (x, y) in surfaces.items()
     )
     values = rows.select(F.inline(pairs)).dropna()
     kernels = materialize(_kernels(values, points))

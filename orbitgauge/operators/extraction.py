@@ -72,7 +72,9 @@ class Extraction:
         """Read the four tables; ``launches`` and ``ignored`` stand in for the last two if given."""
 
         def table(name: str, rows: list | None = None) -> DataFrame:
-            return read_table(spark, data_dir, name) if rows is None else spark.createDataFrame(rows, INPUT_TABLES[name])
+            if rows is None:
+                return read_table(spark, data_dir, name)
+            return spark.createDataFrame(rows, INPUT_TABLES[name])
 
         return cls(
             table("element_sets"),

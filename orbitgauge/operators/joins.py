@@ -45,7 +45,7 @@ class Lookup:
         spark = rows.sparkSession
         salts = f"least(coalesce({GROUP_ROWS}, 0) div {max_group_rows(spark)} + 1, {max_slices(spark)})"
         dealt = attach(rows, found.groups, on).withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
-        repeated = attach(self.table, found.groups, on).withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+        repeated = attach(self.table, found.groups, on).selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return dealt.drop(GROUP_ROWS).join(repeated.drop(GROUP_ROWS).hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 

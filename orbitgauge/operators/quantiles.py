@@ -33,11 +33,12 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], column: str, fractions:
     places = f"transform({wanted}, q -> q * (n_rows - 1))"
     ranks = f"array_distinct(flatten(transform({places}, place -> array(floor(place), ceil(place)))))"
     low, high = "value_at[floor(place)]", "value_at[ceil(place)]"
+    between = f"if({low} = {high}, {low}, {low} + (place - floor(place)) * ({high} - {low}))"
     return (
         _values_at_ranks(values, cuts, ranks)
         .groupBy(*keys, "n_rows")
         .agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("value_at"))
-        .withColumn("quantiles", F.expr(f"transform({places}, place -> {low} + (place % 1) * ({high} - {low}))"))
+        .withColumn("quantiles", F.expr(f"transform({places}, place -> {between})"))
         .drop("value_at")
     )
 

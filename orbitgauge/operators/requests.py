@@ -55,7 +55,9 @@ def residuals_in_windows(sets: DataFrame, members: DataFrame, windows: DataFrame
     An object is paired and scored once, over the span of all its launches' windows.
     """
     wanted = Lookup(members.join(windows.select(*WINDOW_KEY), "launch_id"))
-    spans = wanted.table.groupBy("norad_cat_id").agg(F.min("start_day").alias("opens"), F.max("end_day").alias("closes"))
+    spans = wanted.table.groupBy("norad_cat_id").agg(
+        F.min("start_day").alias("opens"), F.max("end_day").alias("closes")
+    )
     pairs = pair_sets(sets, wanted=spans).where(pair_within(F.col("opens"), F.col("closes")))
     sizes = group_sizes(sets, ["norad_cat_id"])
     by_launch = wanted.join(score_pairs(pairs), ["norad_cat_id"], spread_by="epoch", sizes=sizes)

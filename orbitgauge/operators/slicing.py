@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitgauge.functions.columns import all_of
+from orbitgauge.schemas import LONG, TIME
 from orbitgauge.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -27,6 +28,9 @@ DEFAULT_GROUP_ROWS = 20_000
 MAX_SLICED_GROUPS = 1024
 MAX_SLICES = 4096
 
+# The quantile sketch holds doubles, and a cut must be a value that really occurs.
+_EXACT_AS_DOUBLE = {LONG: "try_cast(double({0}) AS BIGINT) = {0}", TIME: "year({0}) BETWEEN 1700 AND 2200"}
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task may be given."""
@@ -94,8 +98,9 @@ class Cuts:
         quantiles = f"percentile_approx({order}, array({fractions}), {10 * slices})"
         # Smaller groups take every few quantiles, so that their slices are not needlessly thin.
         stride = f"least(greatest(({slices}L * {limit}) div {GROUP_ROWS}, 1), {slices - 1})"
+        exact = _EXACT_AS_DOUBLE.get(df.schema[order].dataType, "true").format(order)
         table = (
-            attach(df.select(*keys, order), found.groups, keys, "inner")
+            attach(df.select(*keys, order).where(exact), found.groups, keys, "inner")
             .groupBy(*keys, GROUP_ROWS)
             .agg(F.expr(quantiles).alias("_all"))
             .selectExpr(

@@ -95,7 +95,7 @@ MOVED = dict(
     incl="i0",
     node=f"node_secular % {TURN}",
     argp=f"argp_secular % {TURN}",
-    m=f"(m_secular + n0 * advance + argp_secular + node_secular) % {TURN} - argp - node",
+    m=f"((m_secular + n0 * advance + argp_secular + node_secular) % {TURN} - argp - node) % {TURN}",
     fault=f"""CASE WHEN deep THEN {Status.DEEP_SPACE}
         WHEN e0 - e_loss >= 1 OR e0 - e_loss < -0.001 THEN {Status.MEAN_ECCENTRICITY} END""",
 )
@@ -107,7 +107,7 @@ UNMOVED = dict(
     incl="i0",
     node="node0",
     argp="argp0",
-    m="m0",
+    m=f"((m0 + argp0 + node0) % {TURN} - argp0 - node0) % {TURN}",
     fault=f"CASE WHEN deep THEN {Status.DEEP_SPACE} END",
 )
 
@@ -118,7 +118,7 @@ LONG_PERIOD = dict(
     _j3=f"try_divide({J3 / J2} * sin(incl), a * (1 - e * e))",
     ex="e * cos(argp)",
     ey="e * sin(argp) - 0.5 * _j3",
-    u_mean=f"(m + argp - 0.25 * _j3 * ex * (3 + 5 * cos_i) / greatest(1 + cos_i, 1.5e-12)) % {TURN}",
+    u_mean=f"(m + argp + node - 0.25 * _j3 * ex * (3 + 5 * cos_i) / greatest(1 + cos_i, 1.5e-12) - node) % {TURN}",
 )
 
 

@@ -78,7 +78,8 @@ def serve_requests(store: Store, requests: DataFrame, sets: DataFrame, members:
     contents = {}
     if launches or finished is None:
         residuals = request_ops.residuals_in_windows(sets.select(*SET_COLUMNS), members, due)
-        contents = {REQUESTED_RESIDUALS: residuals.select("launch_id", *EPOCH_KEY, *SCORE_COLUMNS), FINISHED_LAUNCHES: due}
+        rows = residuals.select("launch_id", *EPOCH_KEY, *SCORE_COLUMNS)
+        contents = {REQUESTED_RESIDUALS: rows, FINISHED_LAUNCHES: due}
     store.commit(contents, last_request_id=last_request_id)
     return launches
 

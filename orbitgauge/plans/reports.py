@@ -56,7 +56,8 @@ def data_dictionary(
             SATELLITE_NAMES: profiles.distinct_counts(dataset, ["name"]),
         }
     )
-    return store.read(DICTIONARY)
+    # A folder name cannot tell an empty group from a null one.
+    return store.read(DICTIONARY).fillna("", ["field_group"])
 
 
 def shape_prevalence(spark: SparkSession, data_dir: str, **scope) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: size_study
 WITH sizes AS (
-    SELECT *, unnest(['mass', 'volume', 'xsectavg']) AS measured, unnest([mass, volume, xsectavg]) AS size FROM size_study
+    SELECT *, unnest(['mass', 'volume', 'xsectavg']) AS measured, unnest([mass, volume, xsectavg]) AS size
+    FROM size_study
 )
 SELECT band_id, band_set, band, count(size) AS n_rows, count(DISTINCT norad_cat_id) AS objects,
     avg(overallcovariance) AS mean_error

@@ -3,7 +3,8 @@ WITH payload AS (
     SELECT to_json(payload_catalog) AS fields FROM payload_catalog JOIN launch_positions USING (launch_id)
     ORDER BY first_position, satno, entry_id LIMIT 1 OFFSET 10
 ), residual AS (
-    SELECT to_json(long_dataset) AS fields FROM long_dataset ORDER BY first_position, norad_cat_id, epoch LIMIT 1 OFFSET 10
+    SELECT to_json(long_dataset) AS fields FROM long_dataset
+    ORDER BY first_position, norad_cat_id, epoch LIMIT 1 OFFSET 10
 ), sampled AS (
     SELECT *, json_extract(CASE
         WHEN field_group IN ('physical', 'derived') THEN (FROM payload)

@@ -19,7 +19,7 @@ WITH cells AS (
         try_cast(COLUMNS('^(epoch|creation_date)$') AS TIMESTAMP),
         try_cast(COLUMNS('^(launch|decay)_date$') AS DATE),
         nullif(try_cast(COLUMNS(
-            '^(mean_motion.*|eccentricity|bstar|inclination|ra_of_.*|arg_of_.*|mean_anomaly|semimajor_axis|period|.*apsis)$'
+            '^(mean_(motion.*|anomaly)|eccentricity|bstar|inclination|(ra|arg)_of_.*|semimajor_axis|period|.*apsis)$'
         ) AS DOUBLE), 'NaN'::DOUBLE),
         COLUMNS('^(object_.*|center_name|country_code|rcs_size|tle_line.|ccsds_omm_vers|comment|originator)$'),
         COLUMNS('^(ref_frame|time_system|mean_element_theory|ephemeris_type|classification_type|site)$')

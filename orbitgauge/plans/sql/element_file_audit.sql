@@ -3,7 +3,8 @@ WITH good AS (
     SELECT download_id, count(*) AS good, min(epoch) AS first_epoch, max(epoch) AS last_epoch
     FROM scan_element_files GROUP BY ALL
 ), present AS (
-    SELECT download_id, count(*) - 1 AS records FROM download_lines JOIN download_headers USING (download_id) GROUP BY ALL
+    SELECT download_id, count(*) - 1 AS records
+    FROM download_lines JOIN download_headers USING (download_id) GROUP BY ALL
 )
 SELECT download_id, norad_cat_id, CASE
         WHEN http_status != 200 THEN 'http_error' WHEN body IS NULL OR length(body) <= 2 THEN 'empty'

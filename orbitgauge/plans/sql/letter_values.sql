@@ -10,4 +10,5 @@ WITH boxes AS (
         FOR p IN [q * (n_rows - 1) FOR q IN [pow(2, -box - 1), 0.5, 1 - pow(2, -box - 1)]]] AS three
     FROM boxes
 )
-SELECT name, measure, box, n_rows, three[1] AS lower_value, three[2] AS median_value, three[3] AS upper_value FROM valued
+SELECT name, measure, box, n_rows, three[1] AS lower_value, three[2] AS median_value, three[3] AS upper_value
+FROM valued

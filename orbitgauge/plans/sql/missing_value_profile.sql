@@ -1,10 +1,12 @@
 -- uses: long_dataset
 WITH features AS (
     SELECT * FROM unnest([
-        'xsectmax', 'xsectmin', 'mass', 'span', 'antennas', 'pannels', 'rods', 'volume', 'rcs_size', 'simx', 'simy', 'simz'
+        'xsectmax', 'xsectmin', 'mass', 'span', 'antennas', 'pannels', 'rods', 'volume', 'rcs_size',
+        'simx', 'simy', 'simz'
     ]) WITH ORDINALITY listed(feature, place)
 ), gaps AS (
-    SELECT norad_cat_id, [xsectmax, xsectmin, mass, span, antennas, pannels, rods, volume, length(rcs_size), simx, simy, simz]
+    SELECT norad_cat_id,
+        [xsectmax, xsectmin, mass, span, antennas, pannels, rods, volume, length(rcs_size), simx, simy, simz]
         AS cells
     FROM long_dataset
     WHERE overallcovariance < 5

@@ -6,7 +6,8 @@ WITH coded AS (
     ON xsectmax, xsectmin, mass, span, antennas, pannels, rods, volume, rcs_size, simx, simy, simz
     INTO NAME feature VALUE x
 ), spreads AS (
-    SELECT feature, median(x) AS centre, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS spread FROM cells GROUP BY ALL
+    SELECT feature, median(x) AS centre, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS spread
+    FROM cells GROUP BY ALL
 )
 PIVOT (SELECT *, (x - centre) / if(spread = 0, 1, spread) AS scaled FROM cells JOIN spreads USING (feature))
 ON feature IN (

@@ -55,7 +55,8 @@ def audit_downloads(parsed: DataFrame) -> DataFrame:
         F.min(good_epoch).alias("first_epoch"),
         F.max(good_epoch).alias("last_epoch"),
     )
-    by_records = F.expr("CASE WHEN good_records = 0 THEN 'no_records' WHEN bad_records > 0 THEN 'partial' ELSE 'ok' END")
+    by_records = F.expr("""CASE WHEN good_records = 0 THEN 'no_records'
+        WHEN bad_records > 0 THEN 'partial' ELSE 'ok' END""")
     return counted.withColumn("outcome", F.coalesce("outcome", by_records))
 
 

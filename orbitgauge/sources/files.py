@@ -39,9 +39,17 @@ class Folder:
         if not self._fs.rename(self._new_path(self._path, draft), self._new_path(self._path, name)):
             raise OSError(f"Could not publish {name} in {self._path}")
 
-    def create_until_exit(self) -> None:
-        """Create the folder, which must be new, and remove it when the application ends."""
+
+class TemporaryFolder(Folder):
+    """A new folder that is removed when the application ends, if it is not discarded before."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self._fs.exists(self._path):
-            raise FileExistsError(str(self._path))
+            raise FileExistsError(path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

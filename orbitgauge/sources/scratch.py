@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitgauge.sources.files import Folder
+from orbitgauge.sources.files import TemporaryFolder
+
+_made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -24,11 +29,24 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, "stage")
-    Folder(spark, path).create_until_exit()
+    _made_in_block.get([]).append(TemporaryFolder(spark, path))
     df.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """On leaving, remove the tables that this thread materialized inside. For jobs that never end."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The configured folder. Only a local session without one falls back to a temporary folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orbitgauge.sources.scratch import short_lived_tables
 from orbitgauge.sources.store import Store, Table
 
 Update = Callable[[Store, DataFrame], Mapping[Table, DataFrame]]
@@ -31,8 +32,9 @@ def start(stream: DataFrame, store: Store, update: Update, *, name: str, **trigg
         done = store.note(progress)
         if done is not None and batch_id <= done:
             return
-        tables = update(store, batch)
-        store.commit(tables, **{progress: batch_id})
+        with short_lived_tables():
+            tables = update(store, batch)
+            store.commit(tables, **{progress: batch_id})
         if (batch_id + 1) % COMPACT_EVERY == 0:
             store.compact(*tables)
 

@@ -33,7 +33,7 @@ def build(source_dir: str, folder: Path) -> str:
     tables["ignored_objects"].append({"norad_cat_id": None})
     tables["field_notes"] += [
         {"field_name": name, "field_group": group}
-        for name, group in [("epoch", "residual"), ("rcs_size", "residual"), ("MASS", "physical"), ("cosparid", "other")]
+        for name, group in [("epoch", "residual"), ("rcs_size", "residual"), ("MASS", "physical"), ("cosparid", "?")]
     ]
     return write_tables(folder, **tables)
 

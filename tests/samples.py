@@ -14,13 +14,16 @@ def with_checksum(line: str) -> str:
     return line + str(sum(int(c) if c.isdigit() else c == "-" for c in line) % 10)
 
 
-def element_set(gp_id: int, hour: float, number: int = 1, *, motion=15.1, eccentricity=0.001, drag=" 10000-3", **columns):
+def element_set(
+    gp_id: int, hour: float, number: int = 1, *, motion=15.1, eccentricity=0.001, drag=" 10000-3", **columns
+):
     """A set whose lines describe a polar orbit at ``hour`` hours into 2022."""
     epoch = hours(hour)
     day = 1 + (epoch - datetime(epoch.year, 1, 1)) / timedelta(days=1)
     anomaly = hour * motion * 15 % 360
     one = f"1 {number:05d}U 22001A   {epoch.year % 100:02d}{day:012.8f}  .00000100  00000-0 {drag} 0  999"
-    two = f"2 {number:05d}  97.5000  60.0000 {round(eccentricity * 1e7):07d}  90.0000 {anomaly:8.4f} {motion:11.8f}  100"
+    shape = f"{round(eccentricity * 1e7):07d}"
+    two = f"2 {number:05d}  97.5000  60.0000 {shape}  90.0000 {anomaly:8.4f} {motion:11.8f}  100"
     lines = {"tle_line1": with_checksum(one), "tle_line2": with_checksum(two)}
     return {"gp_id": gp_id, "norad_cat_id": number, "epoch": epoch, **lines, **columns}
 

@@ -48,7 +48,8 @@ def test_mismatched_designators_are_accounted_for(spark, folder):
 
 
 def test_objects_without_residuals_are_listed_with_the_reason(spark, folder):
-    assert values(extraction.failed_objects(spark, folder)) == [("A", 4, "no_data", 0, 0), ("B", 2, "single_epoch", 1, 0)]
+    failed = extraction.failed_objects(spark, folder)
+    assert values(failed) == [("A", 4, "no_data", 0, 0), ("B", 2, "single_epoch", 1, 0)]
 
 
 def test_empty_lists_override_the_tables(spark, folder):
@@ -75,7 +76,8 @@ def test_appendages_and_volume(spark):
 def test_the_dataset_is_the_same_when_the_catalog_is_too_large_to_broadcast(
     spark, hostile_data_dir, no_broadcast, either_grouping
 ):
-    assert_same_rows(extraction.launch_dataset(spark, hostile_data_dir), by_definition("launch_dataset", hostile_data_dir))
+    expected = by_definition("launch_dataset", hostile_data_dir)
+    assert_same_rows(extraction.launch_dataset(spark, hostile_data_dir), expected)
 
 
 def test_the_window_reaches_the_scan_and_the_sets_are_shuffled_once(spark, data_dir, capsys):

@@ -45,6 +45,12 @@ def test_previous_rows_of_wanted_groups_without_broadcast(spark, skewed, either_
     assert values(result, "id", "before", "tag") == values(everything.join(groups, "key"), "id", "before", "tag")
 
 
+def test_previous_rows_with_values_too_large_for_a_double(spark, tiny_slices):
+    rows = spark.range(2**55, 2**55 + 200).selectExpr("int(id < 0) AS key", "id")
+    paired = with_previous(rows, ["key"], "id", {"before": "id"})
+    assert values(paired.selectExpr("id - before AS step").groupBy("step").count()) == [(None, 1), (1, 199)]
+
+
 def test_a_hot_group_is_spread_evenly_even_if_it_is_bunched_in_time(spark):
     bunched = spark.range(200_000).selectExpr("if(id < 150000, -1, id) AS key", "if(id = 0, -1e15, id) AS time")
     sizes = Cuts.find(bunched, ["key"], "time").assign(bunched).groupBy("key", SLICE).count()
@@ -60,7 +66,7 @@ def test_a_hot_group_leaves_its_task_even_if_the_input_is_partitioned_by_key(spa
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_joins_equal_plain_joins(spark, skewed, tiny_slices, no_broadcast, how):
-    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("alone", 3), (None, 4), ("absent", 5)], "key string, tag int")
+    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("alone", 3), (None, 4), ("absent", 5)], ["key", "tag"])
     assert values(Lookup(table).join(skewed, ["key"], how, spread_by="id")) == values(skewed.join(table, "key", how))
 
 

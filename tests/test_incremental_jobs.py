@@ -30,7 +30,8 @@ def ask(request_id, launch_id, first_day, last_day, force=None):
 
 def test_downloads_score_like_separate_archives(spark, data_dir):
     requests = {row["download_id"]: row for row in read_rows(data_dir, "element_files")}
-    records = by_definition("download_records", data_dir).sort_by([("gp_id", "ascending"), ("line_number", "ascending")])
+    in_order_of_preference = [("gp_id", "ascending"), ("line_number", "ascending")]
+    records = by_definition("download_records", data_dir).sort_by(in_order_of_preference)
     histories, sets = {}, []
     for gp_id, record in enumerate(records.to_pylist()):
         asked = requests[record["download_id"]]
@@ -66,7 +67,7 @@ def test_stored_downloads_are_skipped_unless_forced(spark, store):
 def test_archive_merge_survives_a_stop_and_a_repeat(spark, store, tmp_path, stop_at_commit):
     archived = [element_set(1, 1, object_name="old", rcs_size="SMALL")] * 2 + [element_set(2, 2, object_name="same")]
     files = [
-        download(2, [element_set(1, 50, object_name="first"), element_set(1, 50, object_name="last"), element_set(3, 3)]),
+        download(2, [*(element_set(1, 50, object_name=name) for name in ("first", "last")), element_set(3, 3)]),
         download(1, [element_set(1, 1, object_name="stale"), element_set(2, 2)]),
         download(3, "GP_ID,NORAD_CAT_ID,EPOCH\n4,1"),
     ]
@@ -85,7 +86,8 @@ def test_archive_merge_survives_a_stop_and_a_repeat(spark, store, tmp_path, stop
 
 def test_catalog_ingest_stores_whole_launches_once(spark, store):
     half = page(2, "B", [{"satno": 5}], total_pages=2)
-    catalog.store_fetched_launches(store, answers(spark, page(1, "A", [{"satno": 2}, {"satno": 1}]), half, page(3, "C", [])))
+    first = answers(spark, page(1, "A", [{"satno": 2}, {"satno": 1}]), half, page(3, "C", []))
+    catalog.store_fetched_launches(store, first)
     assert values(store.read(catalog.LAUNCH_NUMBERS)) == [("A", [1, 2]), ("C", [])]
     assert values(store.read(catalog.INCOMPLETE_LAUNCHES)) == [("B",)]
 
@@ -128,7 +130,8 @@ def test_extracting_again_replaces_only_the_listed_launches(spark, store, tmp_pa
 
 
 def test_requests_compute_only_what_is_new_forced_or_changed(spark, store, stop_at_commit):
-    sets = frame(spark, "element_sets", [element_set(10 * n + day, 24 * day + 1, n) for n in (1, 2) for day in range(6)])
+    daily = [element_set(10 * number + day, 24 * day + 1, number) for number in (1, 2) for day in range(6)]
+    sets = frame(spark, "element_sets", daily)
     objects = frame(spark, "space_objects", [payload(1, "A", 1), payload(2, "B", 2), payload(3, "B", 1)])
     members = launch_members(objects, frame(spark, "ignored_objects", []))
     log = []

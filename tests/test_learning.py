@@ -18,7 +18,9 @@ from orbitgauge.sources.scratch import materialize
 from orbitgauge.sources.store import Store
 from tests.support import assert_same_rows, by_definition, values
 
-SMALL = Design(forest=ForestSettings(trees=12, max_depth=7), boosting=BoostingSettings(rounds=14, max_depth=3, learning_rate=0.3))
+SMALL = Design(
+    forest=ForestSettings(trees=12, max_depth=7), boosting=BoostingSettings(rounds=14, max_depth=3, learning_rate=0.3)
+)
 KEY = ["norad_cat_id", "epoch"]
 
 
@@ -29,12 +31,12 @@ def planted(spark):
         spark.range(0, 3000, numPartitions=3)
         .selectExpr(
             "string(id % 4) AS launch_id", "id % 40 AS norad_cat_id", "id AS epoch",
-            *(f"rand({seed}) AS {name}" for seed, name in enumerate(["xsectmax", "xsectmin", "mass", "span", "volume"])),
+            *(f"rand({i}) AS {name}" for i, name in enumerate(["xsectmax", "xsectmin", "mass", "span", "volume"])),
             "1 AS antennas", "int(id % 3) AS pannels", "int(id % 50 = 0) AS rods",
             "CASE WHEN id % 7 = 0 THEN 'LARGE' WHEN id % 7 = 1 THEN '' ELSE 'SMALL' END AS rcs_size",
             *(f"randn({100 * seed}) AS sim{axis}" for seed, axis in enumerate("xyz", 1)),
         )
-        .selectExpr("*", "if(rcs_size = 'LARGE', 1D, 0D) AS errorx", "randn(900) / 20 AS errory", "-tanh(simz) AS errorz")
+        .selectExpr("*", "double(rcs_size = 'LARGE') AS errorx", "randn(900) / 20 AS errory", "-tanh(simz) AS errorz")
         .selectExpr("*", "sqrt(errorx * errorx + errory * errory + errorz * errorz) AS overallcovariance")
     )
 
@@ -76,7 +78,8 @@ def test_saved_scaling_keeps_codes_and_rare_counts(spark, planted, tmp_path):
     store.commit(Scaling.fit(planted).tables("features"))
     new_rows = planted.where("rods = 1").replace("LARGE", "HUGE", "rcs_size")
     scaled = Scaling.load(store, "features").apply(new_rows)
-    assert values(scaled.select("rcs_size", "rcs_code", F.col("scaled")[FEATURES.index("rods")].alias("rods")).distinct()) == [
+    rods = F.col("scaled")[FEATURES.index("rods")].alias("rods")
+    assert values(scaled.select("rcs_size", "rcs_code", rods).distinct()) == [
         ("", 0, 1.0), ("HUGE", features.UNSEEN_CLASS, 1.0), ("SMALL", 2, 1.0),
     ]
 
@@ -161,7 +164,8 @@ def test_the_jobs_agree_with_each_other(spark, data_dir, tmp_path, stored_datase
     metrics = run(learning.training_metrics).set_index(["model", "split", "component"])
     split = learning.train_test_split(spark, data_dir).toArrow().to_pandas().set_index(KEY).sort_index().split
 
-    for kind, job, prefix in [(FOREST, learning.fit_random_forest, "forest"), (BOOSTED, learning.fit_boosted_trees, "boosted")]:
+    fits = [(FOREST, learning.fit_random_forest, "forest"), (BOOSTED, learning.fit_boosted_trees, "boosted")]
+    for kind, job, prefix in fits:
         fitted = run(job).set_index(KEY).sort_index()
         assert fitted.index.equals(table.index) and fitted.split.equals(split)
         test = fitted.split == "test"

@@ -1,5 +1,6 @@
 """The orbit model against the verification cases published with its 2006 revision."""
 
+import math
 import re
 
 import pytest
@@ -113,7 +114,7 @@ def assert_published_states(result, cases):
     rows = result.collect()
     assert {row.name for row in rows} == set(cases)
     misses = {
-        (row.name, row.minutes): max(abs(row[name] - value) for name, value in zip(STATE, cases[row.name][2][row.minutes]))
+        (row.name, row.minutes): math.dist([row[name] for name in STATE], cases[row.name][2][row.minutes])
         for row in rows
     }
     assert {case: miss for case, miss in misses.items() if miss > 1e-6} == {}

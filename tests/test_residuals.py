@@ -71,7 +71,8 @@ def test_every_single_character_damage_is_judged_as_defined(spark, tmp_path):
         for character in ("", " ", "0", "9", "-", "x", "\r", "٣")
     ]
     intact = {"tle_line1": LATER[0], "tle_line2": LATER[1], "epoch": datetime(2016, 1, 2, 18, 15, 59, 491872)}
-    folder = write_tables(tmp_path, element_sets=[element_set(i, 1, **intact | change) for i, change in enumerate(damaged)])
+    sets = [element_set(index, 1, **intact | change) for index, change in enumerate(damaged)]
+    folder = write_tables(tmp_path, element_sets=sets)
     for job in (archive.parse_tle_table, archive.tle_line_audit, archive.state_at_epoch):
         assert_same_rows(job(spark, folder), by_definition(job.__name__, folder))
 

@@ -36,7 +36,8 @@ def test_csv_columns_match_by_name_and_bad_values_become_null(spark):
 def test_csv_fields_may_be_very_long_and_very_many(spark):
     comment = 'so ""long"", ' * 20_000
     body = "x," * 500 + 'GP_ID,NORAD_CAT_ID,EPOCH,COMMENT\n' + "," * 500 + f'1,5,2022-01-02,"{comment}"'
-    assert values(element_csv.good_records(parse(spark, download(1, body))), "comment") == [(comment.replace('""', '"'),)]
+    good = element_csv.good_records(parse(spark, download(1, body)))
+    assert values(good, "comment") == [(comment.replace('""', '"'),)]
 
 
 def test_bad_records_and_downloads_are_set_aside_with_reasons(spark):
@@ -98,7 +99,8 @@ def test_a_json_value_of_the_wrong_type_costs_only_itself(spark):
     body = r"""{"data": [
         {"attributes": {"mass": "1.5", "satno": 7, "name": "é\n", "width": 2, "XSECTAVG": 3, "span": [1]}},
         null, 5, {"attributes": {"mass": true, "satno": 8}}]}"""
-    objects = catalog_json.flatten_objects(catalog_json.parse_answers(frame(spark, "catalog_pages", [page(0, "A", body)])))
+    answers = catalog_json.parse_answers(frame(spark, "catalog_pages", [page(0, "A", body)]))
+    objects = catalog_json.flatten_objects(answers)
     assert values(objects, "position", "satno", "name", "mass", "width", "xsectavg", "span") == [
         (0, 7, "é\n", None, 2.0, None, None),
         (1, *[None] * 6),
@@ -153,7 +155,8 @@ def test_a_pandas_cache_folder_can_be_carried_over(spark, tmp_path):
     moment = datetime(2022, 1, 2, 3, 4, 5, 678912)
     history = {"NORAD_CAT_ID": [7], "EPOCH": [moment], "LAUNCH_DATE": [datetime(2013, 11, 21)], "errorX": [0.25]}
     pd.DataFrame(history).to_csv(tmp_path / "2013-066" / "7.csv", lineterminator="\r\n")
-    pd.DataFrame({"satno": [7], "cosparId": ["2013-066A"], "pannels": [2]}).to_csv(tmp_path / "catalog" / "2013-066.csv")
+    entry = {"satno": [7], "cosparId": ["2013-066A"], "pannels": [2]}
+    pd.DataFrame(entry).to_csv(tmp_path / "catalog" / "2013-066.csv")
 
     residuals = pandas_cache.read_cached_residuals(spark, tmp_path, lineSep="\r\n")
     assert values(residuals, "launch_id", "norad_cat_id", "epoch", "launch_date", "errorx", "status") == [

@@ -60,7 +60,7 @@ def test_density_curves_integrate_to_one_and_skip_constant_groups(spark):
 
 def test_correlation_is_null_without_variation_on_the_shared_rows(spark):
     rows = spark.range(0, 60, numPartitions=7).selectExpr(
-        "id AS a", "0.1D AS constant", "if(id < 30, -id, NULL) AS half", "greatest(id, 40) AS late", "double(NULL) AS empty"
+        "id AS a", "0.1D AS constant", "if(id < 30, -id, NULL) AS half", "greatest(id, 40) AS late", "NULL AS empty"
     )
     cells = {row[:2]: row[2:] for row in correlation_matrix(rows, rows.columns).collect()}
     assert len(cells) == 25 and all(cells[a, b] == cells[b, a] for a, b in cells)
@@ -71,7 +71,12 @@ def test_correlation_is_null_without_variation_on_the_shared_rows(spark):
 
 def test_size_classes_overlap_and_leave_gaps(spark):
     rows = spark.createDataFrame(
-        [("twin", 1.05, 0.1 * 0.1 * 0.1, 0.1), ("twin", 0.5, None, 0.01), ("gap", None, 0.00105, 0.0145), (None, 10.5, 1e-4, 1.0)],
+        [
+            ("twin", 1.05, 0.1 * 0.1 * 0.1, 0.1),
+            ("twin", 0.5, None, 0.01),
+            ("gap", None, 0.00105, 0.0145),
+            (None, 10.5, 1e-4, 1.0),
+        ],
         "name string, mass double, volume double, xsectavg double",
     )
     assert values(size_classes.mass_classes(rows)) == [("micro", 0, 1), ("mini", 0, 0), ("nano", 1, 2), ("pico", 1, 1)]
@@ -124,7 +129,8 @@ def test_the_sample_takes_twenty_rows_per_object_and_weights_them(spark, data_di
     assert weights.size().to_dict() == sizes.clip(upper=20).to_dict()
     assert weights.sum().to_dict() == pytest.approx(sizes.to_dict())
     drawn = sample.drop(["weight"])
-    assert_same_rows(drawn, study.select(drawn.column_names).join(drawn, ["norad_cat_id", "epoch"], join_type="left semi"))
+    originals = study.select(drawn.column_names).join(drawn, ["norad_cat_id", "epoch"], join_type="left semi")
+    assert_same_rows(drawn, originals)
 
 
 def test_the_sample_is_uniform_and_independent_of_layout(spark):

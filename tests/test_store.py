@@ -1,10 +1,12 @@
 """The result store and the shared working folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from orbitgauge.sources.scratch import materialize, shared_folder
+from orbitgauge.sources.scratch import materialize, shared_folder, short_lived_tables
 from orbitgauge.sources.store import Store, Table
 from tests.support import values
 
@@ -84,6 +86,16 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_the_tables_of_a_short_lived_block_are_removed(spark):
+    def path_of(df):
+        return Path(urlparse(df.inputFiles()[0]).path).parent
+
+    before = path_of(materialize(spark.range(3)))
+    with short_lived_tables():
+        inside = path_of(materialize(spark.range(3)))
+    assert before.exists() and not inside.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -77,7 +77,8 @@ def test_command_line_runs_a_job(spark, data_dir, tmp_path):
 
 
 def test_command_line_settings_change_only_the_named_fields():
-    settings = ['study={"max_error": 3}', 'bands={"cohorts": [{"name": "all", "lower": 0, "upper": null}]}', "end=2022-06-01"]
+    one_band = '[{"name": "all", "lower": 0, "upper": null}]'
+    settings = ['study={"max_error": 3}', f'bands={{"cohorts": {one_band}}}', "end=2022-06-01"]
     assert cli.job_arguments(size.size_study, settings) == {
         "study": SizeStudy(max_error=3),
         "bands": SizeBands(cohorts=(Band("all", 0, None),)),
