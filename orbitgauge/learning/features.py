@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orbitgauge.functions.columns import records
 from orbitgauge.operators.history import EPOCH_KEY
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.ordering import with_row_index
 from orbitgauge.operators.quantiles import exact_quantiles
 from orbitgauge.operators.studies import OUTLIER_KM
@@ -70,7 +71,7 @@ class Scaling:
     whose range is zero to zero, which would erase rare counts such as ``rods``. Here that range counts as 1.
     """
 
-    class_codes: DataFrame
+    class_codes: Lookup
     medians: Mapping[str, float]
     ranges: Mapping[str, float]
 
@@ -78,9 +79,9 @@ class Scaling:
     def fit(cls, rows: DataFrame) -> "Scaling":
         """Code the classes in sorted order and take exact quartiles. Reads ``rows`` more than once."""
         classes = with_row_index(rows.select("rcs_size").distinct(), ["rcs_size"], "rcs_code")
-        codes = classes.selectExpr("rcs_size", "int(rcs_code) AS rcs_code")
+        codes = Lookup(classes.selectExpr("rcs_size", "int(rcs_code) AS rcs_code"))
         named = ", ".join(f"'{name}', double({_source(name)})" for name in FEATURES)
-        values = rows.join(codes, "rcs_size").selectExpr(f"stack({len(FEATURES)}, {named}) AS (feature, value)")
+        values = _coded(rows, codes).selectExpr(f"stack({len(FEATURES)}, {named}) AS (feature, value)")
         quartiles = dict.fromkeys(FEATURES, (0.0, 0.0, 0.0))
         quartiles.update(exact_quantiles(values, ["feature"], "value", [0.25, 0.5, 0.75]).drop("n_rows").collect())
         return cls(
@@ -102,21 +103,24 @@ class Scaling:
                 ({_source(name)} - ({self.medians[name]}D)) / {self.ranges[name]}D)"""
             for name in FEATURES
         )
-        coded = rows.join(self.class_codes, "rcs_size", "left").fillna(UNSEEN_CLASS, ["rcs_code"])
-        return coded.withColumn("scaled", F.expr(f"array({', '.join(scaled)})"))
+        return _coded(rows, self.class_codes).withColumn("scaled", F.expr(f"array({', '.join(scaled)})"))
 
     def tables(self, name: str) -> dict[Table, DataFrame]:
         """What to commit to a store so that ``load`` finds this scaling under ``name``."""
         codes, statistics = _tables(name)
         rows = records({"feature": x, "median": self.medians[x], "range": self.ranges[x]} for x in FEATURES)
-        return {codes: self.class_codes, statistics: self.class_codes.sparkSession.tvf.inline(rows)}
+        return {codes: self.class_codes.table, statistics: self.class_codes.table.sparkSession.tvf.inline(rows)}
 
     @classmethod
     def load(cls, store: Store, name: str) -> "Scaling":
         codes, statistics = _tables(name)
         rows = store.read(statistics).collect()
         medians, ranges = ({row.feature: row[column] for row in rows} for column in ("median", "range"))
-        return cls(store.read(codes), medians, ranges)
+        return cls(Lookup(store.read(codes)), medians, ranges)
+
+
+def _coded(rows: DataFrame, class_codes: Lookup) -> DataFrame:
+    return class_codes.join(rows, ["rcs_size"], "left", spread_by="simx").fillna(UNSEEN_CLASS, ["rcs_code"])
 
 
 def _tables(name: str) -> tuple[Table, Table]:

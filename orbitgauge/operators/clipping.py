@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.slicing import max_group_rows
 from orbitgauge.sources.scratch import materialize
 
@@ -19,11 +20,12 @@ def sigma_clipped_stats(df: DataFrame, key: str, column: str, deviations: float
     """
     values = materialize(df.select(key, F.col(column).alias("value")).dropna())
     sizes = values.groupBy(key).agg(F.count("*").alias("n_rows"))
-    large = materialize(sizes.where(F.col("n_rows") > max_group_rows(df.sparkSession)))
-    clipped = _clip_arrays(values.join(large, key, "left_anti"), key, deviations)
-    if large.isEmpty():
+    unclipped = ["0 AS rounds", "double('-inf') AS low", "double('inf') AS high"]
+    large = Lookup(sizes.where(F.col("n_rows") > max_group_rows(df.sparkSession)).selectExpr("*", *unclipped))
+    clipped = _clip_arrays(large.join(values, [key], "left_anti", spread_by="value"), key, deviations)
+    if large.table.isEmpty():
         return clipped
-    large_values = materialize(values.join(large, key, "left_semi"))
+    large_values = materialize(large.join(values, [key], "left_semi", spread_by="value"))
     return clipped.unionByName(_clip_in_passes(large_values, large, key, deviations))
 
 
@@ -56,15 +58,19 @@ def _clip_arrays(values: DataFrame, key: str, deviations: float) -> DataFrame:
     )
 
 
-def _clip_in_passes(values: DataFrame, sizes: DataFrame, key: str, deviations: float) -> DataFrame:
+def _clip_in_passes(values: DataFrame, intervals: Lookup, key: str, deviations: float) -> DataFrame:
     """What remains of a group is always an interval, so a pass only has to narrow one interval per key."""
-    state = sizes.selectExpr(key, "n_rows", "0 AS rounds", "double('-inf') AS low", "double('inf') AS high")
     low, high = f"bias - {deviations} * scatter", f"bias + {deviations} * scatter"
+    narrowed = {
+        "rounds": F.expr("rounds + int(clips)"),
+        "low": F.expr(f"if(clips, greatest(low, {low}), low)"),
+        "high": F.expr(f"if(clips, least(high, {high}), high)"),
+    }
     while True:
-        summary = materialize(
-            values.join(state, key)
+        intervals = Lookup(
+            intervals.join(values, [key], spread_by="value")
             .where("value BETWEEN low AND high")
-            .groupBy(*state.columns)
+            .groupBy(key, "n_rows", *narrowed)
             .agg(
                 F.count("*").alias("kept_rows"),
                 F.avg("value").alias("bias"),
@@ -73,13 +79,7 @@ def _clip_in_passes(values: DataFrame, sizes: DataFrame, key: str, deviations: f
                 F.max("value").alias("most"),
             )
             .withColumn("clips", F.expr(f"kept_rows > {TOO_FEW} AND least < most AND (least < {low} OR most > {high})"))
+            .withColumns(narrowed)
         )
-        if summary.where("clips").isEmpty():
-            return summary.select(key, "n_rows", "kept_rows", "rounds", "bias", "scatter")
-        state = summary.selectExpr(
-            key,
-            "n_rows",
-            "rounds + int(clips) AS rounds",
-            f"if(clips, greatest(low, {low}), low) AS low",
-            f"if(clips, least(high, {high}), high) AS high",
-        )
+        if intervals.table.where("clips").isEmpty():
+            return intervals.table.select(key, "n_rows", "kept_rows", "rounds", "bias", "scatter")

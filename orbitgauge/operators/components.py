@@ -7,6 +7,7 @@ in MapReduce and Beyond* (2014), which flatten a chain of any length in a logari
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.sources.scratch import materialize
 
 # Designators that identify nothing.
@@ -19,37 +20,39 @@ def identity_groups(sets: DataFrame) -> DataFrame:
     known = carried.where(~F.col("object_id").isin(*PLACEHOLDER_DESIGNATORS))
     # Linking a designator's carriers to its lowest one connects them all without pairing them all.
     shared = known.groupBy("object_id").agg(F.min("norad_cat_id").alias("low"), F.count("*").alias("carriers"))
-    links = known.join(materialize(shared.where("carriers > 1")), "object_id").selectExpr("norad_cat_id AS high", "low")
+    linked = Lookup(shared.where("carriers > 1")).join(known, ["object_id"], spread_by="norad_cat_id")
 
-    roots = component_roots(links).selectExpr("high AS norad_cat_id", "low AS group_id")
-    sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
+    roots = component_roots(linked.selectExpr("norad_cat_id AS high", "low")).toDF("norad_cat_id", "group_id")
+    sizes = Lookup(roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")))
+    grouped = (
         carried.select("norad_cat_id")
         .distinct()
         .join(roots, "norad_cat_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "norad_cat_id"))
-        .join(materialize(sizes), "group_id", "left")
-        .selectExpr("norad_cat_id", "group_id", "coalesce(group_size, 1) AS group_size")
     )
+    sized = sizes.join(grouped, ["group_id"], "left", spread_by="norad_cat_id")
+    return sized.selectExpr("norad_cat_id", "group_id", "coalesce(group_size, 1) AS group_size")
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """From ``(high, low)`` links with ``high >= low``, link each node straight to its component's lowest."""
     while True:
         links = materialize(links.where("high > low").distinct())
-        ends = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-        nodes = materialize(ends.groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree")))
-        if nodes.where("lowest < node AND degree > 1").isEmpty():
+        ends = links.selectExpr("stack(2, high, low, low, high) AS (low, neighbour)")
+        nodes = Lookup(ends.groupBy("low").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree")))
+        # The components are stars once no node has both a lower neighbour and another one.
+        if nodes.table.where("lowest < low AND degree > 1").isEmpty():
             return links
         links = _small_star(materialize(_large_star(links, nodes)))
 
 
-def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, nodes: Lookup) -> DataFrame:
     """Hand each node's higher neighbours to the lowest node around it."""
-    return links.join(nodes, F.col("low") == F.col("node")).selectExpr("high", "least(low, lowest) AS low")
+    return nodes.join(links, ["low"], spread_by="high").selectExpr("high", "least(low, lowest) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    lowest = materialize(links.groupBy("high").agg(F.min("low").alias("lowest")))
-    return links.join(lowest, "high").select("low", "lowest").union(lowest).toDF("high", "low")
+    lowest = Lookup(links.groupBy("high").agg(F.min("low").alias("lowest")))
+    handed_on = lowest.join(links, ["high"], spread_by="low").select("low", "lowest")
+    return handed_on.union(lowest.table).toDF("high", "low")

@@ -35,12 +35,13 @@ def density_curves(rows: DataFrame, column: str, key: str = "name", points: int
         .selectExpr(key, "n", "h_value AS h", *_axis("value", points))
     )
     # A small group stays in one task, where its terms add up before the shuffle; a large one is dealt out.
+    # The partition count is fixed, or Spark would coalesce rows that the grid is about to multiply.
     portion = F.expr(f"pmod(xxhash64(value), ceil(n / {VALUES_PER_PORTION}))")
     distinct_values = values.groupBy(key, "value").agg(F.count("*").alias("weight"))
     return (
         Lookup(grids)
         .join(distinct_values, [key], spread_by="value", sizes=group_sizes(values, [key]))
-        .repartition(_partitions(rows), key, portion)
+        .repartition(shuffle_partitions(rows.sparkSession), key, portion)
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", F.expr("start_value + point * step_value"))
         .withColumn("z", F.expr("(x - value) / h"))
@@ -71,7 +72,7 @@ def density_surfaces(rows: DataFrame, surfaces: Mapping[str, tuple[str, str]], p
         .agg(F.count("*").alias("weight"), F.avg("x").alias("x"), F.avg("y").alias("y"))
     )
     mass = (
-        cells.repartition(_partitions(rows), "cell_u", "cell_v")
+        cells.repartition(shuffle_partitions(rows.sparkSession), "cell_u", "cell_v")
         .join(one_per_surface, "surface")
         .withColumn("i", F.expr(_points_near("x", "x", f"{REACH} * h_x", points)))
         .withColumn("u", F.expr("(start_x + i * step_x - x) / h_x"))
@@ -134,8 +135,3 @@ def _points_near(axis: str, centre: str, reach: str, points: int) -> str:
     last = f"ceil(({centre} + {reach} - start_{axis}) / step_{axis})"
     first, last = (f"int(least(greatest({index}, 0), {points - 1}))" for index in (first, last))
     return f"explode(sequence({first}, {last}))"
-
-
-def _partitions(df: DataFrame) -> int:
-    """A fixed count, which Spark will not coalesce: the rows are few in bytes, but the grid multiplies them."""
-    return shuffle_partitions(df.sparkSession)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orbitgauge.functions.bands import Band, SizeBands
 from orbitgauge.functions.columns import records, root_mean_square, total_of
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.quantiles import exact_quantiles
 from orbitgauge.operators.tabulation import tabulate
 from orbitgauge.sources.scratch import materialize
@@ -25,8 +26,8 @@ def mass_classes(rows: DataFrame, bands: SizeBands = SizeBands()) -> DataFrame:
     return tabulate(
         per_name,
         (
-            {"band": band.name, "satellites": _satellites([band]), "n_rows": _summed("rows", band)}
-            for band in bands.satellite_mass
+            {"band": band.name, "satellites": count, "n_rows": _summed("rows", band)}
+            for band, count in _satellites(bands.satellite_mass).items()
         ),
     )
 
@@ -51,13 +52,14 @@ def cohort_classes(rows: DataFrame, bands: SizeBands = SizeBands()) -> DataFrame
         F.struct(*(F.count_if(test).alias(name) for name, test in inside.items())).alias("rows"),
         F.struct(*(F.sum(F.when(test, F.col("deltat"))).alias(name) for name, test in inside.items())).alias("gaps"),
     )
+    satellites = _satellites(bands.cohorts)
     return tabulate(
         per_name,
         (
             {
                 "cohort": band.name,
-                "satellites": _satellites([band]),
-                "total_satellites": _satellites(bands.cohorts),
+                "satellites": satellites[band],
+                "total_satellites": total_of(satellites.values()),
                 "n_rows": _summed("rows", band),
                 "mean_deltat": F.try_divide(_summed("gaps", band), _summed("rows", band)),
             }
@@ -111,8 +113,8 @@ def summarise_by_band_table(rows: DataFrame, band_ranges: DataFrame) -> DataFram
         .unpivot(["norad_cat_id", "n_rows", "error"], list(BAND_MEASURES), "measure", "size")
     )
     filled = (
-        sizes.where("size IS NOT NULL")
-        .join(band_ranges, "measure")
+        Lookup(band_ranges)
+        .join(sizes.where("size IS NOT NULL"), ["measure"], spread_by="norad_cat_id")
         .where("(size > lower_bound) IS NOT FALSE AND (size < upper_bound) IS NOT FALSE")
         .groupBy("band_id")
         .agg(
@@ -126,23 +128,23 @@ def summarise_by_band_table(rows: DataFrame, band_ranges: DataFrame) -> DataFram
 
 
 def _grouped_classes(rows: DataFrame, column: str, bands: Sequence[Band]) -> DataFrame:
+    counts = _satellites(bands)
+    totals = {
+        group: total_of(count for band, count in counts.items() if band.group == group)
+        for group in {band.group for band in bands}
+    }
     return tabulate(
         rows.groupBy("name").agg(F.max(column).alias("greatest")),
         (
-            {
-                "band": band.name,
-                "group": band.group,
-                "satellites": _satellites([band]),
-                "total": _satellites([other for other in bands if other.group == band.group]),
-            }
-            for band in bands
+            {"band": band.name, "group": band.group, "satellites": count, "total": totals[band.group]}
+            for band, count in counts.items()
         ),
     )
 
 
-def _satellites(bands: Sequence[Band]) -> Column:
-    """The sum of the bands' satellite counts; a satellite in two of them counts twice."""
-    return total_of(F.count_if(F.col("name").isNotNull() & band.holds("greatest")) for band in bands)
+def _satellites(bands: Sequence[Band]) -> dict[Band, Column]:
+    """For each band, an aggregate that counts the names whose ``greatest`` value it holds."""
+    return {band: F.count(F.when(band.holds("greatest"), F.col("name"))) for band in bands}
 
 
 def _summed(per_band: str, band: Band) -> Column:

@@ -15,7 +15,7 @@ from orbitgauge.sources.store import Store, Table
 from orbitgauge.sources.tables import read_table
 
 REJECTED_RECORDS = Table("rejected_records", key=("download_id", "line_number"))
-ARCHIVE = Table("element_sets", key=("gp_id",))
+ARCHIVE = Table("element_sets", key=("gp_id",), recency="gp_id")
 
 # Every download taken in, with its number of pairs and, if it gave none, the reason.
 DOWNLOADS = Table("downloads", key=("download_id",))
@@ -100,7 +100,7 @@ def merge_into_archive(store: Store, downloads: DataFrame) -> DataFrame:
     parsed = materialize(element_csv.parse_downloads(downloads))
     records = element_csv.good_records(parsed)
     archive = store.read(ARCHIVE)
-    touched = merge_records(store.read(ARCHIVE, among=records.select("gp_id")), records)
+    touched = merge_records(store.read(ARCHIVE, among=records.select("gp_id").distinct()), records)
     changes = materialize(touched.where("action != 'unchanged'"))
     store.commit({ARCHIVE: changes.drop("action"), REJECTED_RECORDS: element_csv.rejects(parsed)})
     return archive.join(changes, "gp_id", "left_anti").withColumn("action", F.lit("unchanged")).unionByName(changes)

@@ -38,6 +38,8 @@ class Table:
             read from one folder, without the flood of tiny files that a folder per value would be.
         partition_by: Columns with few values, which get a folder per value.
         sort_by: The row order inside each file, which lets Parquet statistics skip row groups.
+        recency: A key column that grows as data arrives. Reading ``among`` some keys skips the files
+            that are older than all of them, and compaction keeps the rows in this order.
         csv: Store indexed CSV instead of Parquet.
     """
 
@@ -47,6 +49,7 @@ class Table:
     shard_by: str | None = None
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    recency: str | None = None
     csv: bool = False
 
 
@@ -100,6 +103,9 @@ class Store:
             in_shard = F.col("shard") == _shard(wanted, manifest)
         rows = self._scan(table, entry, in_shard)
         if among is not None:
+            if table.recency in among.columns:
+                oldest = among.select(F.min(table.recency).cast("string")).first()[0]
+                rows = rows.where(F.col(table.recency) >= F.lit(oldest).cast(schema[table.recency].dataType))
             rows = rows.join(splittable(among), among.columns, "left_semi")
         if len(entry["commits"]) > 1:
             rows = self._newest(table, rows, manifest)
@@ -109,7 +115,11 @@ class Store:
 
     def compact(self, *tables: Table) -> None:
         """Rewrite tables as one commit, so reads stop comparing versions. Include their ledgers."""
-        self.commit({table: self.read(table) for table in tables}, replace=True)
+        contents = {}
+        for table in tables:
+            rows = self.read(table)
+            contents[table] = rows.repartitionByRange(table.recency, *table.key) if table.recency else rows
+        self.commit(contents, replace=True)
 
     def _manifest(self) -> dict:
         published = [name for name in self._log.names() if name.endswith(".json")]

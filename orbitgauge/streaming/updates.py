@@ -13,16 +13,16 @@ from orbitgauge.sources import element_csv
 from orbitgauge.sources.scratch import materialize
 from orbitgauge.sources.store import Store, Table
 
-INGESTED_SETS = Table("ingested_sets", key=("gp_id",))
+INGESTED_SETS = Table("ingested_sets", key=("gp_id",), recency="gp_id")
 REJECTED_RECORDS = Table("rejected_records", key=("download_id", "line_number"))
 
-EPOCH_SETS = Table("epoch_sets", key=EPOCH_KEY)
+EPOCH_SETS = Table("epoch_sets", key=EPOCH_KEY, recency="epoch")
 LATEST_SETS = Table("latest_sets", key=("norad_cat_id",))
 
-PAIRED_SETS = Table("paired_sets", key=EPOCH_KEY)
+PAIRED_SETS = Table("paired_sets", key=EPOCH_KEY, recency="epoch")
 STREAMED_PAIRS = Table("streamed_pairs", key=EPOCH_KEY)
 
-COUNTED_SETS = Table("counted_sets", key=("launch_id", "epoch_day", "gp_id"))
+COUNTED_SETS = Table("counted_sets", key=("launch_id", "epoch_day", "gp_id"), recency="epoch_day")
 DAILY_TRACKING = Table("daily_tracking", key=("launch_id", "epoch_day"))
 
 

@@ -1,18 +1,20 @@
 """Operators that split oversized groups agree with plain single-machine versions."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orbitgauge.operators import charts
 from orbitgauge.operators.clipping import sigma_clipped_stats
 from orbitgauge.operators.components import identity_groups
 from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.ordering import pages, with_previous, with_row_index, with_running_max
 from orbitgauge.operators.quantiles import exact_quantiles
 from orbitgauge.operators.slicing import SLICE, Cuts
-from tests.support import values
+from tests.support import final_plan, values
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +108,12 @@ def test_row_index_over_many_ranges(spark):
     assert numbered.where("row_index != 299999 + rank").isEmpty()
 
 
+def test_top_rows_are_trimmed_before_the_shuffle(spark, capsys):
+    rows = spark.range(1000).selectExpr("id % 3 AS norad_cat_id", "id AS epoch")
+    for result in (charts.earliest_points(rows, 100), charts.balanced_sample(rows, 20, seed=1)):
+        assert re.search(r"WindowGroupLimit .* Partial", final_plan(result, capsys))
+
+
 def test_quantiles(skewed, skewed_rows, either_grouping):
     fractions = [0, 0.013, 0.25, 0.5, 0.95, 1]
     result = {row.key: row for row in exact_quantiles(skewed, ["key"], "time", fractions).collect()}

@@ -109,6 +109,19 @@ def test_every_boosted_leaf_is_the_penalised_mean_of_what_earlier_trees_leave(ex
             residual -= tree["value"][leaves]
 
 
+def test_trees_grown_in_turn_take_the_best_split_of_the_current_residuals(experiment, models):
+    settings = BoostingSettings(rounds=3, max_depth=2, learning_rate=0.9, l1=0, l2=0, bins=8, head_start=2)
+    training_rows, scaling = experiment.rows.where("split = 'train'"), models[BOOSTED].scaling
+    [trees] = ResidualModel.fit(training_rows, ["errorz"], settings, scaling).ensemble.trees
+    train = scaling.apply(training_rows).toPandas()
+    examples, residual = np.stack(train.scaled), train.errorz - trees[0]["value"][0]
+    sides = [column > cut for column in examples.T for cut in np.quantile(column, np.arange(1, 8) / 8)]
+    for tree in trees[1:]:
+        best = max(((residual.groupby(side).transform("mean") - residual.mean()) ** 2).sum() for side in sides)
+        assert tree["gain"][0] == pytest.approx(best, rel=1e-4)
+        residual -= tree["value"][[walk(tree, example) for example in examples]]
+
+
 def walk(tree, example):
     node = 0
     while tree["left"][node] != node:

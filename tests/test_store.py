@@ -8,7 +8,7 @@ import pytest
 
 from orbitgauge.sources.scratch import materialize, shared_folder, short_lived_tables
 from orbitgauge.sources.store import Store, Table
-from tests.support import values
+from tests.support import final_plan, values
 
 SNAPSHOT = Table("snapshot")
 KEYED = Table("keyed", key=("key",))
@@ -66,6 +66,15 @@ def test_one_key_is_read_without_opening_other_shards(spark, store, grouped, tmp
     assert others and values(store.read(grouped, key=wanted)) == [(wanted, names.index(wanted))]
 
 
+def test_reading_among_recent_keys_lets_the_scan_skip_older_files(spark, store, capsys):
+    table = Table("recent", key=("value",), recency="value")
+    for pairs in [("a", 1), ("b", 2)], [("c", 8), ("d", 9)], [("e", 9)]:
+        store.commit({table: rows(spark, *pairs)})
+    found = store.read(table, among=spark.createDataFrame([(9,), (12,)], "value int"))
+    assert values(found) == [("e", 9)]
+    assert "GreaterThanOrEqual(value" in final_plan(found, capsys)
+
+
 def test_a_stopped_commit_changes_nothing(spark, store, stop_at_commit):
     store.commit({KEYED: rows(spark, ("a", 1))}, progress=1)
     stop_at_commit()
