@@ -47,12 +47,14 @@ def pair_sets(
 
     Args:
         history: The columns that identify one history.
-        tiebreak: Among sets of one epoch, the least in these columns is kept.
+        tiebreak: Among sets of one epoch, the least in these columns is kept. Sets without a
+            ``gp_id`` can go by their lines.
         wanted: One row per history to pair, with any columns to attach to its pairs.
         keep_first: Also return each history's first set, with a null predecessor.
     """
     decoded = {"elements": lines.decode()}
-    pairs = with_previous(sets, history, "epoch", _PREDECESSOR, tiebreak=tiebreak, groups=wanted, derived=decoded)
+    previous = {name: source for name, source in _PREDECESSOR.items() if source in [*sets.columns, *decoded]}
+    pairs = with_previous(sets, history, "epoch", previous, tiebreak=tiebreak, groups=wanted, derived=decoded)
     if not keep_first:
         pairs = pairs.where("previous_epoch IS NOT NULL")
     return pairs.withColumn("deltat", seconds_between("previous_epoch", "epoch"))

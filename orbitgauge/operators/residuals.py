@@ -44,7 +44,7 @@ def with_forecast(pairs: DataFrame, *, deep_space: bool = False) -> DataFrame:
 
 
 def score_pairs(pairs: DataFrame, *, deep_space: bool = False) -> DataFrame:
-    """Add ``status`` and the 14 measures to the result of ``history.pair_sets``.
+    """Add ``status``, the 14 measures and both sides' velocities to the result of ``history.pair_sets``.
 
     The status is the later set's if that fails, else the forecast's. A failed pair keeps its row,
     with null measures, so a bad set spoils only the two pairs it takes part in.

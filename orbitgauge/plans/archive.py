@@ -116,7 +116,7 @@ def approx_tracked_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clipped_error_stats(spark: SparkSession, data_dir: str, *, deviations: float = 3) -> DataFrame:
-    """Each object's along-track bias and scatter, with outliers judged against that object's own scatter."""
+    """Each object's along-track bias and scatter, with outliers measured against that object's own scatter."""
     return sigma_clipped_stats(_scored(spark, data_dir), "norad_cat_id", "erroralong", deviations)
 
 

@@ -32,8 +32,8 @@ def parse_downloads(files: DataFrame) -> DataFrame:
         .when(F.array_size("fields") != F.col("width"), "field_count")
         .when(~all_of(F.col(name).isNotNull() for name in REQUIRED_COLUMNS), "unreadable_key")
     )
-    judged = typed.withColumn("reason", reason).drop("fields", "places", "width", "refusal")
-    return judged.withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)"))
+    checked = typed.withColumn("reason", reason).drop("fields", "places", "width", "refusal")
+    return checked.withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)"))
 
 
 def good_records(parsed: DataFrame) -> DataFrame:

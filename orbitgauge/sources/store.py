@@ -70,9 +70,13 @@ class Store:
 
     def commit(self, contents: Mapping[Table, DataFrame], *, replace: bool = False, **notes) -> None:
         """Write all tables and JSON notes, or none. With ``replace``, keyed tables start over too."""
-        manifest = self._manifest()
+        basis = self._manifest()
         number = self._claim_number()
-        concurrently(self.spark, lambda table: self._write(table, contents[table], number, manifest), contents)
+        concurrently(self.spark, lambda table: self._write(table, contents[table], number, basis), contents)
+        manifest = self._manifest()
+        if (manifest["tables"], manifest["notes"]) != (basis["tables"], basis["notes"]):
+            raise RuntimeError(f"Another writer has committed to {self.path} meanwhile; run the job again")
+        manifest["shards"] = basis["shards"]
         for table, df in contents.items():
             builds_on = (table.key or table.ledger) and not replace and manifest["tables"].get(table.name)
             earlier = builds_on["commits"] if builds_on else []

@@ -22,9 +22,9 @@ COMPACT_EVERY = 64
 def start(stream: DataFrame, store: Store, update: Update, *, name: str, **trigger) -> StreamingQuery:
     """Commit the tables that ``update`` returns for each micro-batch.
 
-    A batch that Spark replays after a stop is skipped if its commit went through. ``name`` keeps
-    this stream's progress apart from that of others in the store. Without a ``trigger``, the query
-    takes what has landed so far and stops.
+    A batch that Spark replays after a stop is skipped if its commit went through. The stream's
+    progress is kept in the store under ``name``. Without a ``trigger``, the query takes what has
+    landed so far and stops.
     """
     progress = f"{name}_batch"
 

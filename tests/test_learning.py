@@ -160,11 +160,16 @@ def test_missing_features_and_models_are_clear_errors(spark, planted, models, tm
         ResidualModel.load(Store(spark, tmp_path), BOOSTED)
 
 
-def test_default_model_folders_follow_the_training_rows_and_settings(planted):
-    folder = Experiment(planted, SMALL).store.path
-    assert Experiment(planted.repartition(2), SMALL).store.path == folder
-    assert Experiment(planted.where("epoch > 20"), SMALL).store.path != folder
-    assert Experiment(planted, Design()).store.path != folder
+def test_without_a_folder_a_model_is_reused_only_for_the_same_rows_and_settings(planted):
+    def trains(rows, rounds=1):
+        experiment = Experiment(rows, Design(boosting=BoostingSettings(rounds=rounds, max_depth=1)))
+        experiment.load(BOOSTED)
+        return experiment.store.note(BOOSTED) is not None
+
+    assert trains(planted)
+    assert not trains(planted.repartition(2))
+    assert trains(planted.where("epoch > 20"))
+    assert trains(planted, rounds=2)
 
 
 def test_the_jobs_agree_with_each_other(spark, data_dir, tmp_path, stored_datasets):

@@ -1,7 +1,10 @@
 """Decoding, pairing and scoring element sets."""
 
+import math
+import random
 from datetime import datetime
 
+import pyarrow.compute as pc
 import pytest
 
 from orbitgauge.functions import lines
@@ -62,7 +65,7 @@ def test_decoded_values(spark):
     ]
 
 
-def test_every_single_character_damage_is_judged_as_defined(spark, tmp_path):
+def test_every_single_character_damage_is_classed_as_defined(spark, tmp_path):
     # Each position of each line is overwritten in turn; the damage is made up for the test.
     damaged = [
         {name: line[:place] + character + line[place + 1 :]}
@@ -86,6 +89,12 @@ def test_pairs_keep_the_lowest_id_and_never_cross_objects(spark, either_grouping
     ]
 
 
+def test_sets_without_ids_are_told_apart_by_their_lines(spark):
+    sets = [element_set(0, 1), element_set(0, 2, motion=15.2), element_set(0, 2)]
+    pairs = history.pair_sets(frame(spark, "element_sets", sets).drop("gp_id"), tiebreak=["tle_line1", "tle_line2"])
+    assert values(pairs, "tle_line2") == [(min(row["tle_line2"] for row in sets[1:]),)]
+
+
 def test_gaps_keep_microseconds_across_a_daylight_saving_change(spark):
     moments = [datetime(2022, 3, 13, 1, 59, 59, 999999), datetime(2022, 3, 13, 2, 30), datetime(2022, 3, 13, 3, 30)]
     sets = frame(spark, "element_sets", [element_set(i, 1, epoch=moment) for i, moment in enumerate(moments)])
@@ -127,6 +136,33 @@ def test_complete_model_fills_exactly_the_deep_space_gaps(spark, request, folder
     assert_same_rows(archive.deep_space_residuals(spark, folder), filled)
 
 
+def test_absurd_orbits_get_a_status_and_never_an_error_or_a_nan(spark, tmp_path):
+    # Well-formed lines with extreme values, made up for the test.
+    dice = random.Random(6)
+    sets = []
+    for gp_id in range(4000):
+        row = element_set(
+            gp_id,
+            dice.uniform(0, 48),
+            gp_id % 400,
+            motion=dice.choice([1e-8, 1.0027, 2.006, 6.4, 17.04, 99.9, dice.uniform(0.1, 17), dice.uniform(14, 17)]),
+            eccentricity=dice.choice([0, 1e-7, 1e-4, 0.9999999, dice.random(), dice.random() / 50]),
+            drag=dice.choice([" 00000-0", " 99999+9", "-99999+0", " 12345-3", "-12345-2"]),
+        )
+        tilt = dice.choice([0, 63.4349, 90, 180, 999.9999, dice.uniform(0, 180)])
+        sets.append({**row, "tle_line2": row["tle_line2"].replace(" 97.5000", f"{tilt:8.4f}", 1)})
+    folder = write_tables(tmp_path, element_sets=sets)
+
+    # At the greatest eccentricity the perigee turns some 1e19 rad a minute, so a forecast's code is rounding noise.
+    noisy = pc.field("previous_gp_id").isin([row["gp_id"] for row in sets if " 9999999 " in row["tle_line2"]])
+    near = archive.tle_residuals(spark, folder).toArrow()
+    expected = by_definition("tle_residuals", folder).filter(~noisy).select(["gp_id", "status"])
+    assert set(expected["status"].to_pylist()) == {-2, 0, 1, 4, 6}
+    assert_same_rows(near.filter(~noisy).select(["gp_id", "status"]), expected)
+    for row in near.to_pylist() + archive.complete_residuals(spark, folder).collect():
+        assert all(math.isfinite(row[name]) if row.status == Status.OK else row[name] is None for name in MEASURES)
+
+
 def test_the_cheap_test_misses_no_high_orbit(spark):
     orbits = [(motion / 10, e) for motion in range(5, 999, 7) for e in (0, 0.5, 0.8999999, 0.99, 0.999, 0.9999999)]
     sets = frame(spark, "element_sets", [element_set(0, 1, motion=motion, eccentricity=e) for motion, e in orbits])

@@ -85,6 +85,13 @@ def test_a_stopped_commit_changes_nothing(spark, store, stop_at_commit):
     assert values(store.read(KEYED)) == [("a", 1), ("c", 3)]
 
 
+def test_a_second_writer_is_noticed_instead_of_overwritten(spark, store, monkeypatch):
+    monkeypatch.setattr(store, "_write", lambda *_: Store(spark, store.path).commit({KEYED: rows(spark, ("b", 2))}))
+    with pytest.raises(RuntimeError, match="Another writer"):
+        store.commit({KEYED: rows(spark, ("a", 1))})
+    assert values(store.read(KEYED)) == [("b", 2)]
+
+
 def test_an_absent_table_is_a_clear_error(store):
     with pytest.raises(FileNotFoundError, match="snapshot"):
         store.read(SNAPSHOT)
