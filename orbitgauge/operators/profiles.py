@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from orbitgauge.functions.columns import records, total_of
+from orbitgauge.functions.columns import records
 from orbitgauge.operators.extraction import CANONICAL_ORDER
 from orbitgauge.operators.tabulation import tabulate
 from orbitgauge.orbit.constants import Status
@@ -30,7 +30,7 @@ LISTED_SHAPES = (
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the rows and objects that miss it, and the rows that miss nothing else."""
-    gaps = total_of(F.col(name).isNull().cast("int") for name in columns)
+    gaps = F.array_size(F.array_remove(F.array(*(F.isnull(name) for name in columns)), False))
     per_object = (
         rows.withColumn("gaps", gaps)
         .groupBy("norad_cat_id")

@@ -13,4 +13,5 @@ def tabulate(df: DataFrame, rows: Iterable[Mapping[str, object]]) -> DataFrame:
 
     All cells come from a single aggregation, and a row is there even if nothing counts towards it.
     """
-    return df.agg(records(rows).alias("rows")).select(F.inline("rows"))
+    # The outer form spares the planner a filter for empty arrays, which is slow to derive over many cells.
+    return df.agg(records(rows).alias("rows")).select(F.inline_outer("rows"))

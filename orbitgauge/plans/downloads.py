@@ -9,12 +9,12 @@ from orbitgauge.operators.residuals import score_pairs
 from orbitgauge.operators.revisions import merge_records
 from orbitgauge.schemas import ELEMENT_SETS, KEPT_COLUMNS, RESIDUAL_HISTORY
 from orbitgauge.sources import element_csv
+from orbitgauge.sources.element_csv import REJECTED_RECORDS
 from orbitgauge.sources.raw_files import read_element_files
 from orbitgauge.sources.scratch import materialize
 from orbitgauge.sources.store import Store, Table
 from orbitgauge.sources.tables import read_table
 
-REJECTED_RECORDS = Table("rejected_records", key=("download_id", "line_number"))
 ARCHIVE = Table("element_sets", key=("gp_id",), recency="gp_id")
 
 # Every download taken in, with its number of pairs and, if it gave none, the reason.

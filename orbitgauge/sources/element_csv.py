@@ -7,6 +7,9 @@ from orbitgauge.functions.columns import all_of, evaluated_once
 from orbitgauge.functions.text import csv_fields, typed_field
 from orbitgauge.schemas import ELEMENT_SETS
 from orbitgauge.sources.raw_files import HTTP_OK
+from orbitgauge.sources.store import Table
+
+REJECTED_RECORDS = Table("rejected_records", key=("download_id", "line_number"))
 
 REQUIRED_COLUMNS = ("gp_id", "norad_cat_id", "epoch")
 
@@ -41,7 +44,7 @@ def good_records(parsed: DataFrame) -> DataFrame:
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
-    """Bad records and useless downloads, for a quarantine table."""
+    """Bad records and useless downloads, for the quarantine table ``REJECTED_RECORDS``."""
     return parsed.where("reason IS NOT NULL").select("download_id", "line_number", "raw_line", "reason")
 
 

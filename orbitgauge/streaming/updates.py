@@ -10,12 +10,11 @@ from orbitgauge.operators.picking import first_per_key, last_per_key
 from orbitgauge.operators.residuals import score_pairs
 from orbitgauge.operators.revisions import PAIR_COLUMNS, REVISABLE_COLUMNS, changed_pairs
 from orbitgauge.sources import element_csv
+from orbitgauge.sources.element_csv import REJECTED_RECORDS
 from orbitgauge.sources.scratch import materialize
 from orbitgauge.sources.store import Store, Table
 
 INGESTED_SETS = Table("ingested_sets", key=("gp_id",), recency="gp_id")
-REJECTED_RECORDS = Table("rejected_records", key=("download_id", "line_number"))
-
 EPOCH_SETS = Table("epoch_sets", key=EPOCH_KEY, recency="epoch")
 LATEST_SETS = Table("latest_sets", key=("norad_cat_id",))
 

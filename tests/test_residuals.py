@@ -160,7 +160,7 @@ def test_absurd_orbits_get_a_status_and_never_an_error_or_a_nan(spark, tmp_path)
     assert set(expected["status"].to_pylist()) == {-2, 0, 1, 4, 6}
     assert_same_rows(near.filter(~noisy).select(["gp_id", "status"]), expected)
     for row in near.to_pylist() + archive.complete_residuals(spark, folder).collect():
-        assert all(math.isfinite(row[name]) if row.status == Status.OK else row[name] is None for name in MEASURES)
+        assert all(math.isfinite(row[name]) if row["status"] == Status.OK else row[name] is None for name in MEASURES)
 
 
 def test_the_cheap_test_misses_no_high_orbit(spark):
