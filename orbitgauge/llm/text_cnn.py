@@ -1,8 +1,9 @@
 """A convolutional text classifier in NumPy, after Kim, *Convolutional Neural Networks for Sentence Classification*.
 
-A word is hashed to two rows of an embedding table, so that no collision makes two words alike.
-Filters of several widths slide over a text's embeddings. Each keeps its largest response, and a
-logistic layer turns those into a probability.
+A word is hashed to two rows of an embedding table, so that no collision makes two words alike, and
+its beginning to a third, which it shares with its inflected forms. Filters of several widths slide
+over a text's embeddings. Each keeps its largest response, and a logistic layer turns those into a
+probability.
 
 Max pooling passes gradients to only a few words of a text, which makes rare cues slow to find. One
 channel of the embeddings is therefore counted rather than learned: how much more often the row
@@ -10,14 +11,14 @@ occurs in positive than in negative texts.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
 from orbitgauge.llm.words import ALPHANUMERIC, Words
 
-_HASHES = 2
+_HASHES = 3
 _STRETCH_WORDS = 4096
 
 
@@ -27,16 +28,20 @@ class Network:
 
     Attributes:
         bucket_bits: Each hash addresses ``2**bucket_bits`` rows.
+        stem_bytes: The length of a word's beginning.
         channels: The numbers in a row.
         widths: How many words the filters span; there are ``filters`` of each width.
         smoothing: The counted channel takes every row to have occurred in this many average texts more.
+        spread: The standard deviation with which the rows of frequent words start.
     """
 
-    bucket_bits: int = 19
+    bucket_bits: int = 18
+    stem_bytes: int = 5
     channels: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 16
     smoothing: float = 4.0
+    spread: float = 0.3
     steps: int = 600
     batch_size: int = 32
     learning_rate: float = 0.01
@@ -46,8 +51,9 @@ class Network:
     def rows(self, texts: pa.Array) -> list[np.ndarray]:
         """The embedding rows of each text's words, followed by row 0 so that the widest filter fits at the end."""
         words = Words.of(texts, ALPHANUMERIC)
-        halves = words.hashes().view(np.uint32).reshape(-1, _HASHES) >> (32 - self.bucket_bits)
-        rows = 1 + halves + (np.arange(_HASHES, dtype=np.uint32) << self.bucket_bits)
+        whole, stem = words.hashes(), replace(words, lengths=np.minimum(words.lengths, self.stem_bytes)).hashes()
+        hashes = np.stack([whole, whole >> 32, stem], axis=1).astype(np.uint32)
+        rows = 1 + (hashes >> 32 - self.bucket_bits) + (np.arange(_HASHES, dtype=np.uint32) << self.bucket_bits)
         padded = np.insert(rows, np.repeat(words.offsets[1:], max(self.widths)), 0, axis=0)
         bounds = words.offsets + max(self.widths) * np.arange(len(words.offsets))
         return [padded[low:high] for low, high in zip(bounds, bounds[1:])]
@@ -82,6 +88,9 @@ class TextCnn:
         counts = np.zeros((2, len(self.embeddings)), np.float32)
         for rows, label in zip(texts, labels):
             counts[label, rows] += 1
+        # Rows start apart so that filters can tell words apart; rare ones start near the zero of unseen words.
+        seen = counts.sum(axis=0)[1:, None]
+        self.embeddings[1:] = self._random.normal(0, network.spread, self.embeddings[1:].shape) * seen / (seen + 100)
         # A training text sees the counts without itself, as a new text will. Else its own label would leak in.
         left_out = [self._log_ratios(np.maximum(counts - own[:, None], 0), counts) for own in np.eye(2)]
 
