@@ -24,9 +24,9 @@ from orbitgauge.llm.tasks import whole_text
 MAX_ORDER = 5
 
 _FREQUENCY_CLASSES = 64
-# Deleted tokens are counted by their estimates, each rounded to a power of √2; the last level is zero.
-# All of them take part, and yet the table that the weights are fitted to has a fixed greatest size.
-_LEVELS = np.append(2.0 ** (-np.arange(127) / 2), 0.0)
+# The weights depend only on the ratios of a token's estimates. Deleted tokens are counted by the roots
+# of those ratios, rounded to this many levels: all take part, and yet the counts have a greatest size.
+_LEVELS = 32
 _EM_STEPS = 500
 _EM_TOLERANCE = 1e-5
 
@@ -68,13 +68,13 @@ class InterpolatedModel:
         self._counts = NgramCounts(documents, order, block_bytes)
 
         uniform = 1 / (self._counts.vocabulary_size + 1)
-        cells = partial(_deleted_cells, self._counts.retained_tokens)
+        cells = partial(_deleted_cells, self._counts.retained_tokens, uniform)
         fitted = (
             self._counts.per_block(cells, "bucket long, cell long, n long")
             .groupBy("bucket", "cell")
             .agg(F.sum("n").alias("n"))
             .groupBy("bucket")
-            .applyInArrow(lambda cells: _fit_bucket(cells, order, uniform), "bucket long, weights array<double>")
+            .applyInArrow(lambda cells: _fit_bucket(cells, order), "bucket long, weights array<double>")
         )
         self.weights = _all_weights(dict(fitted.collect()), order)
 
@@ -110,23 +110,23 @@ def _estimates(block: Block, total: int, counts: Iterable[np.ndarray]) -> tuple[
     return buckets, estimates
 
 
-def _deleted_cells(retained_tokens: int, block: Block, counts: Iterator[np.ndarray]) -> pa.Table:
+def _deleted_cells(retained_tokens: int, uniform: float, block: Block, counts: Iterator[np.ndarray]) -> pa.Table:
     """Count a block's deleted tokens by bucket and by the levels of their estimates."""
     deleted = block.token_roles() == DELETED
     buckets, estimates = _estimates(block, retained_tokens, (retained for retained, _ in counts))
+    likelihoods = np.stack([np.full(deleted.sum(), uniform), *(estimate[deleted] for estimate in estimates)])
     codes = buckets[deleted]
-    for estimate in estimates:
-        levels = np.rint(-2 * np.log2(np.maximum(estimate[deleted], _LEVELS[-2]))).astype(np.int64)
-        codes = codes * len(_LEVELS) + levels + (estimate[deleted] == 0)
+    for ratios in likelihoods / likelihoods.max(axis=0):
+        codes = codes * _LEVELS + np.rint(np.sqrt(ratios) * (_LEVELS - 1)).astype(np.int64)
     codes, tokens = np.unique(codes, return_counts=True)
-    buckets, cells = np.divmod(codes, len(_LEVELS) ** len(estimates))
+    buckets, cells = np.divmod(codes, _LEVELS ** len(likelihoods))
     return pa.table({"bucket": buckets, "cell": cells, "n": tokens})
 
 
-def _fit_bucket(cells: pa.Table, order: int, uniform: float) -> pa.Table:
+def _fit_bucket(cells: pa.Table, order: int) -> pa.Table:
     cells, bucket = cells.sort_by("cell"), cells["bucket"][0].as_py()
-    levels = np.unravel_index(cells["cell"].to_numpy(), [len(_LEVELS)] * order)[: bucket // _FREQUENCY_CLASSES]
-    likelihoods = np.stack([np.full(len(cells), uniform), *(_LEVELS[level] for level in levels)], axis=1)
+    levels = np.unravel_index(cells["cell"].to_numpy(), [_LEVELS] * (order + 1))
+    likelihoods = np.stack(levels[: bucket // _FREQUENCY_CLASSES + 1], axis=1) ** 2.0
     return pa.table({"bucket": [bucket], "weights": [mixture_weights(likelihoods, cells["n"].to_numpy())]})
 
 
