@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitgauge.llm.ngram_counts import DELETED, RETAINED, UNSEEN, Block, NgramCounts
-from orbitgauge.llm.tasks import whole_text
+from orbitgauge.llm.tasks import settle, whole_text
 
 MAX_ORDER = 5
 
@@ -69,7 +69,7 @@ class InterpolatedModel:
 
         uniform = 1 / (self._counts.vocabulary_size + 1)
         cells = partial(_deleted_cells, self._counts.retained_tokens, uniform)
-        fitted = (
+        fitted = settle(
             self._counts.per_block(cells, "bucket long, cell long, n long")
             .groupBy("bucket", "cell")
             .agg(F.sum("n").alias("n"))
