@@ -16,10 +16,10 @@ from orbitgauge.llm.neighbours import HashIndex, nearest_neighbours
 from orbitgauge.llm.personal_data import IDENTIFIER_KINDS
 from orbitgauge.llm.sanitisation import Policy, sanitise
 from orbitgauge.llm.secret_scan import PATTERN_KINDS, SecretRules, find_secrets
-from orbitgauge.llm.sentence_pieces import decode_pieces, encode_pieces
+from orbitgauge.llm.sentence_pieces import verified_pieces
 from orbitgauge.llm.sharding import assign_shards
 from orbitgauge.llm.tables import read_corpus_table
-from orbitgauge.llm.tasks import in_fold, whole_text
+from orbitgauge.llm.tasks import in_fold
 from orbitgauge.llm.token_files import write_token_files
 from orbitgauge.llm.toxicity import Training, score_toxicity
 from orbitgauge.sources.scratch import fresh_folder
@@ -100,7 +100,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, training: Training = Tra
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str, model: str = PIECE_MODEL) -> DataFrame:
     """The SentencePiece ids of each document, and whether decoding them gives its text back."""
-    return encoded_and_verified(_documents(spark, data_dir), model)
+    return verified_pieces(_documents(spark, data_dir), model)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, percent: int = 75, forest: Forest = Forest()) -> DataFrame:
@@ -113,13 +113,6 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(~_label_held_out())
 
 
-def encoded_and_verified(docs: DataFrame, model: str = PIECE_MODEL) -> DataFrame:
-    """``doc_id``, ``ids``, ``n_tokens`` and ``round_trip``, which is true if the ids decode to the text."""
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model), model)
-    round_trip = F.col("decoded") == whole_text("text")
-    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"))
-
-
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more)
 

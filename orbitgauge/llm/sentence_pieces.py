@@ -12,7 +12,7 @@ file and normalises text.
 """
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import chain
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from orbitgauge.llm.arrays import binary_parts, list_array, list_parts, offsets_of, ranges
-from orbitgauge.llm.tasks import SLICE_BYTES, per_text, per_worker, with_fields
+from orbitgauge.llm.tasks import SLICE_BYTES, per_text, per_worker, text_slices, whole_text, with_fields
 from orbitgauge.llm.word_cache import WordCache, read_tokenizer
 
 SPACE_MARK = "▁"
@@ -35,7 +35,7 @@ _IMPOSSIBLE = float("-inf")
 _UNKNOWN = 0
 _UNKNOWN_PENALTY = 10.0
 _INDEXED_CHARACTERS = 2**18
-_REMEMBERED_PAIRS = 2**20
+_REMEMBERED_PAIRS = 2**19
 
 
 class Lattice:
@@ -194,7 +194,7 @@ def encode_pieces(
         algorithm: What the model was trained as, "bpe" or "unigram".
     """
     codec = per_worker(docs.sparkSession, partial(PieceCodec, read_tokenizer(model), algorithm))
-    ids = per_text(lambda texts: codec().encode(texts), text_col, "array<int>", 4 * SLICE_BYTES)
+    ids = per_text(lambda texts: codec().encode(texts), text_col, "array<int>", 2 * SLICE_BYTES)
     return with_fields(docs, F.struct(ids.alias("ids")))
 
 
@@ -212,3 +212,22 @@ def decode_pieces(rows: DataFrame, model: str | os.PathLike, *, ids_col: str = "
         return pa.concat_arrays([codec().decode(lists[at : at + 256]) for at in range(0, len(lists), 256)])
 
     return with_fields(rows, F.struct(decoded(ids_col).alias("decoded")))
+
+
+def verified_pieces(
+    docs: DataFrame, model: str | os.PathLike, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Each row's ``doc_id``, ``ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to its text.
+
+    This is ``encode_pieces`` and then ``decode_pieces``, in one Python worker per task instead of two.
+    """
+    codec = per_worker(docs.sparkSession, partial(PieceCodec, read_tokenizer(model)))
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 2 * SLICE_BYTES):
+            ids = codec().encode(batch["text"])
+            sizes, same = ids.value_lengths().cast("int64"), pc.equal(codec().decode(ids), batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "n_tokens": sizes, "round_trip": same})
+
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
+    return texts.mapInArrow(encode, "doc_id long, ids array<int>, n_tokens long, round_trip boolean")

@@ -6,8 +6,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from orbitgauge.llm.arrays import binary_array, binary_parts, list_array
+from orbitgauge.llm.arrays import binary_array, binary_parts, byte_slices, list_array
+from orbitgauge.llm.words import hash_runs
+
+_NEW_BYTES_PER_CALL = 200_000
 
 
 def read_tokenizer(path: str | os.PathLike) -> bytes:
@@ -15,17 +19,41 @@ def read_tokenizer(path: str | os.PathLike) -> bytes:
     return (Path(path) if os.path.dirname(path) else Path(os.environ.get("TOKENIZER_DIR", ""), path)).read_bytes()
 
 
+class _Strings:
+    """A growing list of byte strings that costs four bytes for each besides its contents. The first is empty."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), bytearray(8)
+
+    def __len__(self) -> int:
+        return len(self._offsets) // 4 - 1
+
+    @property
+    def size(self) -> int:
+        return len(self._data) + len(self._offsets)
+
+    def extend(self, offsets: np.ndarray, values: np.ndarray) -> None:
+        self._offsets += (len(self._data) + offsets[1:] * values.itemsize).astype(np.int32).tobytes()
+        self._data += values.tobytes()
+
+    def take(self, entries: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(entries)
+
+
 class WordCache:
-    """Remembers the ids of words within a memory budget, and starts afresh when that is used up."""
+    """Remembers the ids of words within a budget of bytes, and starts afresh when that is used up.
 
-    # What a dictionary entry and its two byte strings take besides their contents.
-    _ENTRY_BYTES = 130
+    A word's hash names a slot, which holds the entry last stored there. The entry counts only if it is
+    spelled like the word, so a collision costs time and never gives wrong ids.
+    """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], budget: int = 96 * 2**20):
+    _SLOT_BITS = 22
+
+    def __init__(self, encode_words: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], budget: int = 64 * 2**20):
         """``encode_words`` gives the offsets and the ids of words that are new."""
         self._encode_words, self._budget = encode_words, budget
-        self._known: dict[bytes, bytes] = {}
-        self._used = 0
+        self._forget()
 
     def encode(self, bounds: np.ndarray, data: np.ndarray, word_starts: np.ndarray) -> pa.ListArray:
         """The ids of each text in ``data``, given a mask of the bytes before which texts may be cut."""
@@ -33,20 +61,23 @@ class WordCache:
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         numbered = binary_array(cuts, data).dictionary_encode()
-        by_word = pa.array(self._ids_of(numbered.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        offsets, ids = binary_parts(by_word.take(numbered.indices), np.int32)
+        offsets, ids = binary_parts(self._ids_of(numbered.dictionary).take(numbered.indices), np.int32)
         return list_array(offsets[np.searchsorted(cuts, bounds)], ids)
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if self._used > self._budget:
-            self._known, self._used = {}, 0
-        found = list(map(self._known.get, words))
-        new = [word for word, ids in zip(words, found) if ids is None]
-        if not new:
-            return found
-        offsets, ids = self._encode_words(new)
-        encoded = binary_array(offsets, ids.astype(np.int32)).to_numpy(zero_copy_only=False).tolist()
-        self._known.update(zip(new, encoded))
-        self._used += self._ENTRY_BYTES * len(new) + sum(map(len, new)) + 4 * len(ids)
-        fresh = iter(encoded)
-        return [next(fresh) if ids is None else ids for ids in found]
+    def _forget(self) -> None:
+        self._slots, self._words, self._ids = np.zeros(1 << self._SLOT_BITS, np.int32), _Strings(), _Strings()
+
+    def _ids_of(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        if self._words.size + self._ids.size > self._budget:
+            self._forget()
+        offsets, data = binary_parts(words)
+        slots = hash_runs(data.tobytes(), offsets[:-1], np.diff(offsets)) >> 64 - self._SLOT_BITS
+        entries = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False))
+        for some in (new[rows] for rows in byte_slices(words.take(new), _NEW_BYTES_PER_CALL)):
+            spelled = words.take(some)
+            offsets, ids = self._encode_words(spelled.to_numpy(zero_copy_only=False).tolist())
+            entries[some] = self._slots[slots[some]] = len(self._words) + np.arange(len(some))
+            self._words.extend(*binary_parts(spelled))
+            self._ids.extend(offsets, ids.astype(np.int32))
+        return self._ids.take(entries)

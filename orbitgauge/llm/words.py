@@ -50,17 +50,21 @@ class Words:
         return binary_array(offsets_of(self.lengths), np.frombuffer(self.data, np.uint8)[self.inside])
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, taken eight bytes at a time."""
-        eight_from = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=1)
-
-        def piece(words: np.ndarray | slice, skipped: int) -> np.ndarray:
-            return eight_from[self.starts[words] + skipped] & _FIRST_BYTES[np.minimum(self.lengths[words] - skipped, 8)]
-
-        hashes = extend_hash(self.lengths.astype(np.uint64), piece(slice(None), 0))
-        longer = np.flatnonzero(self.lengths > 8)
-        for skipped in range(8, _LONG_WORD_BYTES, 8):
-            hashes[longer] = extend_hash(hashes[longer], piece(longer, skipped))
-            longer = longer[self.lengths[longer] > skipped + 8]
-        for word, start, length in zip(longer, self.starts[longer], self.lengths[longer]):
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + length])
-        return hashes
+        return hash_runs(self.data, self.starts, self.lengths)
+
+
+def hash_runs(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole run of bytes, taken eight at a time."""
+    eight_from = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
+
+    def piece(runs: np.ndarray | slice, skipped: int) -> np.ndarray:
+        return eight_from[starts[runs] + skipped] & _FIRST_BYTES[np.minimum(lengths[runs] - skipped, 8)]
+
+    hashes = extend_hash(lengths.astype(np.uint64), piece(slice(None), 0))
+    longer = np.flatnonzero(lengths > 8)
+    for skipped in range(8, _LONG_WORD_BYTES, 8):
+        hashes[longer] = extend_hash(hashes[longer], piece(longer, skipped))
+        longer = longer[lengths[longer] > skipped + 8]
+    for run, start, length in zip(longer, starts[longer], lengths[longer]):
+        hashes[run] = xxhash.xxh3_64_intdigest(data[start : start + length])
+    return hashes
