@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from orbitgauge.llm.decontamination import drop_contaminated
 from orbitgauge.llm.near_duplicates import drop_near_duplicates
-from orbitgauge.llm.queries import encoded_and_verified, training_labels
+from orbitgauge.llm.queries import PIECE_MODEL, training_labels
 from orbitgauge.llm.sanitisation import hide_personal_data
+from orbitgauge.llm.sentence_pieces import verified_pieces
 from orbitgauge.llm.tables import read_corpus_table
 from orbitgauge.llm.tasks import settle
 from orbitgauge.llm.toxicity import drop_toxic
@@ -44,7 +45,7 @@ def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's SentencePiece ids, checked by decoding them again."""
-    return encoded_and_verified(docs)
+    return verified_pieces(docs, PIECE_MODEL)
 
 
 STAGES = [
