@@ -90,7 +90,8 @@ class TextCnn:
             counts[label, rows] += 1
         # Rows start apart so that filters can tell words apart; rare ones start near the zero of unseen words.
         seen = counts.sum(axis=0)[1:, None]
-        self.embeddings[1:] = self._random.normal(0, network.spread, self.embeddings[1:].shape) * seen / (seen + 100)
+        self._random.standard_normal(dtype=np.float32, out=self.embeddings[1:])
+        self.embeddings[1:] *= network.spread * seen / (seen + 100)
         # A training text sees the counts without itself, as a new text will. Else its own label would leak in.
         left_out = [self._log_ratios(np.maximum(counts - own[:, None], 0), counts) for own in np.eye(2)]
 
