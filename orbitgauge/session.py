@@ -1,11 +1,12 @@
 """Spark session helpers."""
 
+import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -20,6 +21,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=settings or {}).getOrCreate()
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's functions along with each job, so that executors need not have this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run Spark actions at the same time, so that their short stages share the executors."""
     with ThreadPoolExecutor() as pool:

@@ -1,5 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -27,11 +29,18 @@ def materialize(df: DataFrame) -> DataFrame:
     and otherwise shuffles it afresh, which lets adaptive execution split a skewed join. The table
     is removed when the application ends.
     """
+    table, folder = disposable(df)
+    _made_in_block.get([]).append(folder)
+    return table
+
+
+def disposable(df: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
+    """As ``materialize``, with the table's folder, for a caller that knows when to discard it."""
     spark = df.sparkSession
     path = fresh_folder(spark, "stage")
-    _made_in_block.get([]).append(TemporaryFolder(spark, path))
+    folder = TemporaryFolder(spark, path)
     df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), folder
 
 
 @contextmanager
@@ -48,7 +57,7 @@ def short_lived_tables() -> Iterator[None]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The configured folder. Only a local session without one falls back to a temporary folder."""
+    """The configured folder. Only a local session without one gets a temporary folder, removed at exit."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
@@ -59,4 +68,6 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="orbitgauge-")
+    folder = tempfile.mkdtemp(prefix="orbitgauge-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orbitgauge.schemas import DOUBLE, INPUT_TABLES
+from orbitgauge.sources.scratch import shared_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table against its declared schema, with NaN turned into null."""
+    # Any job may need working space once its data is large. Without it, fail now rather than on that day.
+    shared_folder(spark)
     schema = INPUT_TABLES[name]
     return _without_nan(spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet"), schema)
 
