@@ -1,12 +1,14 @@
 """Raw JSON pages of the object catalog."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orbitgauge.functions.columns import evaluated_once
 from orbitgauge.operators.joins import splittable
-from orbitgauge.schemas import ATTRIBUTES, BOOLEAN, INT, SERVICE_ATTRIBUTES, TEXT, schema_of
+from orbitgauge.schemas import ATTRIBUTES, INT, SERVICE_ATTRIBUTES, TEXT, schema_of
 from orbitgauge.sources.raw_files import HTTP_OK
 
 FETCH_KEY = ["fetch_id", "launch_id"]
@@ -18,15 +20,17 @@ _OBJECT = schema_of(attributes=SERVICE_ATTRIBUTES)
 _META = schema_of(pagination=schema_of(totalPages=INT))
 
 # Spark's parser stops after the first JSON value. Inside this envelope, anything after it is an error.
-_ENVELOPE = schema_of(pages=ArrayType(_PAGE), closed=BOOLEAN, damage=TEXT)
+# No body can know the seal, so none can close the envelope early and open another.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_ENVELOPE = schema_of(**{_SEAL: ArrayType(_PAGE)}, damage=TEXT)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def parse_answers(pages: DataFrame) -> DataFrame:
     """Add each answer's ``objects`` (as JSON texts), its ``total_pages`` and a ``reason`` if it is unusable."""
-    wrapped = F.concat(F.lit('{"pages": ['), "body", F.lit('], "closed": true}'))
-    one_object = F.expr("(parsed.damage IS NULL AND parsed.closed AND array_size(parsed.pages) = 1) IS TRUE")
-    page = F.get("parsed.pages", 0)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}": ['), "body", F.lit(f', {{"meta": "{_SEAL}"}}]}}'))
+    one_object = F.expr(f"(parsed.damage IS NULL AND get(parsed.{_SEAL}, 1).meta = '{_SEAL}') IS TRUE")
+    page = F.get(f"parsed.{_SEAL}", 0)
     reason = (
         F.when(F.col("http_status") != HTTP_OK, "http_error")
         .when(F.expr("coalesce(trim(body), '') = ''"), "empty")

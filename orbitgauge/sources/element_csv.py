@@ -16,23 +16,29 @@ REQUIRED_COLUMNS = ("gp_id", "norad_cat_id", "epoch")
 # When it has nothing to send, the service answers with a bare line end or a pair of quotes.
 EMPTY_BODY_LENGTH = 2
 
+# The lines of a larger body are spread over the cluster to be parsed. All others are parsed where they lie.
+MAX_UNSPREAD_BYTES = 2**20
+
 
 def parse_downloads(files: DataFrame) -> DataFrame:
     """One row per record of every download, and one row for each download without records.
 
     A row has ``download_id``, the download's ``request``, ``line_number``, the typed element-set
-    columns and a ``reason``. That is null for a good record; ``field_count`` or ``unreadable_key`` for
-    a bad one, which keeps its ``raw_line``; and ``http_error``, ``empty``, ``bad_header`` or
-    ``no_records``, with a null line number, for a whole download.
+    columns and a ``reason``. That is null for a good record; ``open_quote``, ``field_count`` or
+    ``unreadable_key`` for a bad one, which keeps its ``raw_line``; and ``http_error``, ``empty``,
+    ``bad_header`` or ``no_records``, with a null line number, for a whole download.
     """
-    fields = _record_lines(files).withColumn("fields", evaluated_once(csv_fields(F.col("raw_line"))))
+    # The added comma opens an empty last field, unless the record was cut inside quotes.
+    closed = F.concat("raw_line", F.lit(","))
+    fields = _placed_lines(files).withColumn("fields", evaluated_once(csv_fields(closed)))
     texts = fields.selectExpr(
         "*", *(f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(ELEMENT_SETS.names))
     )
     typed = texts.withColumns({field.name: typed_field(field.name, field.dataType) for field in ELEMENT_SETS})
     reason = (
         F.when(F.col("line_number").isNull(), F.coalesce("refusal", F.lit("no_records")))
-        .when(F.array_size("fields") != F.col("width"), "field_count")
+        .when(F.element_at("fields", -1) != "", "open_quote")
+        .when(F.array_size("fields") != F.col("width") + 1, "field_count")
         .when(~all_of(F.col(name).isNotNull() for name in REQUIRED_COLUMNS), "unreadable_key")
     )
     checked = typed.withColumn("reason", reason).drop("fields", "places", "width", "refusal")
@@ -63,11 +69,14 @@ def audit_downloads(parsed: DataFrame) -> DataFrame:
     return counted.withColumn("outcome", F.coalesce("outcome", by_records))
 
 
-def _record_lines(files: DataFrame) -> DataFrame:
-    """The non-empty lines under each header, with the header's width and the place of each column in it.
+def _placed_lines(files: DataFrame) -> DataFrame:
+    oversized = F.expr(f"(octet_length(body) > {MAX_UNSPREAD_BYTES}) IS TRUE")
+    spread = _record_lines(files.where(oversized)).repartition("download_id", "line_number")
+    return _record_lines(files.where(~oversized)).union(spread)
 
-    The lines are spread over the cluster before they are parsed, since one body can dwarf the rest.
-    """
+
+def _record_lines(files: DataFrame) -> DataFrame:
+    """The non-empty lines under each header, with the header's width and the place of each column in it."""
     wanted = ", ".join(f"'{name}'" for name in ELEMENT_SETS.names)
     refusal = (
         F.when(F.col("http_status") != HTTP_OK, "http_error")
@@ -94,5 +103,4 @@ def _record_lines(files: DataFrame) -> DataFrame:
             "places",
             f"inline_outer(filter({numbered}, r -> refusal IS NULL AND r.line_number > 1 AND r.raw_line != ''))",
         )
-        .repartition("download_id", "line_number")
     )

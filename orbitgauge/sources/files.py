@@ -1,6 +1,23 @@
 """Small-file access on whatever file system Spark is configured to reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def path_part(uri: Column, index: int) -> Column:
+    """One name in a file's path as Spark reports it, without the escapes; -1 is the file's own."""
+    return F.url_decode(F.replace(F.split_part(uri, F.lit("/"), F.lit(index)), F.lit("+"), F.lit("%2B")))
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files that ``df`` is computed from, which Spark knows from listing them."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaf.relation() for leaf in map(leaves.apply, range(leaves.size())) if _kind(leaf) == "LogicalRelation"]
+    return sum(scan.sizeInBytes() for scan in scans if _kind(scan) == "HadoopFsRelation")
+
+
+def _kind(java_object) -> str:
+    return java_object.getClass().getSimpleName()
 
 
 class Folder:
@@ -17,6 +34,13 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._new_path(self._path, name))
+
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._fs.makeQualified(self._path).depth()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:

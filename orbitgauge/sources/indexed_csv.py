@@ -2,15 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.schemas import DOUBLE, TEXT, schema_of
-from orbitgauge.sources.scratch import materialize
-
-# Columns that a file may have beyond the declared ones.
-SPARE_COLUMNS = 16
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _ROW_IN_TASK = (1 << 33) - 1
@@ -23,18 +20,31 @@ def write(df: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, header=True, quoteAll=True)
 
 
-def read(spark: SparkSession, paths: Sequence[str], schema: StructType, **options) -> DataFrame:
-    """Read files against ``schema``, plus a ``source_file`` column. Files from Windows need ``lineSep="\\r\\n"``."""
-    return match_headers(read_cells(spark, paths, len(schema), {}, **options), schema)
+def read(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, wanted: Column | None = None, **options
+) -> DataFrame:
+    """Read files of any width, with LF or CRLF line ends, against ``schema``.
+
+    Adds ``source_file`` and ``line_order``, which ascends within a file.
+
+    Args:
+        wanted: A condition on ``source_file``. Other files are not opened.
+    """
+    wanted = F.lit(True) if wanted is None else wanted
+    lines = spark.read.options(**options).text(list(paths)).withColumn("source_file", F.col("_metadata.file_path"))
+    headers = lines.where(wanted & F.col("value").rlike('^("")?,'))
+    width = headers.selectExpr("coalesce(max(regexp_count(value, ',')), 0)").first()[0]
+    cells = read_cells(spark, paths, width, {}, **options).where(wanted)
+    return match_headers(cells.withColumn("line_order", F.monotonically_increasing_id()), schema)
 
 
 def read_cells(
     spark: SparkSession, paths: Sequence[str], width: int, folders: Mapping[str, DataType], **options
 ) -> DataFrame:
-    """Every line, headers included, as ``cells`` of text beside the columns that its ``folders`` hold."""
-    names = [f"_c{index}" for index in range(1 + width + SPARE_COLUMNS)]
+    """Every line, headers included, as the index and ``width`` more ``cells``, beside what its ``folders`` hold."""
+    names = [f"_c{index}" for index in range(1 + width)]
     reader = spark.read.schema(schema_of(**dict.fromkeys(names, TEXT), **folders))
-    # With a fixed line end, other line breaks inside quoted text are kept as they are.
+    # With a fixed line end, line breaks inside quoted text are kept as they are.
     lines = reader.options(**{**_DIALECT, "multiLine": True, "lineSep": "\n", **options}).csv(list(paths))
     return lines.selectExpr(f"array({', '.join(names)}) AS cells", "_metadata.file_path AS source_file", *folders)
 
@@ -43,22 +53,27 @@ def match_headers(lines: DataFrame, schema: StructType) -> DataFrame:
     """Type the result of ``read_cells``: columns match by name in any case and order, absent ones are null.
 
     Spark would apply a schema by position, so each line is joined to its own file's header instead:
-    the line whose index cell is blank.
+    the line whose index cell is blank. In a CRLF file the last cell of each line still has the CR.
     """
     wanted = ", ".join(f"'{name.lower()}'" for name in schema.names)
-    place = "int(array_position(transform(cells, cell -> lower(cell)), name)) - 1"
-    headers = lines.where("cells[0] IS NULL").selectExpr(
-        "source_file", f"transform(array({wanted}), name -> {place}) AS places"
+    place = r"int(array_position(transform(cells, cell -> lower(rtrim('\r', cell))), name)) - 1"
+    headers = lines.where("cells[0] IS NULL AND get(cells, 1) IS NOT NULL").selectExpr(
+        "source_file",
+        f"transform(array({wanted}), name -> {place}) AS places",
+        r"array_position(transform(cells, cell -> endswith(cell, '\r')), true) - 1 AS before_return",
     )
+    records = lines.where(r"cells[0] != '\r'")
     return (
-        lines.where("cells[0] IS NOT NULL")
-        .join(materialize(headers), "source_file")
-        .selectExpr(*(_typed_cell(index, field) for index, field in enumerate(schema)), "* EXCEPT (cells, places)")
+        Lookup(headers.distinct())
+        .join(records, ["source_file"], spread_by="cells[0]")
+        .selectExpr(*map(_typed_cell, range(len(schema)), schema), "* EXCEPT (cells, places, before_return)")
     )
 
 
 def _typed_cell(index: int, field: StructField) -> str:
     value = f"get(cells, places[{index}])"
+    if field.dataType == TEXT:
+        value = rf"nullif(if(places[{index}] = before_return, regexp_replace({value}, r'\r\z', ''), {value}), '')"
     if isinstance(field.dataType, IntegralType):
         # pandas writes the integers of a column with gaps as "12.0".
         value = f"try_cast({value} AS DECIMAL(19, 0))"

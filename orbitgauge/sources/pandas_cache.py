@@ -1,25 +1,43 @@
-"""Read the CSV caches that a single-machine pandas workflow leaves behind, to carry them over.
+"""Read the CSV cache that a single-machine pandas workflow leaves behind, to carry it over."""
 
-Options such as ``lineSep`` are passed to the CSV reader.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orbitgauge.orbit.constants import Status
 from orbitgauge.schemas import PAYLOAD_CATALOG, RESIDUAL_HISTORY
 from orbitgauge.sources import indexed_csv
+from orbitgauge.sources.files import path_part
+
+_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+
+
+class PandasCache:
+    """Histories in ``<folder>/<launch>/<number>.csv`` and catalogs in ``<folder>/<catalog>/<launch>.csv``."""
+
+    def __init__(self, spark: SparkSession, folder: str, catalog: str = "catalog"):
+        self._spark, self._folder = spark, str(folder)
+        parent = path_part(F.col("source_file"), -2)
+        self._stem = F.regexp_replace(path_part(F.col("source_file"), -1), r"\.csv$", "")
+        self._is_catalog = parent == catalog
+        self._launch_id = F.when(self._is_catalog, self._stem).otherwise(parent)
 
+    def files(self) -> DataFrame:
+        """Each ``source_file`` with its launch, whether it ``is_catalog``, and a history's ``norad_cat_id``."""
+        listed = self._spark.read.load(self._folder, "binaryFile", **_CSV_FILES)
+        number = F.when(~self._is_catalog, self._stem.try_cast("bigint"))
+        about = {"launch_id": self._launch_id, "is_catalog": self._is_catalog, "norad_cat_id": number}
+        return listed.selectExpr("_metadata.file_path AS source_file").withColumns(about)
 
-def read_cached_residuals(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The histories in ``<folder>/<launch>/<number>.csv``. Such files hold scored pairs only."""
-    rows = indexed_csv.read(spark, [f"{folder}/[0-9]*/*.csv"], RESIDUAL_HISTORY, **options)
-    known = {"launch_id": F.expr("split_part(source_file, '/', -2)"), "status": F.lit(int(Status.OK))}
-    return rows.withColumns(known).drop("source_file")
+    def residuals(self) -> DataFrame:
+        """The rows of the histories. The files do not say why a pair failed, so its ``status`` is null."""
+        status = F.when(F.col("errorx").isNotNull(), int(Status.OK))
+        return self._read(RESIDUAL_HISTORY, ~self._is_catalog).withColumn("status", F.coalesce("status", status))
 
+    def payloads(self) -> DataFrame:
+        """The rows of the catalogs, with an ``entry_id`` that ascends within each file."""
+        return self._read(PAYLOAD_CATALOG, self._is_catalog).withColumn("entry_id", F.col("line_order"))
 
-def read_cached_catalog(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The payloads in ``<folder>/<launch>.csv``."""
-    rows = indexed_csv.read(spark, [f"{folder}/*.csv"], PAYLOAD_CATALOG, **options)
-    launch_id = F.regexp_extract("source_file", r"([^/]*)\.csv$", 1)
-    return rows.withColumn("launch_id", launch_id).drop("source_file", "entry_id")
+    def _read(self, schema: StructType, wanted: Column) -> DataFrame:
+        rows = indexed_csv.read(self._spark, [self._folder], schema, wanted, **_CSV_FILES)
+        return rows.withColumn("launch_id", self._launch_id)

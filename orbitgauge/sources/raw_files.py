@@ -1,12 +1,15 @@
 """Service answers saved as files, read into the same shape as the tables of raw answers.
 
-Files lie in ``<folder>/<launch>/<number>.csv`` or ``.json``; the number is the download or the page.
+Files lie in ``<folder>/<launch>/``. The last number in a file's name, apart from the launch's own,
+is the object of a ``.csv`` file and the page of a ``.json`` file. An answer's id is a hash of its
+path below the folder, so it is the same wherever the folder is copied, and says nothing about its age.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitgauge.schemas import INPUT_TABLES
+from orbitgauge.sources.files import Folder, path_part
 
 HTTP_OK = 200
 
@@ -15,33 +18,32 @@ def read_element_files(spark: SparkSession, folder: str) -> DataFrame:
     """One ``element_files`` row per CSV file, with a window that leaves out no epoch."""
     return (
         _read_bodies(spark, folder, "csv")
-        .withColumns(
-            {
-                "download_id": F.coalesce("number", "path_id"),
-                "window_start": F.expr("DATE '1900-01-01'"),
-                "window_end": F.expr("DATE '9999-01-01'"),
-            }
-        )
+        .withColumnsRenamed({"path_id": "download_id", "number": "norad_cat_id"})
+        .withColumns({"window_start": F.expr("DATE '1900-01-01'"), "window_end": F.expr("DATE '9999-01-01'")})
         .to(INPUT_TABLES["element_files"])
     )
 
 
 def read_catalog_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``catalog_pages`` row per JSON file; the files of a launch form one fetch."""
+    """One ``catalog_pages`` row per JSON file. A launch's files form one fetch; one without a number is page 1."""
+    page_number = F.expr("coalesce(try_cast(number AS INT), 1)")
     return (
         _read_bodies(spark, folder, "json")
-        .withColumns({"page_id": F.col("path_id"), "fetch_id": F.lit(0), "page_number": F.coalesce("number", F.lit(1))})
+        .withColumns({"page_id": F.col("path_id"), "fetch_id": F.lit(0), "page_number": page_number})
         .to(INPUT_TABLES["catalog_pages"])
     )
 
 
 def _read_bodies(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
-    return files.selectExpr(
-        "value AS body",
-        f"{HTTP_OK} AS http_status",
-        "xxhash64(_metadata.file_path) AS path_id",
-        "split_part(_metadata.file_path, '/', -2) AS launch_id",
-        "try_cast(split_part(_metadata.file_name, '.', 1) AS BIGINT) AS number",
-        "convert_timezone('UTC', _metadata.file_modification_time) AS fetched_at",
+    path = F.col("_metadata.file_path")
+    below_folder = F.regexp_replace(path, rf"^[^/]*(//[^/]*)?+(/[^/]+){{{Folder(spark, str(folder)).depth()}}}", "")
+    launch_id = path_part(path, -2)
+    return files.select(
+        F.col("value").alias("body"),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.xxhash64(below_folder).alias("path_id"),
+        launch_id.alias("launch_id"),
+        F.regexp_extract(F.replace(path_part(path, -1), launch_id), r"(\d+)\D*$", 1).try_cast("bigint").alias("number"),
+        F.expr("convert_timezone('UTC', _metadata.file_modification_time) AS fetched_at"),
     )

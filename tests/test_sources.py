@@ -1,16 +1,18 @@
 """Raw CSV and JSON answers and the CSV cache format. All damaged bodies are made up for the tests."""
 
+import shutil
 import sys
 from datetime import date, datetime
 
 import pandas as pd
+import pytest
 
 from orbitgauge.plans import catalog, downloads
 from orbitgauge.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
-from orbitgauge.sources import catalog_json, element_csv, indexed_csv, pandas_cache
+from orbitgauge.sources import catalog_json, element_csv, indexed_csv, raw_files
 from tests.hostile_tables import AWKWARD_TEXTS
 from tests.samples import download, element_set, page
-from tests.support import frame, values
+from tests.support import final_plan, frame, values
 
 
 def parse(spark, *rows):
@@ -75,6 +77,21 @@ def test_bad_records_and_downloads_are_set_aside_with_reasons(spark):
     ]
 
 
+def test_a_record_that_is_cut_inside_quotes_is_set_aside(spark):
+    lines = ['GP_ID,EPOCH,NORAD_CAT_ID', '"1","2022-01-02","394', '"2","2022-01-02","39416"', '"3","2022-01-02","']
+    parsed = parse(spark, download(1, "\n".join(lines)))
+    assert values(element_csv.good_records(parsed), "norad_cat_id") == [(39416,)]
+    assert values(element_csv.rejects(parsed), "line_number", "reason") == [(2, "open_quote"), (4, "open_quote")]
+
+
+def test_only_the_lines_of_an_oversized_body_are_shuffled(spark, capsys):
+    header, record = "GP_ID,NORAD_CAT_ID,EPOCH,COMMENT", "\n1,5,2022-01-02," + "x" * 1000
+    parsed = element_csv.good_records(parse(spark, download(1, header + record), download(2, header + record * 2000)))
+    assert values(parsed.groupBy("download_id").count()) == [(1, 1), (2, 2000)]
+    in_place, spread = final_plan(parsed.select("gp_id"), capsys).split("Exchange hashpartitioning")
+    assert "Union" in in_place and "octet_length" in in_place and "octet_length" in spread
+
+
 def test_only_whole_json_objects_with_a_data_array_are_usable(spark):
     reasons = {
         '\n{"data": []} ': None,
@@ -82,6 +99,7 @@ def test_only_whole_json_objects_with_a_data_array_are_usable(spark):
         '{"data": []} trailing': "malformed",
         '{"data": []}}': "malformed",
         '{"data": []}, {"data": []}': "malformed",
+        '{"data":[{"attributes":{"satno":1}}]}], "x":[1': "malformed",
         '[{"data": []}]': "malformed",
         "{'data': []}": "malformed",
         '{"data": {"attributes": {}}}': "malformed",
@@ -115,15 +133,28 @@ def test_bodies_can_come_from_folders(spark, tmp_path):
     (launch / "17.csv").write_text(download(0, [element_set(1, 1), element_set(2, 2)])["body"])
     (launch / "other.csv").write_text("EPOCH,NORAD_CAT_ID,GP_ID\n2022-01-05,9,3\n")
     for number in (1, 2):
-        (launch / f"{number}.json").write_text(page(0, "", [{"satno": number}], total_pages=2)["body"])
+        (launch / f"page-{number}.json").write_text(page(0, "", [{"satno": number}], total_pages=2)["body"])
 
     assert values(downloads.scan_element_files(spark, "", csv_folder=tmp_path), "gp_id") == [(1,), (2,), (3,)]
     residuals = downloads.download_residuals(spark, "", csv_folder=tmp_path)
-    assert values(residuals, "download_id", "launch_id", "status") == [(17, "2022-001", 0)]
+    assert values(residuals, "launch_id", "status") == [("2022-001", 0)]
     stored = catalog.catalog_ingest(spark, "", json_folder=tmp_path)
     assert values(stored, "launch_id", "satno") == [("2022-001", 1), ("2022-001", 2)]
 
 
+def test_files_of_one_name_under_two_launches_never_mix(spark, tmp_path):
+    for launch in ("2022-001", "2022-002"):
+        (tmp_path / "first" / launch).mkdir(parents=True)
+        body = download(0, [element_set(step, step, 39416) for step in (1, 2, 3)])["body"]
+        (tmp_path / "first" / launch / "39416.csv").write_text(body)
+    residuals = downloads.download_residuals(spark, "", csv_folder=tmp_path / "first")
+    assert values(residuals.groupBy("launch_id").count()) == [("2022-001", 2), ("2022-002", 2)]
+
+    folders = (tmp_path / "first", shutil.copytree(tmp_path / "first", tmp_path / "a deeper" / "copy"))
+    first, copy = (values(raw_files.read_element_files(spark, each), "download_id", "norad_cat_id") for each in folders)
+    assert first == copy and first[0][1] == 39416
+
+
 def test_cache_format_round_trip_is_exact(spark, tmp_path):
     schema = schema_of(id=LONG, text=TEXT, number=DOUBLE, moment=TIME, day=DATE)
     texts = [*AWKWARD_TEXTS, "\r", "\n", "a\0b", "null", "NaN", '""', "x" * 100_000, None]
@@ -149,18 +180,13 @@ def test_cache_files_written_by_pandas_align_by_name(spark, tmp_path):
     ]
 
 
-def test_a_pandas_cache_folder_can_be_carried_over(spark, tmp_path):
-    for name in ("2013-066", "catalog"):
-        (tmp_path / name).mkdir()
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_wide_cache_file_keeps_its_last_column_with_either_line_end(spark, tmp_path, line_end):
+    schema = schema_of(satno=INT, moment=TIME, day=DATE, name=TEXT, volume=DOUBLE)
     moment = datetime(2022, 1, 2, 3, 4, 5, 678912)
-    history = {"NORAD_CAT_ID": [7], "EPOCH": [moment], "LAUNCH_DATE": [datetime(2013, 11, 21)], "errorX": [0.25]}
-    pd.DataFrame(history).to_csv(tmp_path / "2013-066" / "7.csv", lineterminator="\r\n")
-    entry = {"satno": [7], "cosparId": ["2013-066A"], "pannels": [2]}
-    pd.DataFrame(entry).to_csv(tmp_path / "catalog" / "2013-066.csv")
-
-    residuals = pandas_cache.read_cached_residuals(spark, tmp_path, lineSep="\r\n")
-    assert values(residuals, "launch_id", "norad_cat_id", "epoch", "launch_date", "errorx", "status") == [
-        ("2013-066", 7, moment, date(2013, 11, 21), 0.25, 0)
-    ]
-    payloads = pandas_cache.read_cached_catalog(spark, tmp_path / "catalog")
-    assert values(payloads, "launch_id", "satno", "cosparid", "pannels") == [("2013-066", 7, "2013-066A", 2)]
+    rows = [(None,) * 5, (7, moment, moment.date(), "plain", 0.25), (8, moment, moment.date(), "two\r\nlines, ", 1.0)]
+    known, unknown = pd.DataFrame(rows, columns=schema.names), pd.DataFrame(0, range(3), [f"x{n}" for n in range(100)])
+    for last in schema.names:
+        wide = pd.concat([unknown, known.drop(columns=last), known[last]], axis=1)
+        wide.to_csv(tmp_path / f"{last}.csv", lineterminator=line_end)
+    assert values(indexed_csv.read(spark, [str(tmp_path)], schema), *schema.names) == [row for row in rows for _ in schema]
