@@ -7,7 +7,8 @@ or deleted; folders that the newest manifest does not list may be expired by the
 """
 
 import json
-from collections.abc import Mapping
+import logging
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +20,15 @@ from orbitgauge.operators.picking import last_per_key
 from orbitgauge.schemas import INT, schema_of, types_of
 from orbitgauge.session import concurrently
 from orbitgauge.sources import indexed_csv
-from orbitgauge.sources.files import Folder
+from orbitgauge.sources.files import Folder, input_bytes
 from orbitgauge.sources.scratch import fresh_folder
 
 SHARDS_SETTING = "spark.orbitgauge.shards"
 
+# Without the setting, a new table gets one shard for this much of the input that it is computed from.
+INPUT_BYTES_PER_SHARD = 8 * 2**30
+MIN_SHARDS = 8
+
 
 @dataclass(frozen=True)
 class Table:
@@ -54,12 +59,17 @@ class Table:
 
 
 class Store:
-    """A folder of tables, with one writer at a time. Without a path it is new, in the shared folder."""
+    """A folder of tables, with one writer at a time. Without a path it is new, in the shared folder.
+
+    For each table the manifest lists, shard by shard, the commits that hold its rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/") if path else fresh_folder(spark, "store")
-        self._log = Folder(spark, f"{self.path}/_log")
+        self._log, self._claimed = Folder(spark, f"{self.path}/_log"), 0
+        if not path:
+            logging.getLogger(__name__).info("No output folder was given; tables go to %s", self.path)
 
     def has(self, table: Table) -> bool:
         return table.name in self._manifest()["tables"]
@@ -70,19 +80,7 @@ class Store:
 
     def commit(self, contents: Mapping[Table, DataFrame], *, replace: bool = False, **notes) -> None:
         """Write all tables and JSON notes, or none. With ``replace``, keyed tables start over too."""
-        basis = self._manifest()
-        number = self._claim_number()
-        concurrently(self.spark, lambda table: self._write(table, contents[table], number, basis), contents)
-        manifest = self._manifest()
-        if (manifest["tables"], manifest["notes"]) != (basis["tables"], basis["notes"]):
-            raise RuntimeError(f"Another writer has committed to {self.path} meanwhile; run the job again")
-        manifest["shards"] = basis["shards"]
-        for table, df in contents.items():
-            builds_on = (table.key or table.ledger) and not replace and manifest["tables"].get(table.name)
-            earlier = builds_on["commits"] if builds_on else []
-            manifest["tables"][table.name] = {"schema": df.schema.jsonValue(), "commits": [*earlier, number]}
-        manifest["notes"].update(notes)
-        self._log.publish_text(f"{number:010d}.json", json.dumps(manifest))
+        self._commit(contents, dict.fromkeys(contents) if replace else {}, notes)
 
     def publish(self, table: Table, df: DataFrame) -> DataFrame:
         """Commit one table and return its stored rows."""
@@ -92,58 +90,98 @@ class Store:
     def read(self, table: Table, *, among: DataFrame | None = None, **values) -> DataFrame:
         """The table's current rows.
 
-        ``values`` keeps the rows with these column values, and skips the folders that cannot hold
-        them. ``among`` keeps the rows that match it on its columns, which must be part of the key;
-        it applies before versions are compared, so only the wanted keys are shuffled.
+        ``values`` keeps the rows with these column values. ``among`` keeps the rows that match it on
+        its columns, which must be part of the key; it applies before versions are compared, so only
+        the wanted keys are shuffled. Both skip the shards that cannot hold such rows.
         """
-        manifest = self._manifest()
-        if table.name not in manifest["tables"]:
-            raise FileNotFoundError(f"No table {table.name!r} has been committed to {self.path}")
-        entry = manifest["tables"][table.name]
-        schema = StructType.fromJson(entry["schema"])
-        in_shard = F.lit(True)
+        entry = self._entry(table)
+        types = types_of(StructType.fromJson(entry["schema"]))
+        shards, recent = None, F.lit(True)
         if table.shard_by in values:
-            wanted = F.lit(values[table.shard_by]).cast(schema[table.shard_by].dataType)
-            in_shard = F.col("shard") == _shard(wanted, manifest)
-        rows = self._scan(table, entry, in_shard)
-        if among is not None:
-            if table.recency in among.columns:
-                oldest = among.select(F.min(table.recency).cast("string")).first()[0]
-                rows = rows.where(F.col(table.recency) >= F.lit(oldest).cast(schema[table.recency].dataType))
-            rows = rows.join(splittable(among), among.columns, "left_semi")
-        if len(entry["commits"]) > 1:
-            rows = self._newest(table, rows, manifest)
+            wanted = F.lit(values[table.shard_by]).cast(types[table.shard_by])
+            shards = self.spark.sql("VALUES 1").select(_shard(wanted, entry)).first()
+        if among is not None and table.shard_by in among.columns:
+            shards = among.select(F.collect_set(_shard(F.col(table.shard_by), entry))).first()[0]
+        if among is not None and table.recency in among.columns:
+            oldest = among.select(F.min(table.recency).cast("string")).first()[0]
+            recent = F.col(table.recency) >= F.lit(oldest).cast(types[table.recency])
+        rows = self._current(table, shards, among).where(recent)
         for name, value in values.items():
             rows = rows.where(F.col(name) == value)
-        return rows.select(*schema.names)
+        return rows
 
     def compact(self, *tables: Table) -> None:
-        """Rewrite tables as one commit, so reads stop comparing versions. Include their ledgers."""
-        contents = {}
+        """Rewrite the shards that lie in several commits, so reads stop comparing versions. Include ledgers."""
+        contents, rewritten = {}, {}
+        ledgers = [table.ledger for table in tables]
         for table in tables:
-            rows = self.read(table)
-            contents[table] = rows.repartitionByRange(table.recency, *table.key) if table.recency else rows
-        self.commit(contents, replace=True)
+            # A ledger vouches for rows by their commit, so it and its tables can only be rewritten whole.
+            scattered = [shard for shard, commits in enumerate(self._entry(table)["commits"]) if len(commits) > 1]
+            rewritten[table] = None if table.ledger or table in ledgers else scattered
+            if rewritten[table] != []:
+                rows = self._current(table, rewritten[table])
+                by_range = table.recency and not table.shard_by
+                contents[table] = rows.repartitionByRange(table.recency, *table.key) if by_range else rows
+        self._commit(contents, rewritten, {})
+
+    def _commit(
+        self, contents: Mapping[Table, DataFrame], rewritten: Mapping[Table, Collection[int] | None], notes: Mapping
+    ) -> None:
+        """``rewritten`` has the tables that lose their earlier rows: those of some shards, or for None all."""
+        basis, number = self._manifest(), self._claim_number()
+
+        def write(table: Table) -> dict:
+            dropped = rewritten.get(table, () if table.key or table.ledger else None)
+            earlier = basis["tables"].get(table.name) if dropped is not None else None
+            commits = earlier["commits"] if earlier else [[]] * self._shard_count(table, contents[table])
+            entry = {"schema": contents[table].schema.jsonValue(), "commits": commits}
+            written = self._write(table, contents[table], number, entry)
+            kept = ([] if shard in (dropped or ()) else before for shard, before in enumerate(commits))
+            return entry | {"commits": [before + [number] * (shard in written) for shard, before in enumerate(kept)]}
+
+        entries = dict(zip((table.name for table in contents), concurrently(self.spark, write, contents)))
+        if self._manifest() != basis:
+            raise RuntimeError(f"Another writer has committed to {self.path} meanwhile; run the job again")
+        manifest = {"tables": basis["tables"] | entries, "notes": basis["notes"] | notes}
+        self._log.publish_text(f"{number:010d}.json", json.dumps(manifest))
+
+    def _entry(self, table: Table) -> dict:
+        entry = self._manifest()["tables"].get(table.name)
+        if entry is None:
+            raise FileNotFoundError(f"No table {table.name!r} has been committed to {self.path}")
+        return entry
 
     def _manifest(self) -> dict:
-        published = [name for name in self._log.names() if name.endswith(".json")]
-        if published:
-            return json.loads(self._log.read_text(published[-1]))
-        shards = self.spark.conf.get(SHARDS_SETTING, None) or self.spark.sparkContext.defaultParallelism
-        return {"shards": int(shards), "tables": {}, "notes": {}}
+        names = (f"{number:010d}.json" for number in range(self._last_claimed(), 0, -1))
+        newest = next(filter(self._log.has, names), None)
+        return json.loads(self._log.read_text(newest)) if newest else {"tables": {}, "notes": {}}
+
+    def _last_claimed(self) -> int:
+        """Numbers are claimed without gaps, so a few probes find the last. The log is never listed."""
+        step = 1
+        while step:
+            found = self._log.has(f"{self._claimed + step:010d}.started")
+            self._claimed, step = (self._claimed + step, 2 * step) if found else (self._claimed, step // 2)
+        return self._claimed
 
     def _claim_number(self) -> int:
         """A number that no earlier attempt has used, finished or not."""
-        number = max((int(name.partition(".")[0]) for name in self._log.names()), default=0) + 1
+        number = self._last_claimed() + 1
         self._log.create_text(f"{number:010d}.started")
         return number
 
-    def _write(self, table: Table, df: DataFrame, number: int, manifest: dict) -> None:
+    def _shard_count(self, table: Table, df: DataFrame) -> int:
+        if not table.shard_by:
+            return 1
+        return int(self.spark.conf.get(SHARDS_SETTING, None) or MIN_SHARDS + input_bytes(df) // INPUT_BYTES_PER_SHARD)
+
+    def _write(self, table: Table, df: DataFrame, number: int, entry: dict) -> set[int]:
+        """Write one commit of a table, and return the shards that it has rows for."""
         folders = list(table.partition_by)
         if table.shard_by:
             # A rebalance, unlike a repartition, lets Spark cut an oversized shard into several tasks.
-            df = df.withColumn("shard", _shard(F.col(table.shard_by), manifest)).hint("rebalance", "shard")
-            folders.append("shard")
+            df = df.withColumn("shard", _shard(F.col(table.shard_by), entry)).hint("rebalance", "shard")
+            folders.insert(0, "shard")
         if table.sort_by:
             df = df.sortWithinPartitions(*folders, *table.sort_by)
         path = f"{self.path}/{table.name}/commit={number}"
@@ -151,26 +189,39 @@ class Store:
             indexed_csv.write(df, path, folders)
         else:
             df.write.partitionBy(*folders).parquet(path)
+        if not table.shard_by:
+            return {0}
+        return {int(name[len("shard=") :]) for name in Folder(self.spark, path).names() if name.startswith("shard=")}
 
-    def _scan(self, table: Table, entry: dict, in_shard: Column) -> DataFrame:
-        """The rows of all the table's commits, each with its ``commit`` number."""
-        base = f"{self.path}/{table.name}"
-        paths = [f"{base}/commit={number}" for number in entry["commits"]]
-        schema = StructType.fromJson(entry["schema"])
-        folders = {"commit": INT, "shard": INT} if table.shard_by else {"commit": INT}
-        if table.csv:
-            cells = indexed_csv.read_cells(self.spark, paths, len(schema), folders, basePath=base)
-            return indexed_csv.match_headers(cells.where(in_shard), schema)
-        reader = self.spark.read.schema(schema_of(**types_of(schema), **folders))
-        return reader.option("basePath", base).parquet(*paths).where(in_shard)
-
-    def _newest(self, table: Table, rows: DataFrame, manifest: dict) -> DataFrame:
-        if table.ledger is None:
-            return last_per_key(rows, table.key, ["commit"])
-        listed = self._scan(table.ledger, manifest["tables"][table.ledger.name], F.lit(True))
-        current = listed.groupBy(*table.ledger.key).agg(F.max("commit").alias("commit"))
-        return rows.join(splittable(current), current.columns, "left_semi")
-
-
-def _shard(value: Column, manifest: dict) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(manifest["shards"])).cast("int")
+    def _current(self, table: Table, shards: Collection[int] | None, among: DataFrame | None = None) -> DataFrame:
+        entry = self._entry(table)
+        rows = self._scan(table, entry, shards)
+        if among is not None:
+            rows = rows.join(splittable(among), among.columns, "left_semi")
+        versions = self._entry(table.ledger) if table.ledger else entry
+        if max(map(len, versions["commits"])) > 1:
+            if table.ledger:
+                listed = self._scan(table.ledger, versions, None)
+                current = listed.groupBy(*table.ledger.key).agg(F.max("commit").alias("commit"))
+                rows = rows.join(splittable(current), current.columns, "left_semi")
+            else:
+                rows = last_per_key(rows, table.key, ["commit"])
+        return rows.select(*StructType.fromJson(entry["schema"]).names)
+
+    def _scan(self, table: Table, entry: dict, shards: Collection[int] | None) -> DataFrame:
+        """The rows of some shards, or of all, in all their commits, each with its ``commit`` number."""
+        base, schema = f"{self.path}/{table.name}", StructType.fromJson(entry["schema"])
+        paths = [
+            f"{base}/commit={number}" + (f"/shard={shard}" if table.shard_by else "")
+            for shard in (range(len(entry["commits"])) if shards is None else shards)
+            for number in entry["commits"][shard]
+        ]
+        if table.csv and paths:
+            cells = indexed_csv.read_cells(self.spark, paths, len(schema), {"commit": INT}, basePath=base)
+            return indexed_csv.match_headers(cells, schema)
+        reader = self.spark.read.schema(schema_of(**types_of(schema), commit=INT))
+        return reader.option("basePath", base).parquet(*paths)
+
+
+def _shard(value: Column, entry: dict) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(len(entry["commits"]))).cast("int")

@@ -6,8 +6,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from orbitgauge.sources import store as store_module
+from orbitgauge.sources.files import Folder
 from orbitgauge.sources.scratch import materialize, shared_folder, short_lived_tables
 from orbitgauge.sources.store import Store, Table
+from orbitgauge.sources.tables import read_table
 from tests.support import final_plan, values
 
 SNAPSHOT = Table("snapshot")
@@ -75,6 +78,33 @@ def test_reading_among_recent_keys_lets_the_scan_skip_older_files(spark, store,
     assert "GreaterThanOrEqual(value" in final_plan(found, capsys)
 
 
+def test_an_update_reads_and_compacts_only_the_shard_of_its_key(spark, store, tmp_path):
+    table, names = Table("sharded", key=("key",), shard_by="key"), [f"key {number}" for number in range(40)]
+    store.commit({table: rows(spark, *zip(names, range(40)))})
+    store.commit({table: rows(spark, (names[0], 99))})
+    found = store.read(table, among=keys(spark, names[0]))
+    assert values(found) == [(names[0], 99)] and len({Path(path).parent.name for path in found.inputFiles()}) == 1
+
+    before = values(store.read(table))
+    store.compact(table)
+    assert values(store.read(table)) == before and len(before) == 40
+    assert len(list(tmp_path.glob("sharded/commit=3/shard=*"))) == 1
+    assert {Path(path).parents[1].name for path in store.read(table).inputFiles()} == {"commit=1", "commit=3"}
+
+
+def test_a_long_log_is_never_listed(spark, store, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    for number in range(70):
+        store.commit({}, progress=number)
+        assert Store(spark, store.path).note("progress") == number
+
+
+def test_a_table_from_more_input_gets_more_shards(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "INPUT_BYTES_PER_SHARD", 1000)
+    store.commit({Table("large", shard_by="id"): materialize(spark.range(2000))})
+    assert len(list(tmp_path.glob("large/*/shard=*"))) > store_module.MIN_SHARDS + 4
+
+
 def test_a_stopped_commit_changes_nothing(spark, store, stop_at_commit):
     store.commit({KEYED: rows(spark, ("a", 1))}, progress=1)
     stop_at_commit()
@@ -86,7 +116,11 @@ def test_a_stopped_commit_changes_nothing(spark, store, stop_at_commit):
 
 
 def test_a_second_writer_is_noticed_instead_of_overwritten(spark, store, monkeypatch):
-    monkeypatch.setattr(store, "_write", lambda *_: Store(spark, store.path).commit({KEYED: rows(spark, ("b", 2))}))
+    def interrupt(*_):
+        Store(spark, store.path).commit({KEYED: rows(spark, ("b", 2))})
+        return {0}
+
+    monkeypatch.setattr(store, "_write", interrupt)
     with pytest.raises(RuntimeError, match="Another writer"):
         store.commit({KEYED: rows(spark, ("a", 1))})
     assert values(store.read(KEYED)) == [("b", 2)]
@@ -117,3 +151,5 @@ def test_a_cluster_never_gets_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        read_table(SimpleNamespace(conf={}, sparkContext=context), "tables", "element_sets")
