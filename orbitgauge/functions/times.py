@@ -23,6 +23,11 @@ def from_unix_micros(micros: Column) -> Column:
     return F.expr(_UNIX_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
 
 
+def previous_epoch() -> Column:
+    """The epoch of a stored pair's earlier set, from the pair's ``epoch`` and ``deltat``."""
+    return F.expr("epoch - INTERVAL '0.000001' SECOND * bigint(round(deltat * 1e6))")
+
+
 def midnight(time: Column) -> Column:
     """The start of the day of a date or timestamp."""
     return time.cast("date").cast("timestamp_ntz")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,12 @@ from orbitgauge.functions.times import epoch_within, midnight
 from orbitgauge.operators import catalog
 from orbitgauge.operators.history import pair_sets
 from orbitgauge.operators.joins import Lookup, splittable
+from orbitgauge.operators.ordering import Wanted
 from orbitgauge.operators.picking import last_per_key
 from orbitgauge.operators.residuals import score_pairs, without_failing_objects
 from orbitgauge.operators.slicing import GROUP_ROWS, group_sizes
 from orbitgauge.schemas import ATTRIBUTES, DERIVED_COLUMNS, INPUT_TABLES, RESIDUAL_HISTORY
-from orbitgauge.session import together
+from orbitgauge.session import concurrently
 from orbitgauge.sources.scratch import materialize
 from orbitgauge.sources.tables import read_table
 
@@ -39,6 +40,56 @@ def pair_within(start: Column, end: Column) -> Column:
     return (F.col("previous_epoch") > midnight(start)) & (F.col("epoch") < midnight(end))
 
 
+def read_selection(
+    spark: SparkSession, data_dir: str, launches: Sequence[str] | None, ignored: Sequence[int] | None
+) -> tuple[DataFrame, DataFrame]:
+    """The launch list and the ignored objects: the given values, or else the tables."""
+
+    def table(name: str, rows: list | None) -> DataFrame:
+        return read_table(spark, data_dir, name) if rows is None else spark.createDataFrame(rows, INPUT_TABLES[name])
+
+    return (
+        table("launch_list", launches and list(enumerate(launches))),
+        table("ignored_objects", ignored and [(number, None) for number in ignored]),
+    )
+
+
+def listed_payloads(payloads: DataFrame, launch_list: DataFrame) -> DataFrame:
+    """The payloads of the listed launches, with their launch's first and last place in the list."""
+    return payloads.join(splittable(catalog.listed_launches(launch_list)), "launch_id")
+
+
+def join_catalog(
+    residuals: DataFrame, listed: DataFrame, ignored_objects: DataFrame, histories: DataFrame | None = None
+) -> DataFrame:
+    """Join stored residuals to ``listed_payloads`` by the rules of ``Extraction.dataset``.
+
+    The rules are applied to each history's distinct designators, so the residuals meet a single table.
+
+    Args:
+        histories: For residuals without a ``launch_id``: each object with the columns that name its history.
+    """
+    residuals, owners = residuals.withColumnRenamed("object_id", "cosparid"), _owners(listed, ignored_objects)
+    history = ["norad_cat_id", "launch_id"] if histories is None else histories.columns
+    if histories is not None:
+        owners = owners.join(histories, "norad_cat_id")
+    carried = residuals.select(*history, "cosparid").distinct()
+    matches = Lookup(carried.join(owners, history).join(_entries(listed), list(_DESIGNATOR_KEY)))
+    return matches.join(residuals, carried.columns, spread_by="epoch")
+
+
+def _owners(listed: DataFrame, ignored_objects: DataFrame) -> DataFrame:
+    return (
+        listed.groupBy(F.col("satno").alias("norad_cat_id"))
+        .agg(F.max_by("launch_id", "last_position").alias("launch_id"))
+        .join(ignored_objects, "norad_cat_id", "left_anti")
+    )
+
+
+def _entries(listed: DataFrame) -> DataFrame:
+    return last_per_key(listed.drop("last_position"), _DESIGNATOR_KEY, ["entry_id"])
+
+
 @dataclass(frozen=True)
 class Extraction:
     """The payloads of some launches and their element sets with ``start < epoch < end``.
@@ -70,19 +121,8 @@ class Extraction:
         **settings,
     ) -> "Extraction":
         """Read the four tables; ``launches`` and ``ignored`` stand in for the last two if given."""
-
-        def table(name: str, rows: list | None = None) -> DataFrame:
-            if rows is None:
-                return read_table(spark, data_dir, name)
-            return spark.createDataFrame(rows, INPUT_TABLES[name])
-
-        return cls(
-            table("element_sets"),
-            table("space_objects"),
-            table("launch_list", launches and list(enumerate(launches))),
-            table("ignored_objects", ignored and [(number, None) for number in ignored]),
-            **settings,
-        )
+        archive = (read_table(spark, data_dir, name) for name in ("element_sets", "space_objects"))
+        return cls(*archive, *read_selection(spark, data_dir, launches, ignored), **settings)
 
     @classmethod
     def load_long(cls, spark: SparkSession, data_dir: str, *, start: str | date = LONG_START, **scope) -> "Extraction":
@@ -104,14 +144,12 @@ class Extraction:
 
     def pairs(self, *, keep_first: bool = False) -> DataFrame:
         """The unscored pairs of every wanted object, once however many launches list it."""
-        wanted = self.members.table.select("norad_cat_id").distinct()
-        return pair_sets(self._sets(), wanted=wanted, keep_first=keep_first)
+        return pair_sets(self._sets(), wanted=Wanted(self._objects()), keep_first=keep_first)
 
     def residuals(self) -> DataFrame:
         """One row per launch, object and epoch; an object under two launches appears under both."""
-        sizes = group_sizes(self._sets(), ["norad_cat_id"])
-        by_launch = self.members.join(self._score(self.pairs()), ["norad_cat_id"], spread_by="epoch", sizes=sizes)
-        return by_launch.selectExpr(*RESIDUAL_HISTORY.names)
+        pairs = pair_sets(self._sets(), wanted=Wanted(self._objects(), details=self.members.table))
+        return self._score(pairs).selectExpr(*RESIDUAL_HISTORY.names)
 
     def dataset(self, *, scored: bool = True) -> DataFrame:
         """One row per object and epoch: the pair beside the catalog entry that its designator names.
@@ -124,22 +162,25 @@ class Extraction:
         Args:
             scored: If false, leave out the orbit model, and with it the status and the measures.
         """
-        listed = self.catalog().join(splittable(self.launches()), "launch_id")
-        owners = (
-            listed.groupBy(F.col("satno").alias("norad_cat_id"))
-            .agg(F.max_by("launch_id", "last_position").alias("launch_id"))
-            .join(self.ignored_objects, "norad_cat_id", "left_anti")
-        )
-        entries = last_per_key(listed.drop("last_position"), _DESIGNATOR_KEY, ["entry_id"])
-        owners, entries = together(listed.sparkSession, partial(materialize, owners), partial(Lookup, entries))
-
+        listed = listed_payloads(self.catalog(), self.launch_list)
+        tables = (_owners(listed, self.ignored_objects), _entries(listed))
+        owners, entries = concurrently(listed.sparkSession, Lookup, tables)
         sets = self._sets().withColumnRenamed("object_id", "cosparid")
-        pairs = pair_sets(sets, wanted=owners)
-        if scored or self.strict:
-            pairs = self._score(pairs)
-        carried = group_sizes(sets, ["norad_cat_id", "cosparid"]).join(owners, "norad_cat_id")
-        sizes = carried.groupBy(*_DESIGNATOR_KEY).agg(F.sum(GROUP_ROWS).alias(GROUP_ROWS))
-        return entries.join(pairs, _DESIGNATOR_KEY, spread_by="epoch", sizes=sizes)
+        if entries.small or self.strict:
+            pairs = pair_sets(sets, wanted=Wanted(owners))
+            pairs = self._score(pairs) if scored or self.strict else pairs
+            return entries.join(pairs, _DESIGNATOR_KEY, spread_by="epoch")
+
+        # A large catalog is resolved to the designators that each object carries, and joined inside
+        # the shuffle by object. The same count tells which histories to slice.
+        carried = materialize(group_sizes(sets, ["norad_cat_id", "cosparid"]).join(owners.table, "norad_cat_id"))
+        sizes = carried.groupBy("norad_cat_id").agg(F.sum(GROUP_ROWS).alias(GROUP_ROWS))
+        details = materialize(carried.drop(GROUP_ROWS).join(entries.table, list(_DESIGNATOR_KEY)).drop("launch_id"))
+        pairs = pair_sets(sets, wanted=Wanted(owners, details=details, sizes=sizes))
+        return self._score(pairs) if scored else pairs
+
+    def _objects(self) -> Lookup:
+        return Lookup(self.members.table.select("norad_cat_id").distinct())
 
     def _sets(self) -> DataFrame:
         return self.element_sets.where(epoch_within(F.lit(str(self.start)), F.lit(str(self.end))))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orbitgauge.functions import lines
 from orbitgauge.functions.columns import evaluated_once
 from orbitgauge.functions.times import from_unix_micros, seconds_between, unix_seconds
-from orbitgauge.operators.ordering import with_previous
+from orbitgauge.operators.ordering import Wanted, with_previous
 from orbitgauge.operators.picking import first_per_key
 
 EPOCH_KEY = ("norad_cat_id", "epoch")
@@ -36,7 +36,7 @@ def pair_sets(
     *,
     history: Sequence[str] = ("norad_cat_id",),
     tiebreak: Sequence[str] = ("gp_id",),
-    wanted: DataFrame | None = None,
+    wanted: Wanted | None = None,
     keep_first: bool = False,
 ) -> DataFrame:
     """Keep one set per epoch and pair it with the set before it, even a damaged one.
@@ -49,12 +49,12 @@ def pair_sets(
         history: The columns that identify one history.
         tiebreak: Among sets of one epoch, the least in these columns is kept. Sets without a
             ``gp_id`` can go by their lines.
-        wanted: One row per history to pair, with any columns to attach to its pairs.
+        wanted: The histories to pair, and what to attach to their pairs.
         keep_first: Also return each history's first set, with a null predecessor.
     """
     decoded = {"elements": lines.decode()}
     previous = {name: source for name, source in _PREDECESSOR.items() if source in [*sets.columns, *decoded]}
-    pairs = with_previous(sets, history, "epoch", previous, tiebreak=tiebreak, groups=wanted, derived=decoded)
+    pairs = with_previous(sets, history, "epoch", previous, tiebreak=tiebreak, wanted=wanted, derived=decoded)
     if not keep_first:
         pairs = pairs.where("previous_epoch IS NOT NULL")
     return pairs.withColumn("deltat", seconds_between("previous_epoch", "epoch"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitgauge.operators.slicing import GROUP_ROWS, attach, group_sizes, max_group_rows, max_slices, oversized
+from orbitgauge.operators.slicing import GROUP_ROWS, attach, group_sizes, max_slices, oversized
 from orbitgauge.schemas import TEXT
 from orbitgauge.sources.scratch import materialize
 
@@ -14,12 +14,13 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
 class Lookup:
-    """A table of scalar columns, stored once and measured, so that each join can take the right way."""
+    """A table of scalars and arrays of numbers, stored once and measured, so that each join can take the right way."""
 
     def __init__(self, table: DataFrame):
         self.table = materialize(table)
         texts = (f"coalesce(octet_length(`{field.name}`), 0)" for field in table.schema if field.dataType == TEXT)
-        row_bytes = " + ".join([f"{16 * len(table.columns)}L", *texts])
+        lists = (f"8L * coalesce(array_size(`{name}`), 0)" for name, kind in table.dtypes if kind.startswith("array"))
+        row_bytes = " + ".join([f"{16 * len(table.columns)}L", *texts, *lists])
         size = self.table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
         self.small = size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
@@ -42,8 +43,7 @@ class Lookup:
         if found is None:
             return rows.join(self.table.hint("merge"), on, how)
 
-        spark = rows.sparkSession
-        salts = f"least(coalesce({GROUP_ROWS}, 0) div {max_group_rows(spark)} + 1, {max_slices(spark)})"
+        salts = f"least(coalesce({GROUP_ROWS}, 0) div {found.slice_rows} + 1, {max_slices(rows.sparkSession)})"
         dealt = attach(rows, found.groups, on).withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
         repeated = attach(self.table, found.groups, on).selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return dealt.drop(GROUP_ROWS).join(repeated.drop(GROUP_ROWS).hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -1,11 +1,14 @@
 """Order-dependent operators that stay parallel when one group holds much of the data."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orbitgauge.functions.columns import all_of
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.picking import first_per_key
 from orbitgauge.operators.slicing import ON_CUT, SLICE, Cuts, max_group_rows
 from orbitgauge.sources.scratch import materialize
@@ -14,6 +17,28 @@ from orbitgauge.sources.scratch import materialize
 _ROW_BITS = 33
 
 
+@dataclass(frozen=True)
+class Wanted:
+    """Which groups to put in order, and what to join to their rows. Neither join adds a shuffle of the rows.
+
+    Attributes:
+        groups: One row per wanted group, with any columns to add to its rows.
+        within: A range of the order column, in terms of those columns. Rows outside it take no part.
+        details: Any number of rows per group. They are joined last, on all columns that they share
+            with the rows, so a row without a match is dropped but is still its successor's predecessor.
+        sizes: The ``group_sizes`` of the rows, if they are already counted.
+    """
+
+    groups: Lookup
+    within: Column | None = None
+    details: DataFrame | None = None
+    sizes: DataFrame | None = None
+
+    def narrow(self, rows: DataFrame, groups: DataFrame, on: Sequence[str]) -> DataFrame:
+        joined = rows.join(groups, list(on))
+        return joined if self.within is None else joined.where(self.within)
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -21,7 +46,7 @@ def with_previous(
     previous: Mapping[str, str],
     *,
     tiebreak: Sequence[str] = (),
-    groups: DataFrame | None = None,
+    wanted: Wanted | None = None,
     derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Give every row columns of the row before it in its group; they are null in a group's first row.
@@ -32,17 +57,22 @@ def with_previous(
     Args:
         previous: Maps each new column to the predecessor's column that fills it.
         tiebreak: Of the rows that tie in ``order``, only the least in these columns is kept.
-        groups: One row per wanted group, joined to its rows; other groups are left out. The join
-            is a broadcast if the table proves small, and shares the one shuffle otherwise.
-        derived: Costly columns to add once the unwanted groups are gone; ``previous`` may name them.
+        wanted: Its groups are broadcast if they prove small, and share the one shuffle otherwise.
+        derived: Costly columns to add just before the shuffle; ``previous`` may name them.
     """
-    cuts = Cuts.find(df, keys, order)
+    cuts = Cuts.find(df, keys, order, wanted and wanted.sizes)
     partition = [*keys, SLICE] if cuts else list(keys)
+
+    def by_slice(table: DataFrame) -> DataFrame:
+        return (cuts.replicate(table) if cuts else table).hint("merge")
+
     if cuts:
         df = _overlapping_slices(df, cuts, tiebreak)
-    if groups is not None:
-        df = df.join(materialize(cuts.replicate(groups)) if cuts else groups, partition)
+    if wanted and wanted.groups.small:
+        df = wanted.narrow(df, F.broadcast(wanted.groups.table), keys)
     df = df.withColumns(dict(derived or {})).repartition(*partition)
+    if wanted and not wanted.groups.small:
+        df = wanted.narrow(df, by_slice(wanted.groups.table), partition)
 
     window = Window.partitionBy(*partition).orderBy(order, *tiebreak)
     df = df.withColumn("_before", F.lag(order).over(window))
@@ -51,9 +81,18 @@ def with_previous(
     df = df.withColumns({name: F.lag(source).over(window) for name, source in previous.items()})
     if cuts:
         df = df.where(f"{SLICE} = 0 OR _before IS NOT NULL")
+    if wanted and wanted.details is not None:
+        df = _join_in_place(df, by_slice(wanted.details), partition)
     return df.drop("_before", SLICE)
 
 
+def _join_in_place(df: DataFrame, other: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """A natural join that only ``partition`` decides the shuffle of: the other columns meet in a range test."""
+    theirs = {name: f"_other_{name}" for name in other.columns if name in df.columns and name not in partition}
+    equal = all_of(F.col(name).between(F.col(their), F.col(their)) for name, their in theirs.items())
+    return df.join(other.withColumnsRenamed(theirs), list(partition)).where(equal).drop(*theirs.values())
+
+
 def _overlapping_slices(df: DataFrame, cuts: Cuts, tiebreak: Sequence[str]) -> DataFrame:
     sliced = cuts.assign(df)
     if cuts.crowded and tiebreak:
@@ -97,6 +136,13 @@ def with_row_index(df: DataFrame, order: Sequence[str], name: str = "row_index")
     return numbered.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
 
+def with_group_index(numbered: DataFrame, group: str, row_index: str, name: str) -> DataFrame:
+    """Number the rows of each group from 0, given a ``row_index`` in which every group is one run."""
+    starts = Lookup(numbered.groupBy(group).agg(F.min(row_index).alias("_start")))
+    joined = starts.join(numbered, [group], spread_by=row_index)
+    return joined.withColumn(name, F.col(row_index) - F.col("_start")).drop("_start")
+
+
 def pages(df: DataFrame, order: Sequence[str], starts: Sequence[int], size: int) -> DataFrame:
     """``size`` rows from each of the positions ``starts``, with their ``row_index`` and ``page_start``.
 

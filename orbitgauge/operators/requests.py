@@ -1,20 +1,23 @@
 """Requests for a launch's residuals in a date window: what each costs, and what must be computed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orbitgauge.functions.times import midnight
+from orbitgauge.functions.times import epoch_within, midnight
 from orbitgauge.operators.extraction import pair_within
 from orbitgauge.operators.history import pair_sets
 from orbitgauge.operators.joins import Lookup, splittable
-from orbitgauge.operators.ordering import with_previous, with_running_max
+from orbitgauge.operators.ordering import Wanted, with_previous, with_running_max
 from orbitgauge.operators.picking import last_per_key
 from orbitgauge.operators.residuals import score_pairs
-from orbitgauge.operators.slicing import group_sizes
 from orbitgauge.sources.scratch import materialize
 
 WINDOW_KEY = ["launch_id", "start_day", "end_day"]
 
+# Windows exclude their bounding midnights, so a day has two slots: its midnight and the rest.
+# Slots count from the year 1, and this many bits hold them until the year 9999.
+_SLOT_BITS = 23
+
 
 def in_whole_days(requests: DataFrame) -> DataFrame:
     """Requests with their bounds cut to dates and a null ``force_regen`` read as false."""
@@ -52,40 +55,45 @@ def launches_to_compute(requests: DataFrame, finished: DataFrame | None) -> Data
 def residuals_in_windows(sets: DataFrame, members: DataFrame, windows: DataFrame) -> DataFrame:
     """The scored pairs of each launch's objects inside that launch's own window.
 
-    An object is paired and scored once, over the span of all its launches' windows.
+    An object is paired once, over the span of all its launches' windows. The scan skips what lies
+    outside all windows, and each object's span applies before the sort.
     """
-    wanted = Lookup(members.join(windows.select(*WINDOW_KEY), "launch_id"))
-    spans = wanted.table.groupBy("norad_cat_id").agg(
-        F.min("start_day").alias("opens"), F.max("end_day").alias("closes")
-    )
-    pairs = pair_sets(sets, wanted=spans).where(pair_within(F.col("opens"), F.col("closes")))
-    sizes = group_sizes(sets, ["norad_cat_id"])
-    by_launch = wanted.join(score_pairs(pairs), ["norad_cat_id"], spread_by="epoch", sizes=sizes)
-    return by_launch.where(pair_within(F.col("start_day"), F.col("end_day")))
+    wanted = materialize(members.join(windows.select(*WINDOW_KEY), "launch_id"))
+    span = [F.min("start_day").alias("opens"), F.max("end_day").alias("closes")]
+    recent = sets.where(epoch_within(*(F.lit(day) for day in windows.agg(*span).first())))
+    spans = Lookup(wanted.groupBy("norad_cat_id").agg(*span))
+    pairs = pair_sets(recent, wanted=Wanted(spans, epoch_within(F.col("opens"), F.col("closes")), wanted))
+    return score_pairs(pairs.where(pair_within(F.col("start_day"), F.col("end_day"))))
 
 
 def size_requests(requests: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
     """For each request: the objects of its launch, and how many of them and of their epochs lie in its window.
 
-    Requests are reduced to distinct windows and element sets to each launch's calendar before the two
-    meet, so the join grows with the days covered, not with the requests or the sets.
+    Element sets are reduced to running totals over each launch's calendar, and a window looks up its two
+    ends. An object has data in a window if it starts before its end and ends after its start, unless
+    one gap of its history holds the whole window.
     """
     days = in_whole_days(requests)
     members = materialize(members)
-    windows = Lookup(days.select(*WINDOW_KEY).distinct())
-    opening, closing = "2 * unix_date(start_day)", "2 * unix_date(end_day)"
+    calendar = materialize(_launch_calendar(sets, members))
+    bounds = {"opening": _slot(F.col("start_day")), "closing": _slot(F.col("end_day"))}
+    windows = materialize(days.select(*WINDOW_KEY).distinct().withColumns(bounds))
+    proper = windows.where("opening < closing")
+
     contents = (
-        windows.join(materialize(_launch_calendar(sets, members)), ["launch_id"], spread_by="slot")
-        .where(f"slot > {opening} AND slot < {closing}")
-        .groupBy(*WINDOW_KEY)
-        .agg(
-            # An object counts once, in its first slot inside the window.
-            F.expr(f"sum(if(previous_slot > {opening}, 0, objects)) AS objects_with_data"),
-            *_epoch_totals(),
+        _totals_at_ends(proper, calendar)
+        .join(_gaps_around(proper, calendar), WINDOW_KEY, "left")
+        .where("through.epochs > before.epochs")
+        .selectExpr(
+            *WINDOW_KEY,
+            "through.started - before.ended - coalesce(absent, 0) AS objects_with_data",
+            "through.epochs - before.epochs AS epochs",
+            "before.next_epoch AS first_epoch",
+            "through.last_epoch AS last_epoch",
         )
     )
     launch_sizes = members.groupBy("launch_id").agg(F.count("*").alias("objects"))
-    answers = windows.table.join(splittable(launch_sizes), "launch_id", "left").join(contents, WINDOW_KEY, "left")
+    answers = windows.join(splittable(launch_sizes), "launch_id", "left").join(contents, WINDOW_KEY, "left")
     return (
         Lookup(answers)
         .join(days, WINDOW_KEY, spread_by="request_id")
@@ -94,23 +102,64 @@ def size_requests(requests: DataFrame, sets: DataFrame, members: DataFrame) -> D
     )
 
 
-def _launch_calendar(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """Objects and epochs per launch, slot, and slot in which those objects were last seen before.
+def _slot(time: Column) -> Column:
+    return 2 * F.datediff(time, F.lit("0001-01-01")) + (time > midnight(time)).cast("int")
 
-    Windows exclude their bounding midnights, so a day has two slots: its midnight and the rest.
-    """
-    slot = 2 * F.unix_date(F.col("epoch").cast("date")) + (F.col("epoch") > midnight(F.col("epoch"))).cast("int")
+
+def _launch_calendar(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Objects and epochs per launch, slot, and slot in which those objects were last seen before."""
+    in_order = Window.partitionBy("norad_cat_id").orderBy("slot")
     return (
-        sets.groupBy("norad_cat_id", slot.alias("slot"))
+        sets.groupBy("norad_cat_id", _slot(F.col("epoch")).alias("slot"))
         .agg(
             F.count_distinct("epoch").alias("epochs"),
             F.min("epoch").alias("first_epoch"),
             F.max("epoch").alias("last_epoch"),
         )
-        .withColumn("previous_slot", F.lag("slot").over(Window.partitionBy("norad_cat_id").orderBy("slot")))
+        .withColumns({"previous_slot": F.lag("slot").over(in_order), "next_slot": F.lead("slot").over(in_order)})
         .join(members, "norad_cat_id")
         .groupBy("launch_id", "slot", "previous_slot")
-        .agg(F.count("*").alias("objects"), *_epoch_totals())
+        .agg(F.count("*").alias("objects"), F.expr("count_if(next_slot IS NULL) AS ended"), *_epoch_totals())
+    )
+
+
+def _totals_at_ends(windows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For each window, its launch's running totals ``before`` its first slot and ``through`` its last."""
+    ends = windows.withColumn("slot", F.expr("explode(array(opening, closing - 1))"))
+    slots = (
+        calendar.unionByName(ends.select("launch_id", "slot"), allowMissingColumns=True)
+        .groupBy("launch_id", "slot")
+        .agg(F.expr("sum(nvl2(previous_slot, 0, objects)) AS started"), F.sum("ended").alias("ended"), *_epoch_totals())
+    )
+    so_far = Window.partitionBy("launch_id").orderBy("slot")
+    later = Window.partitionBy("launch_id").orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = F.struct(
+        *(F.zeroifnull(F.sum(name).over(so_far)).alias(name) for name in ("epochs", "started", "ended")),
+        F.max("last_epoch").over(so_far).alias("last_epoch"),
+        F.min("first_epoch").over(later).alias("next_epoch"),
+    )
+    return (
+        ends.join(slots.select("launch_id", "slot", totals.alias("totals")), ["launch_id", "slot"])
+        .groupBy(*WINDOW_KEY)
+        .agg(F.min_by("totals", "slot").alias("before"), F.max_by("totals", "slot").alias("through"))
+    )
+
+
+def _gaps_around(windows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For each window, the objects that are ``absent`` from it although they are seen before and after.
+
+    A gap is filed under the shortest aligned stretch of 2^level slots that holds it. That stretch then
+    holds the window too, so a window only meets the gaps of one stretch per level.
+    """
+    level = "length(bin({} ^ {}))".format
+    gaps = calendar.where("previous_slot IS NOT NULL").withColumn("level", F.expr(level("previous_slot", "slot")))
+    probes = windows.withColumn("level", F.expr(f"explode(sequence({level('opening', 'closing')}, {_SLOT_BITS}))"))
+    return (
+        probes.withColumn("stretch", F.expr("opening >> level"))
+        .join(gaps.withColumn("stretch", F.expr("slot >> level")), ["launch_id", "level", "stretch"])
+        .where("previous_slot <= opening AND slot >= closing")
+        .groupBy(*WINDOW_KEY)
+        .agg(F.sum("objects").alias("absent"))
     )
 
 

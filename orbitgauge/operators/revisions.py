@@ -1,6 +1,6 @@
 """Work out what newly arrived element sets change in an archive and in its residuals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitgauge.operators.history import EPOCH_KEY, SET_COLUMNS, pair_sets
@@ -9,6 +9,7 @@ from orbitgauge.operators.picking import last_per_key
 from orbitgauge.operators.residuals import score_pairs
 from orbitgauge.schemas import ELEMENT_SETS, SCORE_COLUMNS
 from orbitgauge.sources.scratch import materialize
+from orbitgauge.sources.store import Table
 
 # What the feed may correct in a set that it has already published.
 REVISABLE_COLUMNS = ("object_name", "rcs_size", "decay_date")
@@ -17,6 +18,17 @@ DELIVERY_ORDER = ("download_id", "line_number")
 PAIR_COLUMNS = (*EPOCH_KEY, "gp_id", "previous_gp_id", *SCORE_COLUMNS)
 
 
+def history_table(name: str) -> Table:
+    """A table by object and epoch, laid out so that an update opens only its objects' shards and recent rows."""
+    return Table(name, key=EPOCH_KEY, shard_by="norad_cat_id", sort_by=("epoch", "norad_cat_id"), recency="epoch")
+
+
+def since(rows: DataFrame) -> Column:
+    """Whether ``epoch`` is at least the oldest of ``rows``, as a constant bound that scans can skip files by."""
+    oldest = rows.select(F.min("epoch").cast("string")).first()[0]
+    return F.col("epoch") >= F.lit(oldest).cast("timestamp_ntz")
+
+
 def merge_records(archive: DataFrame, records: DataFrame) -> DataFrame:
     """The archive after taking in downloaded records, with the ``action`` taken on each set.
 

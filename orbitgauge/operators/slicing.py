@@ -23,9 +23,9 @@ GROUP_ROWS = "_rows"
 GROUP_ROWS_SETTING = "spark.orbitgauge.maxGroupRows"
 DEFAULT_GROUP_ROWS = 20_000
 
-# These two bound the broadcast table of cuts at 32 MB, whatever the size of the data. A group that
-# is not among the largest holds under 0.1% of the rows; it stays whole, in a sort that can spill.
-MAX_SLICED_GROUPS = 1024
+# A group, or a slice of one, may hold this share of an average shuffle partition without slowing it.
+# So the broadcast tables of oversized groups and of their cuts are bounded by the number of partitions.
+PIECES_PER_PARTITION = 16
 MAX_SLICES = 4096
 
 # The quantile sketch holds doubles, and a cut must be a value that really occurs.
@@ -53,16 +53,20 @@ def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 class Oversized(NamedTuple):
     groups: DataFrame
     most_rows: int
+    slice_rows: int
 
 
 def oversized(sizes: DataFrame) -> Oversized | None:
-    """The largest groups in ``group_sizes`` that are too big for one task; None if there are none."""
+    """Every group in ``group_sizes`` that is too big for one task and more than a piece; None if there is none."""
     spark = sizes.sparkSession
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
     too_big = sizes.where(F.col(GROUP_ROWS) > max_group_rows(spark))
-    largest = too_big.orderBy(F.desc(GROUP_ROWS)).limit(MAX_SLICED_GROUPS).toArrow()
+    largest = too_big.orderBy(F.desc(GROUP_ROWS)).limit(pieces).toArrow()
     if not largest.num_rows:
         return None
-    return Oversized(spark.createDataFrame(largest, sizes.schema), largest[GROUP_ROWS][0].as_py())
+    rows = largest[GROUP_ROWS].to_pylist()
+    slice_rows = max(max_group_rows(spark), (sum(rows) - 1) // pieces)
+    return Oversized(spark.createDataFrame(largest, sizes.schema), rows[0], slice_rows)
 
 
 def attach(df: DataFrame, about_oversized: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -86,13 +90,13 @@ class Cuts:
     crowded: bool
 
     @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str], order: str) -> "Cuts | None":
-        """Count the groups of ``df`` and cut the oversized ones; None if there are none."""
-        found = oversized(group_sizes(df, keys))
+    def find(cls, df: DataFrame, keys: Sequence[str], order: str, sizes: DataFrame | None = None) -> "Cuts | None":
+        """Cut the oversized groups of ``df``; None if there are none. ``sizes`` spares counting them."""
+        found = oversized(group_sizes(df, keys) if sizes is None else sizes)
         if found is None:
             return None
 
-        limit = max_group_rows(df.sparkSession)
+        limit = found.slice_rows
         slices = min(found.most_rows // limit + 1, max_slices(df.sparkSession))
         fractions = ", ".join(f"{step / slices}D" for step in range(1, slices))
         quantiles = f"percentile_approx({order}, array({fractions}), {10 * slices})"

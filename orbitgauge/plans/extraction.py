@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from orbitgauge.operators import diagnostics
 from orbitgauge.operators.extraction import CANONICAL_ORDER, DATASET_COLUMNS, Extraction
 from orbitgauge.operators.history import EPOCH_KEY
-from orbitgauge.operators.joins import Lookup
-from orbitgauge.operators.ordering import pages, with_row_index
+from orbitgauge.operators.ordering import pages, with_group_index, with_row_index
 from orbitgauge.operators.residuals import score_pairs
 from orbitgauge.sources.store import Store, Table
 
 _HISTORY_ORDER = ("launch_id", *EPOCH_KEY)
 
+# Each stored launch, with the window that it was extracted for.
 LAUNCHES = Table("launches", key=("launch_id",))
 PAYLOADS = Table("payloads", ledger=LAUNCHES, shard_by="launch_id", sort_by=("launch_id", "satno"))
 RESIDUALS = Table("residuals", ledger=LAUNCHES, shard_by="launch_id", sort_by=_HISTORY_ORDER)
@@ -32,12 +32,17 @@ RESIDUALS_CSV = replace(
 
 def launch_residuals(spark: SparkSession, data_dir: str, out_dir: str | None = None, **scope) -> DataFrame:
     """Store each listed launch's residual histories and its catalog, replacing earlier ones; return the former."""
-    extraction = Extraction.load(spark, data_dir, **scope)
     store = Store(spark, out_dir)
-    store.commit({RESIDUALS: extraction.residuals(), PAYLOADS: extraction.catalog(), LAUNCHES: extraction.launches()})
+    store_residuals(store, Extraction.load(spark, data_dir, **scope))
     return store.read(RESIDUALS)
 
 
+def store_residuals(store: Store, extraction: Extraction) -> None:
+    window = {"start_day": extraction.start, "end_day": extraction.end}
+    launches = extraction.launches().withColumns({name: F.lit(str(day)).cast("date") for name, day in window.items()})
+    store.commit({RESIDUALS: extraction.residuals(), PAYLOADS: extraction.catalog(), LAUNCHES: launches})
+
+
 def read_launch(store: Store, launch_id: str) -> DataFrame:
     """One launch's stored residuals, by object and epoch."""
     return store.read(RESIDUALS, launch_id=launch_id).orderBy(*EPOCH_KEY)
@@ -79,11 +84,8 @@ def designator_mismatches(spark: SparkSession, data_dir: str, **scope) -> DataFr
 def canonical_order(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """Each dataset row's place overall, by launch list, object and epoch, and its place in its object."""
     keys = Extraction.load(spark, data_dir, **scope).dataset(scored=False).select("launch_id", *CANONICAL_ORDER)
-    numbered = with_row_index(keys, CANONICAL_ORDER)
-    starts = Lookup(numbered.groupBy("norad_cat_id").agg(F.min("row_index").alias("object_start")))
-    return starts.join(numbered, ["norad_cat_id"], spread_by="row_index").selectExpr(
-        "row_index", *_HISTORY_ORDER, "row_index - object_start AS object_index"
-    )
+    numbered = with_group_index(with_row_index(keys, CANONICAL_ORDER), "norad_cat_id", "row_index", "object_index")
+    return numbered.select("row_index", *_HISTORY_ORDER, "object_index")
 
 
 def row_slice(

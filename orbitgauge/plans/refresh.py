@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from orbitgauge.functions.times import LATE_AFTER_HOURS, is_late
 from orbitgauge.operators import requests as request_ops
-from orbitgauge.operators.catalog import launch_members
+from orbitgauge.operators.catalog import launch_members, payloads, with_derived_properties
 from orbitgauge.operators.history import EPOCH_KEY, SET_COLUMNS, pair_sets
 from orbitgauge.operators.residuals import score_pairs
-from orbitgauge.operators.revisions import PAIR_COLUMNS, changed_pairs
-from orbitgauge.schemas import SCORE_COLUMNS
+from orbitgauge.operators.revisions import PAIR_COLUMNS, changed_pairs, history_table, since
+from orbitgauge.schemas import RESIDUAL_HISTORY, SCORE_COLUMNS
 from orbitgauge.sources.scratch import materialize
 from orbitgauge.sources.store import Store, Table
 from orbitgauge.sources.tables import read_table
@@ -19,7 +19,8 @@ FINISHED_LAUNCHES = Table("finished_launches", key=("launch_id",))
 REQUESTED_RESIDUALS = Table(
     "requested_residuals", ledger=FINISHED_LAUNCHES, shard_by="launch_id", sort_by=("launch_id", *EPOCH_KEY)
 )
-SCORED_PAIRS = Table("scored_pairs", key=EPOCH_KEY)
+REQUESTED_PAYLOADS = Table("requested_payloads", ledger=FINISHED_LAUNCHES)
+SCORED_PAIRS = history_table("scored_pairs")
 
 
 def refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +38,15 @@ def refresh_incremental(spark: SparkSession, data_dir: str, out_dir: str | None
     """Work off the backlog of requests in order, and return the stored residuals.
 
     The backlog is served in ``runs`` parts, each committed on its own, so a failure costs one part.
+    The store holds whole histories and their catalog, so that ``stored_studies`` can start from it.
     """
     store = Store(spark, out_dir)
     requests = read_table(spark, data_dir, "refresh_requests")
-    sets, members = read_table(spark, data_dir, "element_sets"), _members(spark, data_dir)
-    for last_id in requests.approxQuantile("request_id", [run / runs for run in range(1, runs)], 0.01):
-        serve_requests(store, requests.where(F.col("request_id") <= last_id), sets, members)
-    serve_requests(store, requests, sets, members)
-    return store.read(REQUESTED_RESIDUALS)
+    sources = [read_table(spark, data_dir, name) for name in ("element_sets", "space_objects", "ignored_objects")]
+    for last_id in requests.approxQuantile("request_id", [run / runs for run in range(runs)], 0.01)[1:]:
+        serve_requests(store, requests.where(F.col("request_id") <= last_id), *sources)
+    serve_requests(store, requests, *sources)
+    return store.read(REQUESTED_RESIDUALS).select("launch_id", *EPOCH_KEY, *SCORE_COLUMNS)
 
 
 def late_element_repair(
@@ -60,7 +62,7 @@ def late_element_repair(
     return repair_pairs(store, sets, sets.where(late))
 
 
-def serve_requests(store: Store, requests: DataFrame, sets: DataFrame, members: DataFrame) -> int:
+def serve_requests(store: Store, requests: DataFrame, sets: DataFrame, objects: DataFrame, ignored: DataFrame) -> int:
     """Bring the store up to date with the requests it has not seen; return how many launches that computed.
 
     A launch's rows, its entry in ``FINISHED_LAUNCHES`` and the id of the last request seen are
@@ -77,16 +79,19 @@ def serve_requests(store: Store, requests: DataFrame, sets: DataFrame, members:
     launches = due.count()
     contents = {}
     if launches or finished is None:
-        residuals = request_ops.residuals_in_windows(sets.select(*SET_COLUMNS), members, due)
-        rows = residuals.select("launch_id", *EPOCH_KEY, *SCORE_COLUMNS)
-        contents = {REQUESTED_RESIDUALS: rows, FINISHED_LAUNCHES: due}
+        residuals = request_ops.residuals_in_windows(sets, launch_members(objects, ignored), due)
+        contents = {
+            REQUESTED_RESIDUALS: residuals.select(*RESIDUAL_HISTORY.names),
+            REQUESTED_PAYLOADS: with_derived_properties(payloads(objects).join(due, "launch_id", "left_semi")),
+            FINISHED_LAUNCHES: due,
+        }
     store.commit(contents, last_request_id=last_request_id)
     return launches
 
 
 def repair_pairs(store: Store, sets: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Upsert what ``arrivals``, which are among ``sets``, change in the stored pairs; return the changes."""
-    stored = store.read(SCORED_PAIRS, among=arrivals.select("norad_cat_id").distinct())
+    stored = store.read(SCORED_PAIRS, among=arrivals.select("norad_cat_id").distinct()).where(since(arrivals))
     changes = materialize(changed_pairs(sets, arrivals, stored))
     if not changes.isEmpty():
         store.commit({SCORED_PAIRS: changes.drop("action")})

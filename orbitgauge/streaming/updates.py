@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orbitgauge.functions.times import is_late, seconds_between
+from orbitgauge.functions.times import is_late, previous_epoch, seconds_between
 from orbitgauge.operators.history import EPOCH_KEY, SET_COLUMNS, one_set_per_epoch, pair_sets
 from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.picking import first_per_key, last_per_key
 from orbitgauge.operators.residuals import score_pairs
-from orbitgauge.operators.revisions import PAIR_COLUMNS, REVISABLE_COLUMNS, changed_pairs
+from orbitgauge.operators.revisions import PAIR_COLUMNS, REVISABLE_COLUMNS, changed_pairs, history_table, since
 from orbitgauge.sources import element_csv
 from orbitgauge.sources.element_csv import REJECTED_RECORDS
 from orbitgauge.sources.scratch import materialize
@@ -18,8 +18,9 @@ INGESTED_SETS = Table("ingested_sets", key=("gp_id",), recency="gp_id")
 EPOCH_SETS = Table("epoch_sets", key=EPOCH_KEY, recency="epoch")
 LATEST_SETS = Table("latest_sets", key=("norad_cat_id",))
 
-PAIRED_SETS = Table("paired_sets", key=EPOCH_KEY, recency="epoch")
-STREAMED_PAIRS = Table("streamed_pairs", key=EPOCH_KEY)
+PAIRED_SETS = history_table("paired_sets")
+STREAMED_PAIRS = history_table("streamed_pairs")
+NEWEST_PAIRED_SETS = Table("newest_paired_sets", key=("norad_cat_id",), shard_by="norad_cat_id")
 
 COUNTED_SETS = Table("counted_sets", key=("launch_id", "epoch_day", "gp_id"), recency="epoch_day")
 DAILY_TRACKING = Table("daily_tracking", key=("launch_id", "epoch_day"))
@@ -66,15 +67,22 @@ def keep_latest(store: Store, sets: DataFrame) -> dict[Table, DataFrame]:
 
 
 def score_arrivals(store: Store, sets: DataFrame) -> dict[Table, DataFrame]:
-    """The pairs that the arriving sets add or correct, and the sets that later arrivals will be paired with."""
+    """The pairs that the arriving sets add or correct, and the sets that later arrivals will be paired with.
+
+    An arrival's predecessor is its object's newest set, or the earlier set of a stored pair that ends
+    after the arrival. So history is read only as far back as those pairs reach.
+    """
     kept = materialize(one_set_per_epoch(_with_stored(store, PAIRED_SETS, sets.select(*SET_COLUMNS))))
+    candidates = _with_stored(store, NEWEST_PAIRED_SETS, kept)
     if store.has(STREAMED_PAIRS):
         objects = kept.select("norad_cat_id").distinct()
-        history = store.read(PAIRED_SETS, among=objects).unionByName(kept)
-        pairs = changed_pairs(history, kept, store.read(STREAMED_PAIRS, among=objects))
+        affected = materialize(store.read(STREAMED_PAIRS, among=objects).where(since(kept)))
+        history = store.read(PAIRED_SETS, among=objects).where(since(affected.withColumn("epoch", previous_epoch())))
+        pairs = changed_pairs(materialize(history.unionByName(candidates)), kept, affected)
     else:
         pairs = score_pairs(pair_sets(kept))
-    return {PAIRED_SETS: kept, STREAMED_PAIRS: pairs.select(*PAIR_COLUMNS)}
+    newest = last_per_key(candidates.withColumn("lowest", -F.col("gp_id")), ["norad_cat_id"], ["epoch", "lowest"])
+    return {PAIRED_SETS: kept, STREAMED_PAIRS: pairs.select(*PAIR_COLUMNS), NEWEST_PAIRED_SETS: newest.drop("lowest")}
 
 
 def count_daily(members: Lookup, store: Store, sets: DataFrame) -> dict[Table, DataFrame]:

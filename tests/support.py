@@ -72,9 +72,10 @@ def values(df: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in selected.orderBy(*selected.columns).collect()]
 
 
-def final_plan(df: DataFrame, capsys) -> str:
+def final_plan(df: DataFrame, capsys, mode: str = "simple") -> str:
     """The physical plan after the query has run."""
     df.collect()
     capsys.readouterr()
-    df.explain()
-    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    df.explain(mode)
+    plan = capsys.readouterr().out
+    return plan if mode == "formatted" else plan.partition("== Initial Plan ==")[0]

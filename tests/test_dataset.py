@@ -1,6 +1,7 @@
 """How launches, catalog entries and residuals come together."""
 
 import math
+import re
 
 import pytest
 
@@ -84,3 +85,14 @@ def test_the_window_reaches_the_scan_and_the_sets_are_shuffled_once(spark, data_
     plan = final_plan(extraction.launch_dataset(spark, data_dir).select("name", "overallcovariance"), capsys)
     assert plan.count("Exchange hashpartitioning") == 1
     assert "GreaterThan(epoch" in plan and "tle_line0" not in plan
+
+
+def test_with_a_large_catalog_the_sets_are_still_shuffled_once_and_decoded_first(
+    spark, data_dir, capsys, no_broadcast, either_grouping
+):
+    dataset = extraction.launch_dataset(spark, data_dir).select("name", "overallcovariance")
+    dataset.explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", capsys.readouterr().out)
+    # Copies of a set that lies on a cut are collapsed by object and epoch first; those are few rows.
+    [columns] = [columns for columns, keys in exchanges if "epoch#" in columns and "epoch#" not in keys]
+    assert "elements#" in columns and "tle_line" not in columns

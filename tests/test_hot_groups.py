@@ -11,7 +11,7 @@ from orbitgauge.operators import charts
 from orbitgauge.operators.clipping import sigma_clipped_stats
 from orbitgauge.operators.components import identity_groups
 from orbitgauge.operators.joins import Lookup
-from orbitgauge.operators.ordering import pages, with_previous, with_row_index, with_running_max
+from orbitgauge.operators.ordering import Wanted, pages, with_previous, with_row_index, with_running_max
 from orbitgauge.operators.quantiles import exact_quantiles
 from orbitgauge.operators.slicing import SLICE, Cuts
 from tests.support import final_plan, values
@@ -42,7 +42,7 @@ def test_previous_rows(skewed, skewed_rows, either_grouping):
 
 def test_previous_rows_of_wanted_groups_without_broadcast(spark, skewed, either_grouping, no_broadcast):
     groups = spark.createDataFrame([("hot", "x"), ("a", "y"), ("absent", "z")], "key string, tag string")
-    result = with_previous(skewed, ["key"], "time", {"before": "id"}, tiebreak=["id"], groups=groups)
+    result = with_previous(skewed, ["key"], "time", {"before": "id"}, tiebreak=["id"], wanted=Wanted(Lookup(groups)))
     everything = with_previous(skewed, ["key"], "time", {"before": "id"}, tiebreak=["id"])
     assert values(result, "id", "before", "tag") == values(everything.join(groups, "key"), "id", "before", "tag")
 

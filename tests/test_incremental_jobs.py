@@ -5,13 +5,14 @@ import pytest
 
 from orbitgauge.functions.times import is_late
 from orbitgauge.operators.catalog import launch_members
+from orbitgauge.operators.requests import in_whole_days, residuals_in_windows
 from orbitgauge.plans import catalog, downloads, extraction, refresh
 from orbitgauge.schemas import ELEMENT_SETS
 from orbitgauge.sources.catalog_json import parse_answers
 from orbitgauge.sources.store import Store
 from orbitgauge.sources.tables import read_table
 from tests.samples import download, element_set, hours, page, payload
-from tests.support import assert_same_rows, by_definition, frame, read_rows, values, write_tables
+from tests.support import assert_same_rows, by_definition, final_plan, frame, read_rows, values, write_tables
 
 
 @pytest.fixture
@@ -133,12 +134,12 @@ def test_requests_compute_only_what_is_new_forced_or_changed(spark, store, stop_
     daily = [element_set(10 * number + day, 24 * day + 1, number) for number in (1, 2) for day in range(6)]
     sets = frame(spark, "element_sets", daily)
     objects = frame(spark, "space_objects", [payload(1, "A", 1), payload(2, "B", 2), payload(3, "B", 1)])
-    members = launch_members(objects, frame(spark, "ignored_objects", []))
+    ignored = frame(spark, "ignored_objects", [])
     log = []
 
     def serve(*requests):
         log.extend(requests)
-        computed = refresh.serve_requests(store, frame(spark, "refresh_requests", log), sets, members)
+        computed = refresh.serve_requests(store, frame(spark, "refresh_requests", log), sets, objects, ignored)
         return computed, dict(store.read(refresh.REQUESTED_RESIDUALS).groupBy("launch_id").count().collect())
 
     assert serve(ask(1, "A", 0, 3), ask(2, "B", 2, 6, force=True), ask(3, "?", 0, 6)) == (3, {"A": 2, "B": 6})
@@ -150,6 +151,14 @@ def test_requests_compute_only_what_is_new_forced_or_changed(spark, store, stop_
     assert serve() == (0, {"A": 2})
 
 
+def test_the_requested_windows_reach_the_scan(spark, data_dir, capsys):
+    members = launch_members(*(read_table(spark, data_dir, name) for name in ("space_objects", "ignored_objects")))
+    windows = in_whole_days(frame(spark, "refresh_requests", [ask(1, members.first().launch_id, 31, 300)]))
+    sets = read_table(spark, data_dir, "element_sets")
+    plan = final_plan(residuals_in_windows(sets, members, windows).select("status"), capsys, "formatted")
+    assert "GreaterThan(epoch,2022-02-01" in plan and "LessThan(epoch,2022-10-28" in plan
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "hostile_data_dir"])
 def test_late_repair_ends_equal_to_a_rebuild(spark, store, request, folder):
     folder = request.getfixturevalue(folder)

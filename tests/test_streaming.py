@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from orbitgauge.sources.store import Store
 from orbitgauge.streaming import jobs, sink, updates
-from tests.support import assert_same_rows, by_definition, read_rows, write_rows
+from tests.samples import element_set, hours
+from tests.support import assert_same_rows, by_definition, frame, read_rows, values, write_rows
 
 FEEDS = [
     (jobs.stream_file_ingest, "element_files"),
@@ -47,6 +48,23 @@ def test_shuffled_batches_with_stops(spark, hostile_data_dir, tmp_path, monkeypa
     assert_same_rows(job(spark, str(folder), out_dir), by_definition(job.__name__, hostile_data_dir))
 
 
+def test_a_batch_of_one_object_opens_only_its_shard(spark, tmp_path):
+    def arrive(*sets):
+        store.commit(updates.score_arrivals(store, frame(spark, "element_sets", list(sets))))
+
+    store = Store(spark, tmp_path)
+    arrive(*(element_set(1000 * number + hour, hour, number) for number in range(1, 30) for hour in (1, 100, 300)))
+    own = {path.split("/")[-2] for path in store.read(updates.PAIRED_SETS, norad_cat_id=1).inputFiles()}
+    ruined = [path for path in tmp_path.glob("*/*/shard=*/part-*") if path.parent.name not in own]
+    for path in ruined:
+        path.write_text("ruined by the test")
+    arrive(element_set(1400, 400))
+    arrive(element_set(1200, 200))
+    assert ruined and values(store.read(updates.STREAMED_PAIRS, norad_cat_id=1), "epoch", "previous_gp_id") == [
+        (hours(100), 1001), (hours(200), 1100), (hours(300), 1200), (hours(400), 1300),
+    ]
+
+
 def test_refused_downloads_and_bad_records_are_quarantined(spark, data_dir, tmp_path):
     jobs.stream_file_ingest(spark, data_dir, tmp_path)
     rejected = Store(spark, tmp_path).read(updates.REJECTED_RECORDS).collect()
