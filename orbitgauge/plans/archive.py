@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitgauge.functions import lines
 from orbitgauge.functions.physical import orbital_radius
-from orbitgauge.operators import accuracy, history, residuals
+from orbitgauge.operators import accuracy, history, horizons, residuals
 from orbitgauge.operators.clipping import sigma_clipped_stats
 from orbitgauge.operators.components import identity_groups
 from orbitgauge.operators.history import EPOCH_KEY
+from orbitgauge.operators.joins import Lookup
+from orbitgauge.operators.ordering import Wanted
 from orbitgauge.operators.revisions import PAIR_COLUMNS
-from orbitgauge.operators.studies import OUTAGE_SECONDS
+from orbitgauge.operators.studies import OUTAGE_SECONDS, OUTLIER_KM
 from orbitgauge.orbit.propagation import with_state
 from orbitgauge.schemas import KEPT_COLUMNS, SCORE_COLUMNS
-from orbitgauge.sources.scratch import materialize
 from orbitgauge.sources.store import Store, Table
 from orbitgauge.sources.tables import read_table
 
@@ -78,11 +79,27 @@ def complete_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def deep_space_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residuals of just the pairs that ``tle_residuals`` marks as deep space."""
     sets = _sets(spark, data_dir).select(*history.SET_COLUMNS)
-    candidates = materialize(sets.where(lines.may_be_high_orbit()).select("norad_cat_id").distinct())
-    scored = residuals.score_deep_space_pairs(history.pair_sets(sets, wanted=candidates))
+    candidates = Lookup(sets.where(lines.may_be_high_orbit()).select("norad_cat_id").distinct())
+    scored = residuals.score_deep_space_pairs(history.pair_sets(sets, wanted=Wanted(candidates)))
     return scored.select(*EPOCH_KEY, *SCORE_COLUMNS)
 
 
+def forecast_horizons(spark: SparkSession, data_dir: str, *, days: Sequence[int] = (1, 3, 7)) -> DataFrame:
+    """Forecast error some days ahead, to compare satellites however often they are observed again."""
+    scored = residuals.score_pairs(horizons.horizon_pairs(_sets(spark, data_dir), days))
+    return scored.select(
+        *EPOCH_KEY, "horizon_days", "gp_id", "source_gp_id", "deltat", "status",
+        "errorcross", "erroralong", "errorradial", "overallcovariance", "overallvelocitycovariance",
+    )
+
+
+def outlier_causes(
+    spark: SparkSession, data_dir: str, *, max_error: float = OUTLIER_KM, max_gap: float = OUTAGE_SECONDS
+) -> DataFrame:
+    """Explain each large residual: one stray element set, a long gap, or a lasting change of orbit."""
+    return horizons.outlier_causes(_sets(spark, data_dir), max_error, max_gap)
+
+
 def propagation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs and objects by cause of failure, and the good pairs that strict mode would lose with them."""
     return residuals.status_summary(_scored(spark, data_dir))
