@@ -1,38 +1,99 @@
 """Pearson correlations over pairwise complete rows."""
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orbitgauge.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_SIDED = ("mean", "squares", "least", "most")
+
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns: the rows that have both values, and ``r`` over just those.
 
-    One triangle of the matrix is accumulated in a single pass, as a grouping on the cell number, so
-    each task sends one row per cell. ``r`` is null if a column is constant on the pair's rows, which
-    is told from its extremes: its variance could be rounding noise instead of zero.
+    Each task reduces its rows to a few matrix products, and sends one row per cell. ``r`` is null if
+    a column is constant on the pair's rows, which is told from its extremes: its variance could be
+    rounding noise instead of zero.
     """
     size = len(columns)
-    cells = ", ".join(str(a * size + b) for a, b in combinations_with_replacement(range(size), 2))
-    a, b = f"int(cell div {size})", f"cell % {size}"
+    sided = ", ".join(f"{name}_{side} double" for name in _SIDED for side in "ab")
+    values = rows.select(*(F.col(name).cast("double") for name in columns))
+    partials = values.mapInArrow(_partials, f"cell long, n double, products double, {sided}")
+
+    cell = Window.partitionBy("cell")
+    means = {side: F.sum(F.col("n") * F.col(f"mean_{side}")).over(cell) / F.sum("n").over(cell) for side in "ab"}
+    spread = " * ".join(f"sqrt(sum(squares_{side} + n * off_{side} * off_{side}))" for side in "ab")
+    r = f"greatest(-1, least(1, sum(products + n * off_a * off_b) / ({spread})))"
+    varies = f"min(least_a) < max(most_a) AND min(least_b) < max(most_b) AND nanvl({spread}, 0) > 0"
     names = f"array({', '.join(repr(name) for name in columns)})"
-    r = "greatest(-1, least(1, covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y))))"
-    varies = "min(x) < max(x) AND min(y) < max(y) AND stddev_pop(x) * stddev_pop(y) > 0"
     return (
-        rows.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("values"))
-        .selectExpr("values", f"explode(array({cells})) AS cell")
-        .selectExpr("cell", f"values[{a}] AS x", f"values[{b}] AS y")
-        .dropna()
+        partials.withColumns({f"off_{side}": F.col(f"mean_{side}") - mean for side, mean in means.items()})
         .groupBy("cell")
-        .agg(F.count("*").alias("n_rows"), F.expr(f"CASE WHEN {varies} THEN {r} END AS r"))
-        .join(_all_cells(rows, size), "cell", "right")
-        .selectExpr(f"{names}[a] AS column_a", f"{names}[b] AS column_b", "coalesce(n_rows, 0) AS n_rows", "r")
+        .agg(F.sum("n").cast("bigint").alias("n_rows"), F.expr(f"CASE WHEN {varies} THEN {r} END AS r"))
+        .join(rows.sparkSession.range(size * size).toDF("cell"), "cell", "right")
+        .selectExpr(
+            f"{names}[int(cell div {size})] AS column_a",
+            f"{names}[int(cell % {size})] AS column_b",
+            "coalesce(n_rows, 0) AS n_rows",
+            "r",
+        )
+    )
+
+
+class _Moments(NamedTuple):
+    """Square matrices. Entry (a, b) describes column a, centred, on the rows that have both a and b."""
+
+    n: np.ndarray
+    products: np.ndarray
+    mean: np.ndarray
+    squares: np.ndarray
+    least: np.ndarray
+    most: np.ndarray
+
+
+def _moments(batch: pa.RecordBatch) -> _Moments:
+    values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+    present = ~np.isnan(values)
+    centres = np.nansum(values, axis=1, keepdims=True) / np.maximum(present.sum(axis=1, keepdims=True), 1)
+    centred, mask = np.where(present, values - centres, 0), present.astype(float).T
+    n = mask.T @ mask
+    offsets = centred @ mask / np.maximum(n, 1)
+    least, most = (
+        np.array([extreme.reduce(values[:, rows], axis=1, initial=start) for rows in present]).T
+        for extreme, start in ((np.fmin, np.inf), (np.fmax, -np.inf))
+    )
+    products, squares = centred @ centred.T - n * offsets * offsets.T, centred**2 @ mask - n * offsets**2
+    return _Moments(n, products, centres + offsets, squares, least, most)
+
+
+def _merged(one: _Moments, other: _Moments) -> _Moments:
+    n, apart = one.n + other.n, other.mean - one.mean
+    share = other.n / np.maximum(n, 1)
+    return _Moments(
+        n,
+        one.products + other.products + apart * apart.T * one.n * share,
+        one.mean + apart * share,
+        one.squares + other.squares + apart**2 * one.n * share,
+        np.minimum(one.least, other.least),
+        np.maximum(one.most, other.most),
     )
 
 
-def _all_cells(rows: DataFrame, size: int) -> DataFrame:
-    """Every place in the matrix, with the cell of the triangle that holds its value."""
-    places = rows.sparkSession.range(size * size).selectExpr(f"int(id div {size}) AS a", f"int(id % {size}) AS b")
-    return places.withColumn("cell", F.least("a", "b") * size + F.greatest("a", "b"))
+def _partials(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Both cells of a pair get the numbers of the upper one, so that the result is exactly symmetric."""
+    by_batch = map(_moments, filter(len, batches))
+    for first in by_batch:
+        total = reduce(_merged, by_batch, first)
+        cells = np.flatnonzero(total.n)
+        a, b = np.sort(np.unravel_index(cells, total.n.shape), axis=0)
+        sides = {"a": (a, b), "b": (b, a)}
+        sided = {f"{name}_{side}": getattr(total, name)[at] for name in _SIDED for side, at in sides.items()}
+        yield pa.record_batch({"cell": cells, "n": total.n[a, b], "products": total.products[a, b], **sided})
