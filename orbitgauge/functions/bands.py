@@ -72,6 +72,11 @@ class SizeBands:
         Band("medium", 0.1000001, 0.5),
         Band("large", 0.5000001, 2.8),
     )
+    row_subarea: Sequence[Band] = (
+        Band("small1", None, 0.015),
+        Band("small2", 0.014, 0.075),
+        Band("small3", 0.074, 0.099999),
+    )
     cohorts: Sequence[Band] = (
         Band("old", None, 40000),
         Band("middle", 40000, 46000),

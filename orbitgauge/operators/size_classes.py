@@ -78,6 +78,16 @@ def with_bands(rows: DataFrame, band_sets: dict[str, tuple[str, Sequence[Band]]]
     return rows.select("*", F.inline(memberships)).where("inside").drop("inside")
 
 
+def subarea_rows(rows: DataFrame, bands: SizeBands = SizeBands()) -> DataFrame:
+    """Each row once per subclass of the smallest cross sections that holds it, with that one's rows and objects."""
+    columns = ["band", "norad_cat_id", "epoch", "name", "xsectavg", "overallcovariance", "eccentricity"]
+    banded = materialize(with_bands(rows, {"subarea": ("xsectavg", bands.row_subarea)}).select(*columns))
+    sizes = banded.groupBy("band").agg(
+        F.count("*").alias("band_rows"), F.count_distinct("norad_cat_id").alias("band_objects")
+    )
+    return banded.join(F.broadcast(sizes), "band")
+
+
 def error_by_band(rows: DataFrame, bands: SizeBands = SizeBands()) -> DataFrame:
     """Typical and bad error, and its size by direction, for each volume and cross-section class."""
     keys = ["band_set", "band"]

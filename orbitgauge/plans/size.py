@@ -10,10 +10,11 @@ from orbitgauge.operators.studies import SizeStudy
 from orbitgauge.plans.study_runs import (
     RELATION_POINTS,
     STUDY_ROWS,
-    indexed_rows,
     launch_rows,
     object_rows,
+    of_study,
     run_study,
+    store_study,
     study_rows,
 )
 from orbitgauge.sources.scratch import materialize
@@ -61,10 +62,10 @@ def lookup_object(
     The study's rows are stored first if ``out_dir`` lacks them. With neither an object nor a launch,
     the most tracked object is shown.
     """
-    store = Store(spark, out_dir)
-    if not store.has(STUDY_ROWS):
-        store.commit(indexed_rows(materialize(_rows(spark, data_dir, scope))))
-    rows = object_rows(store, norad_cat_id) if launch_id is None else launch_rows(store, launch_id)
+    store, study = Store(spark, out_dir), SizeStudy.name
+    if not store.has(of_study(STUDY_ROWS, study)):
+        store_study(store, study, materialize(_rows(spark, data_dir, scope)), {})
+    rows = object_rows(store, study, norad_cat_id) if launch_id is None else launch_rows(store, study, launch_id)
     return rows.select("launch_id", *EPOCH_KEY, "name", "deltat", "overallcovariance", "alt")
 
 
@@ -83,6 +84,11 @@ def area_classes(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     return size_classes.area_classes(_rows(spark, data_dir, scope))
 
 
+def subarea_points(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
+    """The rows of the smallest satellites in three overlapping cross-section subclasses, with each one's size."""
+    return size_classes.subarea_rows(_rows(spark, data_dir, scope))
+
+
 def cohort_objects(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """Satellites, element sets and update cadence by range of tracking number, a stand-in for age."""
     return size_classes.cohort_classes(_rows(spark, data_dir, scope))

@@ -1,6 +1,7 @@
 """What the three study jobs share, and the jobs that span all three."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,15 @@ RELATION_POINTS = Table("relation_points", partition_by=("study", "x_name", "y_n
 # Each object of a stored study, with its launch and its number of rows.
 STUDY_OBJECTS = Table("study_objects", sort_by=("norad_cat_id",))
 
+# The rows that ``stored_studies`` writes for each study, and for learning.
+WORKING_SET = replace(STUDY_ROWS, name="working_set")
+LEARNING = "learning"
+
+
+def of_study(table: Table, study: str) -> Table:
+    """A study's own copy of a table. Each study has a folder in the store, so several can share one store."""
+    return replace(table, name=f"{study}/{table.name}")
+
 
 def filter_attrition(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """How many rows each quality filter of each study removes."""
@@ -41,7 +51,17 @@ def labelled_points(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
 
 def study_rows(spark: SparkSession, data_dir: str, study: Study, scope: Mapping) -> DataFrame:
     """The rows of a study, computed on demand."""
-    return study.rows(Extraction.load(spark, data_dir, **scope).dataset())
+    return study.rows(source_rows(spark, data_dir, study.name, scope))
+
+
+def source_rows(spark: SparkSession, data_dir: str, study: str, scope: Mapping) -> DataFrame:
+    """What a study or learning starts from: its set in the folder ``working_sets``, or else the scored archive."""
+    if "working_sets" not in scope:
+        return (Extraction.load_long if study == LEARNING else Extraction.load)(spark, data_dir, **scope).dataset()
+    if fixed := sorted(set(scope) - {"working_sets", "launches"}):
+        raise ValueError(f"{fixed} were settled when the working sets were written")
+    rows = Store(spark, scope["working_sets"]).read(of_study(WORKING_SET, study))
+    return rows if scope.get("launches") is None else rows.where(F.col("launch_id").isin(list(scope["launches"])))
 
 
 def run_study(
@@ -53,29 +73,30 @@ def run_study(
     scope: Mapping,
 ) -> DataFrame:
     """Score the dataset once, then store a study's rows, its filter counts and its reports in one commit."""
-    dataset = materialize(study.project(Extraction.load(spark, data_dir, **scope).dataset()))
+    dataset = materialize(study.project(source_rows(spark, data_dir, study.name, scope)))
     rows = dataset.where(study.admits())
     tables = dict(zip(reports, concurrently(spark, lambda report: report(rows), reports.values())))
     store = Store(spark, out_dir)
-    store.commit({**indexed_rows(rows), FILTER_ATTRITION: attrition(dataset, study), **tables})
-    return store.read(STUDY_ROWS)
+    store_study(store, study.name, rows, {FILTER_ATTRITION: attrition(dataset, study), **tables})
+    return store.read(of_study(STUDY_ROWS, study.name))
 
 
-def indexed_rows(rows: DataFrame) -> dict[Table, DataFrame]:
-    """The tables from which ``launch_rows`` and ``object_rows`` answer."""
+def store_study(store: Store, study: str, rows: DataFrame, reports: Mapping[Table, DataFrame]) -> None:
+    """Commit a study's reports with the tables from which ``launch_rows`` and ``object_rows`` answer."""
     objects = rows.groupBy("norad_cat_id", "launch_id").agg(F.count("*").alias("n_rows"))
-    return {STUDY_ROWS: rows, STUDY_OBJECTS: objects}
+    tables = {STUDY_ROWS: rows, STUDY_OBJECTS: objects, **reports}
+    store.commit({of_study(table, study): contents for table, contents in tables.items()})
 
 
-def launch_rows(store: Store, launch_id: str) -> DataFrame:
+def launch_rows(store: Store, study: str, launch_id: str) -> DataFrame:
     """One launch's rows of a stored study, read from that launch's shard alone."""
-    return store.read(STUDY_ROWS, launch_id=launch_id).orderBy(*EPOCH_KEY)
+    return store.read(of_study(STUDY_ROWS, study), launch_id=launch_id).orderBy(*EPOCH_KEY)
 
 
-def object_rows(store: Store, norad_cat_id: int | None = None) -> DataFrame:
+def object_rows(store: Store, study: str, norad_cat_id: int | None = None) -> DataFrame:
     """One object's rows of a stored study in epoch order; by default those of the most tracked object."""
     wanted = {} if norad_cat_id is None else {"norad_cat_id": norad_cat_id}
-    found = store.read(STUDY_OBJECTS, **wanted).orderBy(F.desc("n_rows"), "norad_cat_id").first()
+    found = store.read(of_study(STUDY_OBJECTS, study), **wanted).orderBy(F.desc("n_rows"), "norad_cat_id").first()
     if found is None:
-        return store.read(STUDY_ROWS).where(F.lit(False))
-    return launch_rows(store, found.launch_id).where(F.col("norad_cat_id") == found.norad_cat_id)
+        return store.read(of_study(STUDY_ROWS, study)).where(F.lit(False))
+    return launch_rows(store, study, found.launch_id).where(F.col("norad_cat_id") == found.norad_cat_id)

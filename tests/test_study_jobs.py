@@ -21,15 +21,19 @@ STORED_REPORTS = {
 }
 
 
-@pytest.mark.parametrize("job", STORED_REPORTS)
-def test_a_study_stores_its_reports(spark, data_dir, tmp_path, stored_datasets, job):
-    job(spark, data_dir, tmp_path)
+def test_the_studies_share_a_folder_and_each_keeps_its_rows_and_reports(spark, data_dir, tmp_path, stored_datasets):
+    for job in STORED_REPORTS:
+        job(spark, data_dir, tmp_path)
+        assert_same_rows(size.lookup_object(spark, data_dir, tmp_path), by_definition("lookup_object", data_dir))
     store = Store(spark, tmp_path)
-    for name in STORED_REPORTS[job]:
-        assert_same_rows(store.read(Table(name)), by_definition(name, data_dir))
-    for name in ("filter_attrition", "relation_points"):
-        own = by_definition(name, data_dir).filter(pc.field("study") == job.__name__.removesuffix("_study"))
-        assert_same_rows(store.read(Table(name)), own)
+    for job, names in STORED_REPORTS.items():
+        study = job.__name__.removesuffix("_study")
+        assert_same_rows(store.read(Table(f"{study}/study_rows")), by_definition(job.__name__, data_dir))
+        for name in names:
+            assert_same_rows(store.read(Table(f"{study}/{name}")), by_definition(name, data_dir))
+        for name in ("filter_attrition", "relation_points"):
+            own = by_definition(name, data_dir).filter(pc.field("study") == study)
+            assert_same_rows(store.read(Table(f"{study}/{name}")), own)
 
 
 def test_thresholds_and_bands_are_parameters_and_lookups_use_the_store(spark, data_dir, tmp_path, stored_datasets):
@@ -38,7 +42,7 @@ def test_thresholds_and_bands_are_parameters_and_lookups_use_the_store(spark, da
     expected = by_definition("size_study", data_dir).filter(pc.field("overallcovariance") < 0.2)
     assert_same_rows(size.size_study(spark, data_dir, tmp_path, study=SizeStudy(max_error=0.2), bands=bands), expected)
     heavy_rows = expected.filter(pc.field("mass") > 50).num_rows
-    assert values(Store(spark, tmp_path).read(Table("mass_classes")), "band", "n_rows") == [("heavy", heavy_rows)]
+    assert values(Store(spark, tmp_path).read(Table("size/mass_classes")), "band", "n_rows") == [("heavy", heavy_rows)]
 
     for column in ("norad_cat_id", "launch_id"):
         wanted = expected[column][0].as_py()
