@@ -4,10 +4,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitgauge.functions.columns import records
+from orbitgauge.functions.columns import all_of, records
 from orbitgauge.operators.history import EPOCH_KEY
 from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.ordering import with_row_index
@@ -32,8 +32,11 @@ MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 5_000_000
 
 def learning_rows(dataset: DataFrame, labels: Sequence[str] = LABELS, max_error: float = OUTLIER_KM) -> DataFrame:
     """The dataset's inliers that have every feature and label, with their keys; nothing is scaled."""
-    complete = dataset.where(F.col("overallcovariance") < max_error).dropna(subset=[*FEATURES, *labels])
-    return complete.select(*learning_columns(labels))
+    return dataset.where(is_learnable(labels, max_error)).select(*learning_columns(labels))
+
+
+def is_learnable(labels: Sequence[str] = LABELS, max_error: float = OUTLIER_KM) -> Column:
+    return (F.col("overallcovariance") < max_error) & all_of(F.col(name).isNotNull() for name in (*FEATURES, *labels))
 
 
 def learning_columns(labels: Sequence[str] = LABELS) -> list[str]:

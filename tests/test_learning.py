@@ -1,17 +1,22 @@
 """Features, both ensembles and the learning jobs."""
 
 import shutil
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from orbitgauge.learning import boosting, features
+from orbitgauge.learning.binning import TASK_ROWS_SETTING
 from orbitgauge.learning.boosting import BoostingSettings
+from orbitgauge.learning.cross_validation import predict_held_out, with_launch_folds
 from orbitgauge.learning.experiment import BOOSTED, FOREST, MODELS, Design, Experiment, with_predictions
 from orbitgauge.learning.features import FEATURES, LABELS, Scaling, with_split
 from orbitgauge.learning.forest import ForestSettings
+from orbitgauge.learning.forest_tasks import Draw, subtree_of
 from orbitgauge.learning.models import ResidualModel
 from orbitgauge.plans import learning
 from orbitgauge.sources.scratch import materialize
@@ -56,6 +61,17 @@ def predictions(experiment, models):
     return predicted(experiment.rows, models)
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Fit as if a task could hold only a fraction of the planted rows, on a cluster of another size."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(TASK_ROWS_SETTING, "1100")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    yield
+    spark.conf.unset(TASK_ROWS_SETTING)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def predicted(rows, models):
     return with_predictions(rows, models).toPandas().set_index("epoch").sort_index()
 
@@ -94,8 +110,10 @@ def test_models_find_the_planted_signal(experiment, predictions, kind):
     assert sum(row.importance for row in ranking.values()) == pytest.approx(1)
 
 
-def test_every_boosted_leaf_is_the_penalised_mean_of_what_earlier_trees_leave(experiment, models):
-    model, settings = models[BOOSTED], SMALL.boosting
+@pytest.mark.parametrize("head_start", [None, 1])
+def test_every_boosted_leaf_is_the_penalised_mean_of_what_earlier_trees_leave(experiment, models, head_start):
+    settings = replace(SMALL.boosting, head_start=head_start)
+    model = ResidualModel.fit(experiment.rows.where("split = 'train'"), LABELS, settings, models[BOOSTED].scaling)
     train = model.scaling.apply(experiment.rows.where("split = 'train'")).toPandas()
     for label, (base, *trees) in zip(LABELS, model.ensemble.trees):
         assert len(trees) == settings.rounds and base["value"] == pytest.approx(train[label].mean(), abs=1e-5)
@@ -109,8 +127,8 @@ def test_every_boosted_leaf_is_the_penalised_mean_of_what_earlier_trees_leave(ex
             residual -= tree["value"][leaves]
 
 
-def test_trees_grown_in_turn_take_the_best_split_of_the_current_residuals(experiment, models):
-    settings = BoostingSettings(rounds=3, max_depth=2, learning_rate=0.9, l1=0, l2=0, bins=8, head_start=2)
+def test_by_default_trees_take_the_best_split_of_the_current_residuals(experiment, models):
+    settings = BoostingSettings(rounds=3, max_depth=2, learning_rate=0.9, l1=0, l2=0, bins=8)
     training_rows, scaling = experiment.rows.where("split = 'train'"), models[BOOSTED].scaling
     [trees] = ResidualModel.fit(training_rows, ["errorz"], settings, scaling).ensemble.trees
     train = scaling.apply(training_rows).toPandas()
@@ -136,13 +154,43 @@ def test_fits_repeat_and_never_see_test_labels(planted, predictions, tmp_path):
         np.testing.assert_allclose(np.stack(again[kind]), np.stack(predictions[kind]), atol=1e-12)
 
 
-def test_boosting_gives_the_same_trees_on_many_tasks(experiment, models, monkeypatch):
+def test_boosting_gives_the_same_trees_on_many_tasks(experiment, models, monkeypatch, small_tasks):
     monkeypatch.setattr(boosting, "training_tasks", lambda spark, rows: boosting.MAX_COLLECTED_TASKS + 2)
     again = ResidualModel.fit(experiment.rows.where("split = 'train'"), LABELS, SMALL.boosting)
     for ours, theirs in zip(again.ensemble.trees, models[BOOSTED].ensemble.trees):
         assert np.array_equal(np.concatenate(ours), np.concatenate(theirs))
 
 
+def test_the_forest_is_the_same_when_its_upper_nodes_are_split_by_many_tasks(
+    spark, experiment, models, predictions, small_tasks, tmp_path
+):
+    rows = experiment.rows.where("split = 'train'").repartition(5)
+    ResidualModel.fit(rows, LABELS, SMALL.forest, models[FOREST].scaling).save(Store(spark, tmp_path))
+    again = ResidualModel.load(Store(spark, tmp_path), FOREST)
+    assert again.ensemble.top_levels > models[FOREST].ensemble.top_levels == 0
+    assert np.array_equal(np.stack(predicted(experiment.rows, {FOREST: again})[FOREST]), np.stack(predictions[FOREST]))
+
+
+def test_forest_leaves_have_no_least_size(experiment, models):
+    rows = experiment.rows.where("split = 'train'")
+    model = ResidualModel.fit(rows, ["errorz"], ForestSettings(trees=1, max_depth=30), models[FOREST].scaling)
+    fitted = predicted(rows, {FOREST: model})
+    alone_in_a_leaf = (fitted[FOREST].str[0] - fitted.errorz).abs() < 1e-6
+    assert alone_in_a_leaf.mean() == pytest.approx(1 - np.exp(-1), abs=0.03)
+
+
+def test_a_large_node_that_cannot_be_split_is_a_leaf(experiment, models, small_tasks):
+    rows = experiment.rows.withColumn("errorz", F.lit(0.25))
+    model = ResidualModel.fit(rows, ["errorz"], ForestSettings(trees=2), models[FOREST].scaling)
+    assert values(model.predict(rows).select("predicted").distinct()) == [([0.25],)]
+
+
+def test_a_saved_model_is_refused_under_another_split_or_other_labels(planted, experiment, models):
+    for design in (replace(SMALL, seed=1), replace(SMALL, labels=["errorz"])):
+        with pytest.raises(ValueError, match="was trained with"):
+            Experiment(planted, design, experiment.store.path).load(BOOSTED)
+
+
 def test_a_copied_folder_scores_any_subset_alike(spark, experiment, predictions, tmp_path):
     store = Store(spark, shutil.copytree(experiment.store.path, tmp_path / "copy"))
     loaded = {kind: ResidualModel.load(store, kind) for kind in MODELS}
@@ -205,15 +253,76 @@ def test_the_jobs_agree_with_each_other(spark, data_dir, tmp_path, stored_datase
     alone = run(learning.verify_on_launch, launches=[launch_id]).set_index("launch_id")
     assert list(alone.index) == [launch_id] and tuple(alone.iloc[0]) == pytest.approx(expected)
 
+    places = by_definition("launch_positions", data_dir).to_pandas().set_index("launch_id").first_position
+    paged = run(learning.prediction_pages).join(places, "launch_id").sort_values(["first_position", *KEY])
+    for name, group in (("split", "split"), ("launch", "launch_id")):
+        assert list(paged[f"{name}_index"]) == list(paged.groupby(group).cumcount())
+        assert list(paged[f"{name}_page"]) == list(paged[f"{name}_index"] // 70)
+    assert list(paged.sort_values(KEY).boosted_z) == list(fitted.predicted_z)
+    held_out = paged[paged.split == "test"]
+    assert held_out.sort_values(KEY)[errors.columns].values.tolist() == errors.sort_values(KEY).values.tolist()
+    served = learning.read_predictions(Store(spark, tmp_path), 5, 3, split="test").collect()
+    assert [row.epoch for row in served] == list(held_out.epoch[5:8])
+
     roundtrip = run(learning.model_roundtrip).set_index(KEY).sort_index()
     assert list(roundtrip.length_before) == list(roundtrip.length_after) == list(fitted.predicted_length)
     stored = Store(spark, tmp_path).read(learning.FEATURE_IMPORTANCES)
     assert_same_rows(learning.feature_importances(spark, data_dir, tmp_path, design=SMALL), stored)
 
 
-def test_importance_spread_matches_the_trees_own_importances(planted, tmp_path):
-    single = Experiment(planted, Design(labels=["errorz"], forest=SMALL.forest), tmp_path)
-    [forest] = single.train(FOREST)[FOREST].ensemble.forests
-    by_tree = np.array([tree.featureImportances.toArray() for tree in forest.trees])
-    spread = {row.feature: row[1:] for row in single.importance_spread().collect()}
+def test_a_fold_is_predicted_from_the_other_launches_alone(spark, planted):
+    launches = spark.createDataFrame(zip("3x102", range(5)), "launch_id string, launch_position long")
+    rows = with_launch_folds(planted, launches, 3)
+    assert values(rows.select("launch_id", "fold").distinct()) == [("0", 2), ("1", 1), ("2", 0), ("3", 0)]
+
+    held_out = predict_held_out(rows, 3, LABELS, SMALL.boosting).where("fold = 1")
+    others = planted.where("launch_id != '1'")
+    expected = ResidualModel.fit(others, LABELS, SMALL.boosting).predict(planted.where("launch_id = '1'"))
+    assert values(held_out, "epoch", "predicted") == values(expected, "epoch", "predicted")
+    assert held_out.first().baseline_length == pytest.approx(others.toPandas().overallcovariance.mean())
+
+    alone = predict_held_out(rows.where("fold = 1"), 3, LABELS, SMALL.boosting)
+    assert values(alone.select("predicted", "baseline_length").distinct()) == [(None, None)]
+
+
+def test_cross_validation_scores_every_launch_for_model_and_baseline(spark, data_dir, tmp_path, stored_datasets):
+    result = learning.launch_cross_validation(spark, data_dir, tmp_path, folds=2, design=SMALL)
+    table = by_definition("ml_dataset", data_dir).select(["launch_id", *KEY, *LABELS])
+    assert_same_rows(result.select(table.column_names), table)
+    scores = Store(spark, tmp_path).read(learning.HELD_OUT_LAUNCH_SCORES).where("mse >= 0")
+    assert values(scores.groupBy("model").sum("n_rows")) == [("baseline", len(table)), (BOOSTED, len(table))]
+
+
+def test_importance_spread_matches_the_trees_own_importances(experiment, models):
+    trees = models[FOREST].ensemble.subtrees.collect()
+    by_tree = np.array([np.bincount(np.maximum(tree.features, 0), tree.gains, len(FEATURES)) for tree in trees])
+    by_tree /= by_tree.sum(axis=1, keepdims=True)
+    spread = {row.feature: row[1:] for row in experiment.importance_spread().collect()}
     assert spread == {name: pytest.approx((column.mean(), column.std())) for name, column in zip(FEATURES, by_tree.T)}
+
+
+def test_a_subtree_takes_the_best_drawn_split_and_its_gains_add_up_to_the_squared_error():
+    dice = np.random.default_rng(0)
+    bins, labels, weights = dice.integers(256, size=(200, 12), dtype="u1"), dice.random((200, 2)), dice.integers(1, 4, 200)
+    rows = {"tree": [0] * 200, "node": [1] * 200, "bins": map(bytes, bins), "labels": list(labels), "weight": weights}
+    draw = Draw(seed=1, tree=0, features=12, per_split=3)
+    [tree] = subtree_of(pa.record_batch(rows), draw, max_depth=30).to_pylist()
+
+    def error(side):
+        return np.repeat(labels[side], weights[side], axis=0).var(axis=0).sum() * weights[side].sum()
+
+    tried = bins.T[draw.orders(np.array([1]))[0, :3]]
+    least = min(error(column <= cut) + error(column > cut) for column in tried for cut in np.unique(column)[:-1])
+    assert (tree["gains"][0], sum(tree["gains"])) == pytest.approx((error(weights > 0) - least, error(weights > 0)))
+    assert np.bincount(draw.orders(np.arange(1, 12_001))[:, 0]) == pytest.approx([1000] * 12, rel=0.15)
+
+
+def test_full_size_models_are_accurate(spark, large_data_dir, tmp_path):
+    scores = learning.train_residual_models(spark, large_data_dir, tmp_path).collect()
+    assert len(scores) == 2 and all(row.total_rows > 10_000 and row.r2 > 0 for row in scores)
+
+    store = Store(spark, tmp_path)
+    assert values(store.read(learning.FEATURE_IMPORTANCES, place=1), "feature") == [("simz",), ("simz",)]
+    components = store.read(learning.COMPONENT_SCORES)
+    assert components.where("split = 'test' AND component = 'errorz'").agg(F.min("r2")).first()[0] > 0.3
+    assert components.where("split = 'train'").agg(F.min("r2")).first()[0] > -0.01
