@@ -4,14 +4,16 @@ import argparse
 import dataclasses
 import inspect
 import json
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 
 from orbitgauge.jobs import all_jobs
+from orbitgauge.plans.datasets import import_cache
 from orbitgauge.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    jobs = jobs or all_jobs() | {"import_cache": import_cache}
     summaries = "\n".join(f"  {name:26}{inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs.items()))
     parser = argparse.ArgumentParser(
         prog="orbitgauge", epilog=f"jobs:\n{summaries}", formatter_class=argparse.RawDescriptionHelpFormatter
@@ -23,6 +25,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--master", help="a Spark master, if spark-submit does not set one")
     arguments = parser.parse_args(argv)
 
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("orbitgauge").setLevel(logging.INFO)
     job = jobs[arguments.job]
     result = job(build_session(arguments.master), arguments.data_dir, **job_arguments(job, arguments.settings))
     if arguments.save:
