@@ -56,6 +56,23 @@ def test_known_pair(spark):
     assert row.elapsed_minutes * 60 == pytest.approx(81591.514272, abs=1e-9)
 
 
+@pytest.mark.parametrize(
+    "old, new, along, cross, radial",
+    [
+        # At its northernmost point, 6,900 km from the centre, a tenth of a degree is 12 km.
+        (" 90.0000 ", " 90.1000 ", 12.1, 0, 0),
+        (" 97.5000 ", " 97.6000 ", 0, 12.1, 0),
+        # A mean motion that is lower by 1 in 1,510 lifts the orbit by two thirds of that.
+        (" 15.10000000", " 15.09000000", 0, 0, 3.05),
+    ],
+)
+def test_the_track_axes_point_ahead_to_the_left_and_up(spark, old, new, along, cross, radial):
+    one, two = (element_set(1, 0)[name] for name in ("tle_line1", "tle_line2"))
+    names = ["tle_line1", "tle_line2", "tle_line1min1", "tle_line2min1"]
+    row = score_lines(spark.createDataFrame([(one, two.replace(old, new), one, two)], names)).first()
+    assert (row.erroralong, row.errorcross, row.errorradial) == pytest.approx((along, cross, radial), abs=0.1)
+
+
 def test_decoded_values(spark):
     sets = [element_set(index, 1, tle_line1=one, tle_line2=two) for index, (one, two) in enumerate([EARLIER, LATER])]
     decoded = history.decoded_sets(frame(spark, "element_sets", sets + sets))
