@@ -95,7 +95,7 @@ class Disclosure:
         mentions = recurring.join(mentions, ["entity"], spread_by="document").withColumn("context", F.xxhash64("terms"))
         self._pairs = mentions.withColumn("term", F.explode("terms")).drop("terms")
 
-        together = (
+        together = settle(
             self._pairs.groupBy("entity", "entity_docs", "term")
             .agg(F.count("*").alias("both_docs"), F.count_distinct("context").alias("contexts"))
             .where(F.col("contexts") >= policy.min_contexts)
@@ -105,11 +105,11 @@ class Disclosure:
             .mapInArrow(_term_counts, "term string, term_docs long")
             .groupBy("term")
             .agg(F.sum("term_docs").alias("term_docs"))
-            .where(F.col("term_docs") >= policy.min_contexts)
+            .join(together.select("term").distinct().hint("merge"), "term")
         )
         content = F.log(F.lit(docs.count()) / F.col("entity_docs"))
         revealed = content + F.log(F.col("both_docs") / F.col("term_docs"))
-        counted = Lookup(settle(terms)).join(settle(together), ["term"], spread_by="entity")
+        counted = Lookup(settle(terms)).join(together, ["term"], spread_by="entity")
         self.risks = counted.withColumn("disclosure", F.coalesce(F.try_divide(revealed, content), F.lit(0.0)))
 
     def sanitised(self) -> DataFrame:
