@@ -33,7 +33,8 @@ class PlainModel:
     def evidence(self, grams):
         known = [gram for gram in grams if self.contexts[gram[:-1]]]
         bucket = len(known), self.contexts[known[-1][:-1]].bit_length() - 1
-        return bucket, [1 / (len(self.vocabulary) + 1), *(self.counts[gram] / self.contexts[gram[:-1]] for gram in known)]
+        estimates = (self.counts[gram] / self.contexts[gram[:-1]] for gram in known)
+        return bucket, [1 / (len(self.vocabulary) + 1), *estimates]
 
     def probability(self, grams, weights):
         bucket, estimates = self.evidence(grams)
@@ -58,8 +59,9 @@ def test_scores_are_those_of_a_plain_model(model, texts):
     for doc_id, row in scores.items():
         tokens = Counter(plain.ngrams(texts[doc_id]))
         known = sum(n for grams, n in tokens.items() if plain.counts[grams[0]])
-        assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (doc_id % 5 == 4, tokens.total(), known, total)
-        base = sum(n * math.log10((plain.counts[g[0]] + 1) / (total + len(plain.vocabulary) + 1)) for g, n in tokens.items())
+        assert row[1:5] == (doc_id % 5 == 4, tokens.total(), known, total)
+        smoothed_total = total + len(plain.vocabulary) + 1
+        base = sum(n * math.log10((plain.counts[grams[0]] + 1) / smoothed_total) for grams, n in tokens.items())
         score = sum(n * math.log10(plain.probability(grams, model.weights)) for grams, n in tokens.items())
         assert (row.base_score, row.score) == pytest.approx((base, score), rel=1e-9)
 

@@ -19,8 +19,12 @@ def is_link(left: set, right: set) -> bool:
     return 100 * len(left & right) >= 75 * len(left | right)
 
 
+def plain_shingles(words: list[str]) -> set:
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+
+
 def by_brute_force(texts: list) -> list[tuple]:
-    sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for words in map(spaced_words, texts)]
+    sets = [plain_shingles(spaced_words(text)) for text in texts]
     holders, groups = defaultdict(set), list(range(len(texts)))
     for later, shingles in enumerate(sets):
         for earlier in set().union(*(holders[shingle] for shingle in shingles)):
@@ -80,7 +84,8 @@ def test_the_exact_filter_loses_no_link_and_pairs_no_members_of_one_group(spark)
     sets = [set(draw.sample(range(16), draw.randrange(1, 14))) for _ in range(300)]
     groups = [min(doc_id % 10, 4) for doc_id in range(len(sets))]
     rows = [(doc_id, groups[doc_id], list(members)) for doc_id, members in enumerate(sets)]
-    found = set(values(possible_links(spark.createDataFrame(rows, "doc_id long, group long, shingles array<long>"), 75)))
+    table = spark.createDataFrame(rows, "doc_id long, group long, shingles array<long>")
+    found = set(values(possible_links(table, 75)))
     across = {(high, low) for low, high in combinations(range(len(sets)), 2) if groups[low] != groups[high]}
     assert {pair for pair in across if is_link(sets[pair[0]], sets[pair[1]])} <= found <= across
     assert len(found) < len(across) / 4

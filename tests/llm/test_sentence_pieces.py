@@ -34,7 +34,8 @@ def best_score(text: str) -> float:
 def test_edges_are_all_occurrences_by_position(text):
     lattice = Lattice(SCORES, "unigram")
     edges = [(start, lattice.pieces[piece] or "?") for stretch in lattice.edges(text) for start, piece in stretch]
-    assert edges == [(at, piece) for at in range(len(text)) for piece in ["?", *sorted(SCORES)] if text.startswith(piece, at)]
+    pieces = ["?", *sorted(SCORES)]
+    assert edges == [(at, piece) for at in range(len(text)) for piece in pieces if text.startswith(piece, at)]
 
 
 @given(st.text("ab", max_size=12))

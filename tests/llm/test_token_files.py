@@ -99,7 +99,7 @@ def test_odd_rows_come_back_in_order_from_the_listed_files(spark, library, tmp_p
     ids = [[*library(text), 2] for _, text in ordered]
     stored = TokenFiles(spark, tmp_path)
     starts = accumulate(map(len, ids), initial=0)
-    assert values(stored.documents()) == [(doc_id, start, each) for (doc_id, _), start, each in zip(ordered, starts, ids)]
+    assert values(stored.documents()) == list(zip((doc_id for doc_id, _ in ordered), starts, ids))
     assert list(stored.document(5)) == [*library(ODD_TEXTS[2]), 2]
     with pytest.raises(FileExistsError):
         write_token_files(docs, tmp_path, BYTE_TOKENIZER, end_id=2)
