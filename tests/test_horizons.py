@@ -67,8 +67,8 @@ def test_outliers_are_explained_by_skipping_either_set(spark, data_dir, historie
             if pair["status"] or pair["overallcovariance"] < 5:
                 continue
             left = [skipping.get(row.get("gp_id"), {}).get("overallcovariance") for row in (following, current)]
-            tests = [*(miss is not None and miss < 5 for miss in left), pair["deltat"] >= 150_000, None not in left, True]
-            cause = ["bad_current", "bad_previous", "long_gap", "lasting", "undecided"][tests.index(True)]
+            tests = [*(miss is not None and miss < 5 for miss in left), pair["deltat"] >= 150_000, None not in left]
+            cause = ["bad_current", "bad_previous", "long_gap", "lasting", "undecided"][[*tests, True].index(True)]
             suspect = {"bad_current": current["gp_id"], "bad_previous": previous["gp_id"]}.get(cause)
             verdict = dict(zip(["without_current", "without_previous"], left), cause=cause, suspect_gp_id=suspect)
             expected.append(pair | current | {"previous_gp_id": previous["gp_id"]} | verdict)

@@ -303,7 +303,8 @@ def test_importance_spread_matches_the_trees_own_importances(experiment, models)
 
 def test_a_subtree_takes_the_best_drawn_split_and_its_gains_add_up_to_the_squared_error():
     dice = np.random.default_rng(0)
-    bins, labels, weights = dice.integers(256, size=(200, 12), dtype="u1"), dice.random((200, 2)), dice.integers(1, 4, 200)
+    bins = dice.integers(256, size=(200, 12), dtype="u1")
+    labels, weights = dice.random((200, 2)), dice.integers(1, 4, 200)
     rows = {"tree": [0] * 200, "node": [1] * 200, "bins": map(bytes, bins), "labels": list(labels), "weight": weights}
     draw = Draw(seed=1, tree=0, features=12, per_split=3)
     [tree] = subtree_of(pa.record_batch(rows), draw, max_depth=30).to_pylist()

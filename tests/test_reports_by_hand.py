@@ -28,7 +28,7 @@ def report(spark, tmp_path, monkeypatch):
         changes = (dict(zip(columns, row)) for row in zip(*columns.values(), strict=True))
         rows = [ORDINARY | {"epoch": hours(hour)} | changed for hour, changed in enumerate(changes, 1)]
         for row in rows:
-            row.update({name: float(x) for name, x in row.items() if x is not None and DATASET[name].dataType == DOUBLE})
+            row |= {name: float(x) for name, x in row.items() if x is not None and DATASET[name].dataType == DOUBLE}
         dataset = spark.createDataFrame(rows, DATASET).coalesce(1)
         monkeypatch.setattr(Extraction, "dataset", lambda *_, **__: dataset)
         result = values(job(spark, write_tables(tmp_path, **tables or {})))
@@ -71,7 +71,8 @@ def test_a_launch_lists_a_number_once_per_entry(report):
 
 
 def test_the_plan_reuses_a_window_whatever_its_time_of_day(report):
-    asked = [ask(1, "A", 0, 48, True), ask(2, "A", 23, 71), ask(3, "A", 24, 48), ask(4, "A", 0, 9, True), ask(5, "A", 1, 2)]
+    windows = [(0, 48, True), (23, 71), (24, 48), (0, 9, True), (1, 2)]
+    asked = [ask(request_id, "A", *window) for request_id, window in enumerate(windows, 1)]
     assert [row[-2:] for row in report(refresh.refresh_plan, {"refresh_requests": asked})] == [
         ("new", 1), ("reused", 1), ("window_changed", 3), ("forced", 4), ("reused", 4),
     ]
@@ -116,7 +117,7 @@ def test_the_least_eccentric_row_breaks_ties_by_launch_then_number_then_epoch(re
 
 def test_a_users_bands_exclude_their_bounds(report):
     bounds = [("mass", 1, 3), ("mass", None, 3), ("mass", 3, 1), ("span", None, None)]
-    bands = [dict(zip(["measure", "lower_bound", "upper_bound"], row), band_id=index) for index, row in enumerate(bounds)]
+    bands = [dict(zip(["measure", "lower_bound", "upper_bound"], row), band_id=at) for at, row in enumerate(bounds)]
     rows = report(
         size.band_membership, {"band_ranges": bands}, mass=[1, 2, 3, None], overallcovariance=[1, 2, 3, 4]
     )
@@ -199,7 +200,9 @@ def test_each_breakdown_has_its_own_rows(report):
 
 def test_null_and_every_spelling_are_distinct_values(report):
     assert report(reports.distinct_values, name=["a", "A", "a ", None, None]) == [
-        ("launch_id", 1, False), ("name", 4, True), ("norad_cat_id", 1, False), ("rcs_size", 1, False), ("shape", 1, False),
+        ("launch_id", 1, False),
+        ("name", 4, True),
+        *((name, 1, False) for name in ("norad_cat_id", "rcs_size", "shape")),
     ]
 
 

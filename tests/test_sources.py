@@ -189,4 +189,5 @@ def test_a_wide_cache_file_keeps_its_last_column_with_either_line_end(spark, tmp
     for last in schema.names:
         wide = pd.concat([unknown, known.drop(columns=last), known[last]], axis=1)
         wide.to_csv(tmp_path / f"{last}.csv", lineterminator=line_end)
-    assert values(indexed_csv.read(spark, [str(tmp_path)], schema), *schema.names) == [row for row in rows for _ in schema]
+    read = indexed_csv.read(spark, [str(tmp_path)], schema)
+    assert values(read, *schema.names) == [row for row in rows for _ in schema]

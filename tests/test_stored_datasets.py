@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, by_definition, final_plan, read_rows
 def test_studies_and_learning_start_from_the_store_and_never_read_the_archive(spark, data_dir, tmp_path, capsys):
     out_dir = tmp_path / "out"
     first = datasets.stored_studies(spark, data_dir, out_dir)
-    lists_only = write_tables(tmp_path, **{name: read_rows(data_dir, name) for name in ("launch_list", "ignored_objects")})
+    lists = {name: read_rows(data_dir, name) for name in ("launch_list", "ignored_objects")}
+    lists_only = write_tables(tmp_path, **lists)
     assert_same_rows(datasets.stored_studies(spark, lists_only, out_dir), first)
     assert Store(spark, out_dir).read(datasets.GAPS).isEmpty()
 
@@ -91,8 +92,8 @@ def test_raw_answers_become_a_stored_dataset(spark, tmp_path):
 
 def test_the_sample_answers_join_as_plain_tables_would(spark, data_dir, tmp_path):
     result = datasets.download_dataset(spark, data_dir, tmp_path)
-    residuals = Store(spark, tmp_path).read(downloads.DOWNLOAD_RESIDUALS).drop("launch_id").toArrow()
-    residuals = residuals.to_pandas().loc[lambda df: df.download_id == df.groupby("norad_cat_id").download_id.transform("max")]
+    residuals = Store(spark, tmp_path).read(downloads.DOWNLOAD_RESIDUALS).drop("launch_id").toArrow().to_pandas()
+    residuals = residuals[residuals.download_id == residuals.groupby("norad_cat_id").download_id.transform("max")]
     entries = by_definition("catalog_ingest", data_dir).to_pandas().sort_values(["fetch_id", "launch_id", "satno"])
     owners = entries.groupby("satno").launch_id.last()
     ignored = {row["norad_cat_id"] for row in read_rows(data_dir, "ignored_objects")}
