@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from orbitgauge.llm.arrays import binary_parts, list_array, list_parts, offsets_of, ranges
-from orbitgauge.llm.tasks import SLICE_BYTES, per_text, per_worker, text_slices, whole_text, with_fields
+from orbitgauge.llm.tasks import per_text, per_worker, text_slices, whole_text, with_fields
 from orbitgauge.llm.word_cache import WordCache, read_tokenizer
 
 SPACE_MARK = "▁"
@@ -34,7 +34,9 @@ _IMPOSSIBLE = float("-inf")
 # The number of the edge over a character that is no piece, and how far it scores below the worst piece.
 _UNKNOWN = 0
 _UNKNOWN_PENALTY = 10.0
-_INDEXED_CHARACTERS = 2**18
+_INDEXED_CHARACTERS = 2**17
+_EDGES_AT_ONCE = 2**14
+_CACHE_BYTES = 32 * 2**20
 _REMEMBERED_PAIRS = 2**19
 
 
@@ -72,8 +74,9 @@ class Lattice:
             uncovered[starts[single[pieces]]] = False
             unknown = np.flatnonzero(uncovered) * len(self.pieces) + _UNKNOWN
             by_position = np.sort(np.append(starts * len(self.pieces) + pieces, unknown))
-            starts, pieces = np.divmod(by_position, len(self.pieces))
-            yield zip((starts + base).tolist(), pieces.tolist())
+            for at in range(0, len(by_position), _EDGES_AT_ONCE):
+                starts, pieces = np.divmod(by_position[at : at + _EDGES_AT_ONCE], len(self.pieces))
+                yield zip((starts + base).tolist(), pieces.tolist())
 
     def best_path(self, text: str) -> list[int]:
         """The numbers of the pieces that cover the text best; of equal paths, that with longer last pieces."""
@@ -138,7 +141,7 @@ class PieceCodec:
         self._lattice = Lattice({names[number]: library.get_score(number) for number in ordinary}, algorithm)
         self._ids = np.array(library.piece_to_id(self._lattice.pieces))
         self._lengths = np.array(self._lattice.lengths)
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, _CACHE_BYTES)
 
         surfaces = [library.decode([number]).encode() for number in range(len(names))]
         for number in ordinary:
@@ -194,7 +197,7 @@ def encode_pieces(
         algorithm: What the model was trained as, "bpe" or "unigram".
     """
     codec = per_worker(docs.sparkSession, partial(PieceCodec, read_tokenizer(model), algorithm))
-    ids = per_text(lambda texts: codec().encode(texts), text_col, "array<int>", 2 * SLICE_BYTES)
+    ids = per_text(lambda texts: codec().encode(texts), text_col, "array<int>")
     return with_fields(docs, F.struct(ids.alias("ids")))
 
 
@@ -224,7 +227,7 @@ def verified_pieces(
     codec = per_worker(docs.sparkSession, partial(PieceCodec, read_tokenizer(model)))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2 * SLICE_BYTES):
+        for batch in text_slices(batches):
             ids = codec().encode(batch["text"])
             sizes, same = ids.value_lengths().cast("int64"), pc.equal(codec().decode(ids), batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "n_tokens": sizes, "round_trip": same})

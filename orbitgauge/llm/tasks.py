@@ -1,5 +1,6 @@
 """The ways in which the operators hand work to Spark."""
 
+import gc
 import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -33,16 +34,24 @@ def text_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES
     for batch in batches:
         for rows in byte_slices(batch["text"], most_bytes):
             yield batch[rows]
+        release_memory()
 
 
-def per_text(
-    compute: Callable[[pa.Array], pa.Array], text: str | Column, result_type: str, slice_bytes: int = SLICE_BYTES
-) -> Column:
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its tasks, and would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def per_text(compute: Callable[[pa.Array], pa.Array], text: str | Column, result_type: str) -> Column:
     """One value for each text, computed a slice of texts at a time. No other column leaves the JVM."""
 
     @F.arrow_udf(result_type)
-    def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in byte_slices(texts, slice_bytes)])
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (compute(texts[rows]) for rows in byte_slices(texts, SLICE_BYTES))
+            del texts
+        release_memory()
 
     return over_texts(whole_text(text))
 
@@ -76,6 +85,10 @@ def per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable[[],
         slot = shared.value
         if "built" not in slot:
             slot["built"] = pickle.loads(slot["recipe"])()
+            del slot["recipe"]
+            # What an earlier job built here is garbage by now.
+            gc.collect()
+            release_memory()
         return slot["built"]
 
     return built

@@ -13,7 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orbitgauge.llm.tasks import bounded_sample, per_text, per_worker, settle, text_slices, whole_text, without_ids
+from orbitgauge.llm.tasks import (
+    bounded_sample,
+    per_text,
+    per_worker,
+    release_memory,
+    settle,
+    text_slices,
+    whole_text,
+    without_ids,
+)
 from orbitgauge.llm.text_cnn import Network, TextCnn
 from orbitgauge.operators.joins import Lookup
 
@@ -69,6 +78,7 @@ def score_toxicity(
         .join(texts.select("doc_id").hint("merge"), "doc_id", "left_semi")
     )
     model, sampled = _fit(texts, known, training)
+    release_memory()
     shared = per_worker(docs.sparkSession, lambda: model)
     score = per_text(lambda some: pa.array(shared().probabilities(some)), "text", "double")
     scored = settle(texts.select("doc_id", "lang", score.alias("score")))

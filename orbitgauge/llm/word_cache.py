@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from orbitgauge.llm.arrays import binary_array, binary_parts, byte_slices, list_array
 from orbitgauge.llm.words import hash_runs
 
-_NEW_BYTES_PER_CALL = 200_000
+_NEW_BYTES_PER_CALL = 100_000
 
 
 def read_tokenizer(path: str | os.PathLike) -> bytes:
