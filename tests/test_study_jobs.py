@@ -2,7 +2,6 @@
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 
 from orbitgauge import cli
 from orbitgauge.functions.bands import Band, SizeBands
