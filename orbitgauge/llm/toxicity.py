@@ -35,7 +35,8 @@ class Training:
 
     Attributes:
         sample_rows: The most documents of each class that the network is fitted on.
-        sample_bytes: The most text of each class in that sample. Texts are taken whole or not at all.
+        sample_bytes: The most text of each class in that sample. Texts are taken whole, and none
+            that would fill more than a tenth of it.
         calibration_share: The share of the labels that is kept out of the sample, however few there are.
         min_class_rows: The calibration rows of each class that a threshold needs. A language with
             fewer takes the threshold of all languages together, and failing that the default.
@@ -140,6 +141,7 @@ def _fit(texts: DataFrame, known: DataFrame, training: Training) -> tuple[TextCn
     sample = (
         texts.join(F.broadcast(sampled), "doc_id")
         .select("label", "text")
+        .where(F.octet_length("text") <= training.sample_bytes / 10)
         .distinct()
         .withColumns({"place": F.row_number().over(so_far), "bytes": F.sum(F.octet_length("text")).over(so_far)})
         .where((F.col("place") <= training.sample_rows) & (F.col("bytes") <= training.sample_bytes))

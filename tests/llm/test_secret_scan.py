@@ -19,7 +19,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from tests.support import read_rows
 
 RANDOM_KEY = "q7Zp2Lx9Vb4Nc8Rt1Hs6Kd3Wf5Gj0MyA"
-FRAGMENTS = ["token", "PassWd", "api_Key", "ſecret", "=", ":", " ", '"', "'", "AKIA", "ABCD1234", "0a1b2c3d", "é", "x.y"]
+FRAGMENTS = ["token", "PassWd", "api_Key", "ſecret", *"=: '", '"', "AKIA", "ABCD1234", "0a1b2c3d", "é", "x.y"]
 
 
 def plain_spans(text: str) -> list[tuple]:
