@@ -1,129 +1,29 @@
 """Encode text with a SentencePiece vocabulary, and decode it again.
 
-The new words of a batch are joined into one text, and its suffixes are sorted. Two binary searches
-give the range of suffixes that begin with a piece, and so all its occurrences: the edges of a
-lattice. Sorted by position, the edges are relaxed in one sweep, which leaves the best path.
-
-For a unigram model an edge weighs its piece's score. For a BPE model, a sequence of pieces is the
-one that merging would produce exactly if every two neighbours, merged on their own, stay those two
-pieces. An edge then weighs nothing after a piece it may follow and is impossible after any other.
-So the same sweep gives the ids of the ``sentencepiece`` library, which here only reads the model
-file and normalises text.
+The new words of a batch are joined into one text, which ``piece_lattice`` indexes with a suffix
+array and cuts into pieces. The ids are those of the ``sentencepiece`` library, which here only
+reads the model file and normalises text.
 """
 
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from orbitgauge.llm.arrays import binary_parts, list_array, list_parts, offsets_of, ranges
+from orbitgauge.llm.arrays import binary_parts, list_array, list_parts, offsets_of
+from orbitgauge.llm.piece_lattice import UNKNOWN, Lattice
 from orbitgauge.llm.tasks import per_text, per_worker, text_slices, whole_text, with_fields
 from orbitgauge.llm.word_cache import WordCache, read_tokenizer
 
 SPACE_MARK = "▁"
 
-_IMPOSSIBLE = float("-inf")
-# The number of the edge over a character that is no piece, and how far it scores below the worst piece.
-_UNKNOWN = 0
-_UNKNOWN_PENALTY = 10.0
-_INDEXED_CHARACTERS = 2**17
-_EDGES_AT_ONCE = 2**14
 _CACHE_BYTES = 32 * 2**20
-_REMEMBERED_PAIRS = 2**19
-
-
-class Lattice:
-    """Finds the best path through a text. Pieces are numbered from 1, in the order of ``pieces``."""
-
-    def __init__(self, scores: Mapping[str, float], algorithm: str):
-        if algorithm not in ("bpe", "unigram"):
-            raise ValueError(f"Unknown algorithm {algorithm!r}.")
-        self._scores, self._merging = dict(scores), algorithm == "bpe"
-        self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        self.pieces = ["", *sorted(scores)]
-        self.lengths = [len(piece) or 1 for piece in self.pieces]
-        self._longest = max(self.lengths)
-        # The lowest and the highest suffix, cut to the longest piece, that begins with each piece.
-        self._lowest = np.array(self.pieces[1:])
-        self._highest = np.strings.ljust(self._lowest, self._longest, chr(0x10FFFF))
-        self._forget()
-
-    def edges(self, text: str) -> Iterator[Iterator[tuple[int, int]]]:
-        """The start and the number of every occurrence of a piece, by start, a stretch of text at a time."""
-        single = np.array(self.lengths) == 1
-        for base in range(0, len(text), _INDEXED_CHARACTERS):
-            count = min(_INDEXED_CHARACTERS, len(text) - base)
-            stretch = text[base : base + count + self._longest].ljust(count + self._longest, "\0")
-            windows = sliding_window_view(np.frombuffer(stretch.encode("utf-32-le"), "<u4"), self._longest)[:count]
-            suffixes = windows.copy().view(f"<U{self._longest}")[:, 0]
-            suffix_array = np.argsort(suffixes, kind="stable")
-
-            first = np.searchsorted(suffixes, self._lowest, "left", suffix_array)
-            found = np.searchsorted(suffixes, self._highest, "right", suffix_array) - first
-            starts, pieces = suffix_array[ranges(first, found)], np.repeat(np.arange(1, len(self.pieces)), found)
-
-            uncovered = np.ones(count, np.bool_)
-            uncovered[starts[single[pieces]]] = False
-            unknown = np.flatnonzero(uncovered) * len(self.pieces) + _UNKNOWN
-            by_position = np.sort(np.append(starts * len(self.pieces) + pieces, unknown))
-            for at in range(0, len(by_position), _EDGES_AT_ONCE):
-                starts, pieces = np.divmod(by_position[at : at + _EDGES_AT_ONCE], len(self.pieces))
-                yield zip((starts + base).tolist(), pieces.tolist())
-
-    def best_path(self, text: str) -> list[int]:
-        """The numbers of the pieces that cover the text best; of equal paths, that with longer last pieces."""
-        if self._remembered > _REMEMBERED_PAIRS:
-            self._forget()
-        weights, lengths = self._weights, self.lengths
-        best = [0.0] + [_IMPOSSIBLE] * (len(text) + self._longest)
-        last = [_UNKNOWN] * len(best)
-        for start, piece in chain.from_iterable(self.edges(text)):
-            try:
-                total = best[start] + weights[last[start]][piece]
-            except KeyError:
-                total = best[start] + self._weigh(last[start], piece)
-            end = start + lengths[piece]
-            if total > best[end]:
-                best[end], last[end] = total, piece
-
-        path, end = [], len(text)
-        while end:
-            path.append(last[end])
-            end -= lengths[last[end]]
-        return path[::-1]
-
-    def _forget(self) -> None:
-        self._weights: list[dict[int, float]] = [{} for _ in self.pieces]
-        self._remembered = 0
-
-    def _weigh(self, previous: int, piece: int) -> float:
-        before, text = self.pieces[previous], self.pieces[piece]
-        if not self._merging:
-            weight = self._scores.get(text, self._unknown_score)
-        else:
-            weight = 0.0 if piece == _UNKNOWN or self._last_merged(before + text) == text else _IMPOSSIBLE
-        self._weights[previous][piece] = weight
-        self._remembered += 1
-        return weight
-
-    def _last_merged(self, text: str) -> str:
-        """The last piece left by merging neighbours, best score first and leftmost among equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self._scores.get(left + right, _IMPOSSIBLE) for left, right in zip(parts, parts[1:])]
-            if max(scores) == _IMPOSSIBLE:
-                break
-            at = scores.index(max(scores))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts[-1]
 
 
 class PieceCodec:
@@ -140,7 +40,6 @@ class PieceCodec:
 
         self._lattice = Lattice({names[number]: library.get_score(number) for number in ordinary}, algorithm)
         self._ids = np.array(library.piece_to_id(self._lattice.pieces))
-        self._lengths = np.array(self._lattice.lengths)
         self._cache = WordCache(self._encode_words, _CACHE_BYTES)
 
         surfaces = [library.decode([number]).encode() for number in range(len(names))]
@@ -172,15 +71,15 @@ class PieceCodec:
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # Normalised text has no plain spaces, so no piece reaches over the one that ends each word here.
         text = b" ".join([*words, b""]).decode()
-        path = np.array(self._lattice.best_path(text))
-        unknown = np.flatnonzero(path == _UNKNOWN)
-        characters = [text[at] for at in offsets_of(self._lengths[path])[unknown].tolist()]
+        path = self._lattice.best_path(text)
+        unknown = np.flatnonzero(path == UNKNOWN)
+        characters = [text[at] for at in offsets_of(self._lattice.lengths[path])[unknown].tolist()]
         spelled = [character.strip(" ").encode() for character in characters]
 
         counts = np.ones(len(path), np.int64)
         counts[unknown] = [len(each) for each in spelled]
         ids = np.repeat(self._ids[path], counts)
-        ids[np.repeat(path == _UNKNOWN, counts)] = self._byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
+        ids[np.repeat(path == UNKNOWN, counts)] = self._byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         return np.append(0, np.cumsum(counts)[counts == 0]), ids
 
 

@@ -1,11 +1,13 @@
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from orbitgauge.llm.piece_lattice import Lattice
 from orbitgauge.llm.queries import PIECE_MODEL, sentence_piece_ids
-from orbitgauge.llm.sentence_pieces import Lattice, PieceCodec, decode_pieces, encode_pieces
+from orbitgauge.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
 from orbitgauge.llm.word_cache import read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import read_rows, values
@@ -29,11 +31,29 @@ def best_score(text: str) -> float:
     return max(options, default=0.0)
 
 
+def merged(text: str, scores: dict[str, int]) -> list[str]:
+    parts = list(text)
+    while options := [(-scores[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]:
+        _, at = min(options)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
+def random_words(letters: str, count: int, longest: int) -> list[str]:
+    random = np.random.default_rng(0)
+    return ["".join(random.choice(list(letters), random.integers(1, longest + 1))) for _ in range(count)]
+
+
+def pieces_by_word(lattice: Lattice, words: list[str]) -> list[list[str]]:
+    path = " ".join(lattice.pieces[number] or "|" for number in lattice.best_path("|".join(words)))
+    return [word.split() for word in path.split("|")]
+
+
 @given(st.text("ab?", max_size=30))
 @settings(deadline=None, database=None)
 def test_edges_are_all_occurrences_by_position(text):
     lattice = Lattice(SCORES, "unigram")
-    edges = [(start, lattice.pieces[piece] or "?") for stretch in lattice.edges(text) for start, piece in stretch]
+    edges = [(at, lattice.pieces[piece] or "?") for stretch in lattice.edges(text) for at, piece in zip(*stretch)]
     pieces = ["?", *sorted(SCORES)]
     assert edges == [(at, piece) for at in range(len(text)) for piece in pieces if text.startswith(piece, at)]
 
@@ -46,6 +66,25 @@ def test_a_unigram_model_takes_the_best_of_all_segmentations(text):
     assert "".join(pieces) == text and sum(SCORES[piece] for piece in pieces) == best_score(text)
 
 
+def test_words_that_are_relaxed_together_each_get_their_best_segmentation():
+    words = random_words("ab", 400, 10)
+    found = pieces_by_word(Lattice(SCORES, "unigram"), words)
+    assert ["".join(pieces) for pieces in found] == words
+    assert [sum(map(SCORES.get, pieces)) for pieces in found] == [best_score(word) for word in words]
+
+
+@given(st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-4, 0), max_size=25))
+@settings(deadline=None, database=None)
+def test_any_merge_model_is_followed_even_with_ties_and_pieces_that_never_form(longer_pieces):
+    scores, words = {"a": 0, "b": 0, **longer_pieces}, random_words("ab", 200, 16)
+    assert pieces_by_word(Lattice(scores, "bpe"), words) == [merged(word, scores) for word in words]
+
+
+def test_words_longer_than_an_indexed_stretch_encode_as_in_the_library(codec, library):
+    texts = ["a" * 140_001, "=" * 999, "".join(random_words("etaoinq", 30_000, 9)), "inter" * 30_000]
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=8, max_size=8))
 @settings(deadline=None, database=None)
 def test_a_merge_model_gives_the_ids_and_texts_of_the_library(codec, library, texts):
