@@ -6,35 +6,40 @@ moves little more than that shard's share of the rows, and yet no shard can exce
 
 Walking row by row would be sequential. But all rows of one arc, the stretch of ring that ends in a
 node, take the same walk, so it is enough to walk each arc's count. The outcome says which ranks of
-an arc land where, and Spark ranks the rows. Rows only meet built-in functions; the two broadcast
-tables have a few rows per virtual node, whatever the size of the data.
+an arc land where, and Spark ranks the rows. Rows only meet built-in functions; the broadcast
+tables have a few rows per virtual node, or a few thousand in all, whatever the size of the data.
 """
 
 import json
 import math
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbitgauge.llm.tasks import spare_name
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
+# An arc is crowded if it has more than this many rows and this share of all. Each such load gets some lanes.
+_CROWDED_ROWS, _CROWDED_SHARE = 10_000, 1 / 512
+_LANES_PER_LOAD = 8
+
 
 def assign_shards(
     rows: DataFrame, shards: int, *, key_col: str = "doc_id", virtual_nodes: int = 256, slack: float = 0.0
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, which numbers a shard's rows from 0 without gaps.
 
-    Every row is placed, and an empty table gives no rows. A null key hashes like any other. Keys
-    should identify rows; those that share one are ranked by their other columns and may land in
-    different shards. Earlier columns named ``shard`` or ``slot`` are replaced. ``rows`` is read
-    twice, the first time only its keys, and shuffled once.
+    Every row is placed, and an empty table gives no rows. A null key hashes like any other. Rows
+    that share a key are ranked by their other columns and may land in different shards. Earlier
+    columns named ``shard`` or ``slot`` are replaced. ``rows`` is read twice, the first time only its
+    keys, and shuffled once. A key with a large share of the rows costs a third reading and is ranked
+    by many tasks; only rows that are equal in every column always meet in one.
 
     Args:
-        virtual_nodes: Nodes per shard. With more, fewer rows overflow and arcs, which one task
-            ranks, are shorter.
+        virtual_nodes: Nodes per shard. With more, fewer rows overflow.
         slack: How far a shard may exceed the mean load, as a share of it. With 0, counts are at
             most one apart; with more, fewer rows leave their first shard.
     """
@@ -49,9 +54,9 @@ def assign_shards(
     landings = _walk(ring, arc_rows, _capacities(sum(arc_rows.values()), shards, slack))
     landings = _literal_table(spark, landings, "arc int, first_rank long, last_rank long, shard int, first_slot long")
 
-    order = Window.partitionBy("arc").orderBy(F.desc("position"), F.xxhash64(F.col(row).cast("string")))
     landed = (
-        placed.select("arc", row, (F.row_number().over(order) - 1).alias("rank"))
+        _with_rank(placed, arc_rows, F.xxhash64(F.col(row).cast("string")))
+        .select("arc", row, "rank")
         .join(F.broadcast(landings), "arc")
         .where("rank BETWEEN first_rank AND last_rank")
     )
@@ -82,6 +87,25 @@ def _with_arc(rows: DataFrame, ring: Sequence) -> DataFrame:
     )
 
 
+def _with_rank(placed: DataFrame, arc_rows: dict[int, int], content: Column) -> DataFrame:
+    """Number each arc's rows from 0. A crowded arc is dealt by the hash ``content`` into lanes, ranked apart."""
+    spark, order = placed.sparkSession, Window.orderBy(F.desc("position"), content)
+    load = max(_CROWDED_ROWS, math.ceil(_CROWDED_SHARE * sum(arc_rows.values())))
+    crowded = [(arc, _LANES_PER_LOAD * count // load) for arc, count in arc_rows.items() if count > load]
+    if not crowded:
+        return placed.withColumn("rank", F.row_number().over(order.partitionBy("arc")) - 1)
+
+    lanes = _literal_table(spark, crowded, "arc int, lanes int")
+    dealt = placed.join(F.broadcast(lanes), "arc", "left").withColumn("lane", F.pmod(content, "lanes"))
+    starts, so_far = [], Counter()
+    for arc, lane, count in sorted(dealt.where("lanes IS NOT NULL").groupBy("arc", "lane").count().collect()):
+        starts.append((arc, lane, so_far[arc]))
+        so_far[arc] += count
+    starts = _literal_table(spark, starts, "arc int, lane long, start long")
+    rank = F.coalesce("start", F.lit(0)) + F.row_number().over(order.partitionBy("arc", "lane")) - 1
+    return dealt.join(F.broadcast(starts), ["arc", "lane"], "left").withColumn("rank", rank)
+
+
 def _capacities(total: int, shards: int, slack: float) -> list[int]:
     if slack:
         return [math.ceil(total * (1 + slack) / shards)] * shards

@@ -1,3 +1,4 @@
+import re
 import zlib
 from bisect import bisect_left
 from collections import Counter
@@ -58,6 +59,17 @@ def test_repeated_and_null_keys_are_all_placed(spark):
     assert values(placed.drop("shard", "slot")) == values(docs.drop("shard", "slot"))
 
 
+def test_a_key_with_a_third_of_the_rows_is_ranked_in_lanes(spark, capsys):
+    skewed = (keys(spark, 36_001, partitions).selectExpr("*", "doc_id * (doc_id % 3) AS site") for partitions in (1, 5))
+    one, many = (assign_shards(rows, 8, key_col="site") for rows in skewed)
+    assert sorted(assert_gapless(many).values()) == [4500] * 7 + [4501]
+    assert values(one) == values(many)
+    assert values(many, "doc_id") == [(doc_id,) for doc_id in range(36_001)]
+    plan = final_plan(many, capsys)
+    assert re.search(r"hashpartitioning\(arc#\d+, lane#", plan)
+    assert not any(word in plan for word in ("Python", "Arrow", "RDD", "NestedLoop", "SinglePartition"))
+
+
 def test_the_job_sizes_texts_in_bytes(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=[{"doc_id": 1, "text": "é1"}, {"doc_id": 2}])
     assert values(document_shards(spark, folder).drop("shard")) == [
