@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orbitgauge.functions.times import epoch_within, midnight
 from orbitgauge.operators import catalog
 from orbitgauge.operators.history import pair_sets
-from orbitgauge.operators.joins import Lookup, splittable
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.ordering import Wanted
 from orbitgauge.operators.picking import last_per_key
 from orbitgauge.operators.residuals import score_pairs, without_failing_objects
@@ -56,7 +56,7 @@ def read_selection(
 
 def listed_payloads(payloads: DataFrame, launch_list: DataFrame) -> DataFrame:
     """The payloads of the listed launches, with their launch's first and last place in the list."""
-    return payloads.join(splittable(catalog.listed_launches(launch_list)), "launch_id")
+    return Lookup(catalog.listed_launches(launch_list)).join(payloads, ["launch_id"], spread_by="satno")
 
 
 def join_catalog(
@@ -131,8 +131,7 @@ class Extraction:
 
     def catalog(self) -> DataFrame:
         """Every payload entry of the listed launches, ignored objects included, with derived columns."""
-        listed = catalog.payloads(self.space_objects).join(self.launch_list, "launch_id", "left_semi")
-        return catalog.with_derived_properties(listed.select(self.space_objects.columns))
+        return self._listed.select(*self.space_objects.columns, *DERIVED_COLUMNS)
 
     def launches(self) -> DataFrame:
         return catalog.listed_launches(self.launch_list)
@@ -162,9 +161,8 @@ class Extraction:
         Args:
             scored: If false, leave out the orbit model, and with it the status and the measures.
         """
-        listed = listed_payloads(self.catalog(), self.launch_list)
-        tables = (_owners(listed, self.ignored_objects), _entries(listed))
-        owners, entries = concurrently(listed.sparkSession, Lookup, tables)
+        tables = (_owners(self._listed, self.ignored_objects), _entries(self._listed))
+        owners, entries = concurrently(self._listed.sparkSession, Lookup, tables)
         sets = self._sets().withColumnRenamed("object_id", "cosparid")
         if entries.small or self.strict:
             pairs = pair_sets(sets, wanted=Wanted(owners))
@@ -179,6 +177,10 @@ class Extraction:
         pairs = pair_sets(sets, wanted=Wanted(owners, details=details, sizes=sizes))
         return self._score(pairs) if scored else pairs
 
+    @cached_property
+    def _listed(self) -> DataFrame:
+        return listed_payloads(catalog.with_derived_properties(catalog.payloads(self.space_objects)), self.launch_list)
+
     def _objects(self) -> Lookup:
         return Lookup(self.members.table.select("norad_cat_id").distinct())
 

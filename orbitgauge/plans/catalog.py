@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orbitgauge.operators import catalog
 from orbitgauge.operators.extraction import Extraction
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.sources import catalog_json
 from orbitgauge.sources.raw_files import read_catalog_pages
 from orbitgauge.sources.scratch import materialize
@@ -14,9 +15,12 @@ from orbitgauge.sources.tables import read_table
 REJECTED_ANSWERS = Table("rejected_answers", key=("page_id",))
 INCOMPLETE_LAUNCHES = Table("incomplete_launches")
 
-# Every stored launch with its ascending tracking numbers; the catalog is replaced launch by launch.
+# Every stored launch, with or without payloads; the catalog is replaced launch by launch.
+CATALOG_LAUNCHES = Table("catalog_launches", key=("launch_id",))
+CATALOG = Table("catalog", ledger=CATALOG_LAUNCHES, shard_by="launch_id", sort_by=("launch_id", "satno"))
+
+# Each launch's ascending tracking numbers. Ingesting starts these lists; merging only keeps them current.
 LAUNCH_NUMBERS = Table("launch_numbers", key=("launch_id",))
-CATALOG = Table("catalog", ledger=LAUNCH_NUMBERS, shard_by="launch_id", sort_by=("launch_id", "satno"))
 
 
 def payload_catalog(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
@@ -73,20 +77,24 @@ def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     if not store.has(CATALOG):
         seed = catalog.current_payloads(read_table(spark, data_dir, "space_objects"))
         seed = materialize(seed.select("launch_id", F.lit(None).cast("bigint").alias("fetch_id"), *seed.columns[1:]))
-        store.commit(_whole_launches(seed.select("launch_id").distinct(), seed))
+        store.commit(_whole_launches(seed.select("launch_id").distinct(), seed, numbered=False))
     return merge_fetched_launches(store, _answers(spark, data_dir))
 
 
 def store_fetched_launches(store: Store, answers: DataFrame, *, force: bool = False) -> None:
     """Store the launches that the store lacks, or all if forced. One without a complete fetch is only reported."""
-    if store.has(LAUNCH_NUMBERS) and not force:
-        answers = answers.join(store.read(LAUNCH_NUMBERS), "launch_id", "left_anti").select(answers.columns)
+    if store.has(CATALOG) and not store.has(LAUNCH_NUMBERS):
+        store.commit({LAUNCH_NUMBERS: catalog.numbers_by_launch(store.read(CATALOG_LAUNCHES), store.read(CATALOG))})
+    if store.has(CATALOG) and not force:
+        stored = Lookup(store.read(CATALOG_LAUNCHES))
+        answers = stored.join(answers, ["launch_id"], "left_anti", spread_by="page_id").select(answers.columns)
     answers = materialize(answers)
     fetches = materialize(catalog_json.audit_fetches(answers))
     launches = catalog.newest_complete_fetches(fetches)
+    payloads = catalog.fetched_payloads(answers, fetches)
     store.commit(
         {
-            **_whole_launches(launches.dropna().select("launch_id"), catalog.fetched_payloads(answers, fetches)),
+            **_whole_launches(launches.dropna().select("launch_id"), payloads, numbered=True),
             INCOMPLETE_LAUNCHES: launches.where("fetch_id IS NULL").select("launch_id"),
             REJECTED_ANSWERS: catalog_json.rejects(answers),
         }
@@ -99,17 +107,16 @@ def merge_fetched_launches(store: Store, answers: DataFrame) -> DataFrame:
     fetches = materialize(catalog_json.audit_fetches(answers))
     fresh = materialize(catalog.fetched_payloads(answers, fetches))
     changes = catalog.catalog_changes(store.read(CATALOG), fresh, catalog.newest_complete_fetches(fetches).dropna())
-    changed = materialize(changes.where("action IN ('inserted', 'updated', 'deleted')").select("launch_id").distinct())
-    if not changed.isEmpty():
-        store.commit(_whole_launches(changed, fresh.join(changed, "launch_id", "left_semi")))
+    changed = Lookup(changes.where("action IN ('inserted', 'updated', 'deleted')").select("launch_id").distinct())
+    if not changed.table.isEmpty():
+        replacing = changed.join(fresh, ["launch_id"], "left_semi", spread_by="satno")
+        store.commit(_whole_launches(changed.table, replacing, numbered=store.has(LAUNCH_NUMBERS)))
     return changes
 
 
-def _whole_launches(launches: DataFrame, payloads: DataFrame) -> dict[Table, DataFrame]:
-    return {
-        CATALOG: catalog.with_derived_properties(payloads),
-        LAUNCH_NUMBERS: catalog.numbers_by_launch(launches, payloads),
-    }
+def _whole_launches(launches: DataFrame, payloads: DataFrame, *, numbered: bool) -> dict[Table, DataFrame]:
+    numbers = {LAUNCH_NUMBERS: catalog.numbers_by_launch(launches, payloads)} if numbered else {}
+    return {CATALOG: catalog.with_derived_properties(payloads), CATALOG_LAUNCHES: launches, **numbers}
 
 
 def _answers(spark: SparkSession, data_dir: str, json_folder: str | None = None) -> DataFrame:

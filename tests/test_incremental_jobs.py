@@ -115,6 +115,37 @@ def test_catalog_upsert_ends_as_all_but_the_deleted_rows(spark, store, data_dir,
     assert sorted(store.read(catalog.CATALOG).inputFiles()) == sorted(stored.inputFiles())
 
 
+def test_merging_builds_lists_of_numbers_only_where_ingesting_has(spark, store, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        space_objects=[payload(1, "A", 1), payload(2, "B", 2)],
+        catalog_pages=[page(1, "B", [{"satno": 4}, {"satno": 3}])],
+    )
+    catalog.catalog_upsert(spark, folder, store.path)
+    assert not store.has(catalog.LAUNCH_NUMBERS)
+
+    catalog.store_fetched_launches(store, answers(spark, page(2, "A", []), page(3, "C", [{"satno": 5}])))
+    catalog.merge_fetched_launches(store, answers(spark, page(4, "C", [])))
+    assert values(store.read(catalog.LAUNCH_NUMBERS)) == [("A", [1]), ("B", [3, 4]), ("C", [])]
+    assert values(store.read(catalog.CATALOG), "satno") == [(1,), (3,), (4,)]
+
+
+def test_a_crowded_launch_is_spread_when_launches_cannot_be_broadcast(
+    spark, store, tmp_path, no_broadcast, tiny_slices, capsys
+):
+    folder = write_tables(
+        tmp_path,
+        space_objects=[payload(number, "ABC"[max(number - 28, 0)], number) for number in range(1, 31)],
+        catalog_pages=[page(1, "A", [{"satno": number} for number in range(31, 51)])],
+    )
+    listed = catalog.payload_catalog(spark, folder, launches=["A", "B", "A"])
+    assert "_salt" in final_plan(listed, capsys)
+    assert values(listed, "satno") == [(number,) for number in range(1, 30)]
+
+    catalog.catalog_upsert(spark, folder, store.path)
+    assert values(store.read(catalog.CATALOG), "satno") == [(number,) for number in range(29, 51)]
+
+
 def test_extracting_again_replaces_only_the_listed_launches(spark, store, tmp_path):
     folder = write_tables(
         tmp_path,
