@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orbitgauge.functions.columns import all_of, evaluated_once
 from orbitgauge.functions.text import csv_fields, typed_field
 from orbitgauge.schemas import ELEMENT_SETS
-from orbitgauge.sources.raw_files import HTTP_OK
+from orbitgauge.sources.raw_files import HTTP_OK, as_only_parts
 from orbitgauge.sources.store import Table
 
 REJECTED_RECORDS = Table("rejected_records", key=("download_id", "line_number"))
@@ -26,11 +26,12 @@ def parse_downloads(files: DataFrame) -> DataFrame:
     A row has ``download_id``, the download's ``request``, ``line_number``, the typed element-set
     columns and a ``reason``. That is null for a good record; ``open_quote``, ``field_count`` or
     ``unreadable_key`` for a bad one, which keeps its ``raw_line``; and ``http_error``, ``empty``,
-    ``bad_header`` or ``no_records``, with a null line number, for a whole download.
+    ``bad_header`` or ``no_records``, with a null line number, for a whole download. A download
+    that ``read_element_files`` has cut into parts gives the same rows as if it were whole.
     """
     # The added comma opens an empty last field, unless the record was cut inside quotes.
     closed = F.concat("raw_line", F.lit(","))
-    fields = _placed_lines(files).withColumn("fields", evaluated_once(csv_fields(closed)))
+    fields = _placed_lines(as_only_parts(files)).withColumn("fields", evaluated_once(csv_fields(closed)))
     texts = fields.selectExpr(
         "*", *(f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(ELEMENT_SETS.names))
     )
@@ -83,7 +84,8 @@ def _record_lines(files: DataFrame) -> DataFrame:
         .when(F.coalesce(F.length("body"), F.lit(0)) <= EMPTY_BODY_LENGTH, "empty")
         .when(~all_of(F.array_contains("header", name) for name in REQUIRED_COLUMNS), "bad_header")
     )
-    numbered = "transform(lines, (line, i) -> named_struct('line_number', i + 1, 'raw_line', line))"
+    numbered = "transform(lines, (line, i) -> named_struct('line_number', first_line + i - 1, 'raw_line', line))"
+    is_record = "refusal IS NULL AND r.line_number >= first_line AND r.raw_line != ''"
     return (
         files.withColumn("lines", F.split("body", r"\r?\n"))
         .withColumn("header", csv_fields(F.lower(F.get("lines", 0))))
@@ -101,6 +103,9 @@ def _record_lines(files: DataFrame) -> DataFrame:
             "refusal",
             "width",
             "places",
-            f"inline_outer(filter({numbered}, r -> refusal IS NULL AND r.line_number > 1 AND r.raw_line != ''))",
+            "part",
+            f"inline_outer(filter({numbered}, r -> {is_record}))",
         )
+        .where("line_number IS NOT NULL OR part = 0")
+        .drop("part")
     )

@@ -5,22 +5,45 @@ is the object of a ``.csv`` file and the page of a ``.json`` file. An answer's i
 path below the folder, so it is the same wherever the folder is copied, and says nothing about its age.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orbitgauge.schemas import INPUT_TABLES
+from orbitgauge.operators.joins import Lookup
+from orbitgauge.schemas import INPUT_TABLES, INT, schema_of, types_of
 from orbitgauge.sources.files import Folder, path_part
+from orbitgauge.sources.scratch import materialize
 
 HTTP_OK = 200
 
+# A larger CSV file is never held as one value.
+MAX_WHOLE_FILE_BYTES = 2**20
+LINES_PER_PART = 1000
+
+# A download may come in several rows: its parts, from 0, each with the number of the line under its header.
+ONLY_PART = {"part": 0, "first_line": 2}
+
+_FILE = ["file_path", "file_modification_time"]
+_BLOCK = ["file_path", "file_block_start"]
+
 
 def read_element_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``element_files`` row per CSV file, with a window that leaves out no epoch."""
+    """The CSV files as ``element_files`` rows, with a window that leaves out no epoch.
+
+    A small file is one row. A large one is read by line, by as many tasks as it has blocks, and
+    becomes one row per ``part``, whose body is the header and the lines from ``first_line`` on.
+    """
+    large = F.col("file_size") > MAX_WHOLE_FILE_BYTES
+    bodies = as_only_parts(_read_texts(spark, folder, "csv", wholetext=True).where(~large))
+    # Spark skips a byte order mark only where it reads by line.
+    bodies = bodies.select(*_FILE, *ONLY_PART, F.ltrim("body", F.lit("\ufeff")).alias("body"))
+    lines = _read_texts(spark, folder, "csv", lineSep="\n").where(large)
+    if not lines.isEmpty():
+        bodies = bodies.unionByName(_in_parts(_numbered(lines)))
     return (
-        _read_bodies(spark, folder, "csv")
+        _described(bodies, folder)
         .withColumnsRenamed({"path_id": "download_id", "number": "norad_cat_id"})
         .withColumns({"window_start": F.expr("DATE '1900-01-01'"), "window_end": F.expr("DATE '9999-01-01'")})
-        .to(INPUT_TABLES["element_files"])
+        .to(schema_of(**types_of(INPUT_TABLES["element_files"]), **dict.fromkeys(ONLY_PART, INT)))
     )
 
 
@@ -28,22 +51,64 @@ def read_catalog_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One ``catalog_pages`` row per JSON file. A launch's files form one fetch; one without a number is page 1."""
     page_number = F.expr("coalesce(try_cast(number AS INT), 1)")
     return (
-        _read_bodies(spark, folder, "json")
+        _described(_read_texts(spark, folder, "json", wholetext=True), folder)
         .withColumns({"page_id": F.col("path_id"), "fetch_id": F.lit(0), "page_number": page_number})
         .to(INPUT_TABLES["catalog_pages"])
     )
 
 
-def _read_bodies(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
-    path = F.col("_metadata.file_path")
-    below_folder = F.regexp_replace(path, rf"^[^/]*(//[^/]*)?+(/[^/]+){{{Folder(spark, str(folder)).depth()}}}", "")
+def as_only_parts(downloads: DataFrame) -> DataFrame:
+    """Mark each row as a whole download, unless the rows already say which parts they are."""
+    return downloads.withColumns({name: F.lit(at) for name, at in ONLY_PART.items() if name not in downloads.columns})
+
+
+def _read_texts(spark: SparkSession, folder: str, extension: str, **options) -> DataFrame:
+    texts = spark.read.text(str(folder), recursiveFileLookup=True, pathGlobFilter=f"*.{extension}", **options)
+    origin = (f"_metadata.{name}" for name in (*_FILE, "file_size", "file_block_start"))
+    return texts.select(F.col("value").alias("body"), *origin)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add each line's number in its file, from 1, and the file's ``header``. Only counts per block are sorted."""
+    # A task reads a block from start to end, so its lines get consecutive places.
+    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
+    blocks = (
+        placed.groupBy(*_BLOCK)
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last"), F.min_by("body", "place").alias("opening"))
+        .select(
+            *_BLOCK,
+            (F.sum("lines").over(so_far) - F.col("last")).alias("shift"),
+            F.first("opening").over(so_far).alias("header"),
+        )
+    )
+    return Lookup(blocks).join(placed, _BLOCK, spread_by="place").withColumn("line", F.expr("place + shift"))
+
+
+def _in_parts(lines: DataFrame) -> DataFrame:
+    """Join runs of numbered lines into bodies. Part 0 starts at a file's first record, and is there without one too."""
+    first_record = F.min(F.when((F.col("line") > 1) & ~F.col("body").isin("", "\r"), F.col("line")))
+    starts = Lookup(lines.groupBy("file_path").agg(F.coalesce(first_record, F.lit(2)).alias("start")))
+    run = F.sort_array(F.collect_list(F.when(F.col("line") > 1, F.struct("line", "body"))))["body"]
+    return (
+        starts.join(lines, ["file_path"], spread_by="line")
+        .where("line = 1 OR line >= start")
+        .withColumn("part", F.expr(f"greatest(line - start, 0) div {LINES_PER_PART}"))
+        .groupBy(*_FILE, "part", F.expr(f"start + part * {LINES_PER_PART}").alias("first_line"))
+        .agg(F.concat_ws("\n", F.first("header"), run, F.lit("")).alias("body"))
+    )
+
+
+def _described(bodies: DataFrame, folder: str) -> DataFrame:
+    """Add what a file's path and age say about the answer in it."""
+    path, depth = F.col("file_path"), Folder(bodies.sparkSession, str(folder)).depth()
     launch_id = path_part(path, -2)
-    return files.select(
-        F.col("value").alias("body"),
-        F.lit(HTTP_OK).alias("http_status"),
-        F.xxhash64(below_folder).alias("path_id"),
-        launch_id.alias("launch_id"),
-        F.regexp_extract(F.replace(path_part(path, -1), launch_id), r"(\d+)\D*$", 1).try_cast("bigint").alias("number"),
-        F.expr("convert_timezone('UTC', _metadata.file_modification_time) AS fetched_at"),
+    return bodies.withColumns(
+        {
+            "http_status": F.lit(HTTP_OK),
+            "path_id": F.xxhash64(F.regexp_replace(path, rf"^[^/]*(//[^/]*)?+(/[^/]+){{{depth}}}", "")),
+            "launch_id": launch_id,
+            "number": F.regexp_extract(F.replace(path_part(path, -1), launch_id), r"(\d+)\D*$", 1).try_cast("bigint"),
+            "fetched_at": F.expr("convert_timezone('UTC', file_modification_time)"),
+        }
     )

@@ -155,6 +155,40 @@ def test_files_of_one_name_under_two_launches_never_mix(spark, tmp_path):
     assert first == copy and first[0][1] == 39416
 
 
+def test_large_files_are_read_by_line_and_give_the_same_rows(spark, tmp_path, monkeypatch, request):
+    header = "GP_ID,NORAD_CAT_ID,EPOCH"
+    records = [f"{step},5,2022-01-02" if step % 7 else f"{step},cut" for step in range(1, 60)]
+    files = {
+        1: "\n".join([header, *records]),
+        2: "\r\n".join([f"\ufeff{header}", *[""] * 12, *records[:9], *[""] * 12, *records[9:], ""]),
+        3: "\n".join(["no,such,columns", *records]),
+        4: header + "\r\n" * 30,
+        5: header,
+        6: '""',
+    }
+    (tmp_path / "2022-001").mkdir()
+    for number, body in files.items():
+        (tmp_path / "2022-001" / f"{number}.csv").write_bytes(body.encode())
+    whole = values(element_csv.parse_downloads(raw_files.read_element_files(spark, tmp_path)))
+
+    monkeypatch.setattr(raw_files, "MAX_WHOLE_FILE_BYTES", 10)
+    monkeypatch.setattr(raw_files, "LINES_PER_PART", 5)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    parts = raw_files.read_element_files(spark, tmp_path)
+    assert max(body.count("\n") for (body,) in values(parts, "body")) == 6
+    parsed = element_csv.parse_downloads(parts)
+    assert values(parsed) == whole
+    assert values(element_csv.audit_downloads(parsed), "norad_cat_id", "outcome", "good_records", "bad_records") == [
+        (1, "partial", 51, 8),
+        (2, "partial", 51, 8),
+        (3, "bad_header", 0, 0),
+        (4, "no_records", 0, 0),
+        (5, "no_records", 0, 0),
+        (6, "empty", 0, 0),
+    ]
+
+
 def test_cache_format_round_trip_is_exact(spark, tmp_path):
     schema = schema_of(id=LONG, text=TEXT, number=DOUBLE, moment=TIME, day=DATE)
     texts = [*AWKWARD_TEXTS, "\r", "\n", "a\0b", "null", "NaN", '""', "x" * 100_000, None]
