@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitgauge.functions.physical import APPENDAGES, appendage_count, box_volume
-from orbitgauge.operators.joins import splittable
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.picking import last_per_key
 from orbitgauge.schemas import ATTRIBUTES
 from orbitgauge.sources.catalog_json import FETCH_KEY, flatten_objects
@@ -55,10 +55,10 @@ def fetched_payloads(answers: DataFrame, audited_fetches: DataFrame) -> DataFram
     pages by its later place.
     """
     trusted = audited_fetches.join(newest_complete_fetches(audited_fetches), FETCH_KEY)
+    usable = answers.where("reason IS NULL").select("page_id", *FETCH_KEY, "page_number", "reason", "objects")
     pages = (
-        answers.where("reason IS NULL")
-        .select("page_id", *FETCH_KEY, "page_number", "reason", "objects")
-        .join(splittable(trusted).select(*FETCH_KEY, "total_pages"), FETCH_KEY)
+        Lookup(trusted.select(*FETCH_KEY, "total_pages"))
+        .join(usable, FETCH_KEY, spread_by="page_id")
         .where("page_number BETWEEN 1 AND total_pages")
     )
     objects = flatten_objects(last_per_key(pages, ["launch_id", "page_number"], ["page_id"]))
@@ -76,11 +76,11 @@ def catalog_changes(stored: DataFrame, fresh: DataFrame, refreshed_launches: Dat
     details = [name for name in ATTRIBUTES if name not in PAYLOAD_KEY]
     action = F.expr("""CASE WHEN old IS NULL THEN 'inserted' WHEN new <=> old THEN 'unchanged'
         WHEN new IS NOT NULL THEN 'updated' WHEN refreshed THEN 'deleted' ELSE 'kept' END""")
-    refreshed = splittable(refreshed_launches).select("launch_id", F.lit(True).alias("refreshed"))
+    old = stored.select(*PAYLOAD_KEY, F.struct(*details).alias("old"))
+    new = fresh.select(*PAYLOAD_KEY, F.struct(*details).alias("new"))
     return (
-        stored.select(*PAYLOAD_KEY, F.struct(*details).alias("old"))
-        .join(fresh.select(*PAYLOAD_KEY, F.struct(*details).alias("new")), PAYLOAD_KEY, "full")
-        .join(refreshed, "launch_id", "left")
+        Lookup(refreshed_launches.select("launch_id", F.lit(True).alias("refreshed")))
+        .join(old.join(new, PAYLOAD_KEY, "full"), ["launch_id"], "left", spread_by="satno")
         .select(*PAYLOAD_KEY, F.coalesce("new", "old").alias("entry"), action.alias("action"))
         .select(*PAYLOAD_KEY, "entry.*", "action")
     )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitgauge.operators.extraction import Extraction
-from orbitgauge.operators.joins import splittable
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.residuals import score_pairs
 from orbitgauge.orbit.constants import Status
+from orbitgauge.sources.scratch import materialize
 
 
 def failed_objects(extraction: Extraction) -> DataFrame:
@@ -36,13 +37,16 @@ def designator_mismatches(extraction: Extraction) -> DataFrame:
     in_launch = entries.select("launch_id", "object_id").distinct().withColumn("in_launch", F.lit(True))
     kind = F.expr("""CASE WHEN object_id IS NULL THEN 'missing' WHEN own THEN 'own'
         WHEN in_launch THEN 'sibling' ELSE 'unmatched' END""")
-    return (
+    carried = materialize(
         extraction.pairs()
         .groupBy("norad_cat_id", "object_id")
         .agg(F.count("*").alias("n"))
         .join(extraction.members.table, "norad_cat_id")
         .join(own, entries.columns, "left")
-        .join(splittable(in_launch), ["launch_id", "object_id"], "left")
+    )
+    return (
+        Lookup(in_launch)
+        .join(carried, ["launch_id", "object_id"], "left", spread_by="norad_cat_id")
         .withColumn("kind", kind)
         .groupBy("launch_id", "norad_cat_id")
         .agg(

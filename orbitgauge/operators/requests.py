@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orbitgauge.functions.times import epoch_within, midnight
 from orbitgauge.operators.extraction import pair_within
 from orbitgauge.operators.history import pair_sets
-from orbitgauge.operators.joins import Lookup, splittable
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.ordering import Wanted, with_previous, with_running_max
 from orbitgauge.operators.picking import last_per_key
 from orbitgauge.operators.residuals import score_pairs
@@ -58,7 +58,7 @@ def residuals_in_windows(sets: DataFrame, members: DataFrame, windows: DataFrame
     An object is paired once, over the span of all its launches' windows. The scan skips what lies
     outside all windows, and each object's span applies before the sort.
     """
-    wanted = materialize(members.join(windows.select(*WINDOW_KEY), "launch_id"))
+    wanted = materialize(Lookup(windows.select(*WINDOW_KEY)).join(members, ["launch_id"], spread_by="norad_cat_id"))
     span = [F.min("start_day").alias("opens"), F.max("end_day").alias("closes")]
     recent = sets.where(epoch_within(*(F.lit(day) for day in windows.agg(*span).first())))
     spans = Lookup(wanted.groupBy("norad_cat_id").agg(*span))
@@ -92,8 +92,8 @@ def size_requests(requests: DataFrame, sets: DataFrame, members: DataFrame) -> D
             "through.last_epoch AS last_epoch",
         )
     )
-    launch_sizes = members.groupBy("launch_id").agg(F.count("*").alias("objects"))
-    answers = windows.join(splittable(launch_sizes), "launch_id", "left").join(contents, WINDOW_KEY, "left")
+    launch_sizes = Lookup(members.groupBy("launch_id").agg(F.count("*").alias("objects")))
+    answers = launch_sizes.join(windows, ["launch_id"], "left", spread_by="opening").join(contents, WINDOW_KEY, "left")
     return (
         Lookup(answers)
         .join(days, WINDOW_KEY, spread_by="request_id")

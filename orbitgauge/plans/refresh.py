@@ -7,6 +7,7 @@ from orbitgauge.functions.times import LATE_AFTER_HOURS, is_late
 from orbitgauge.operators import requests as request_ops
 from orbitgauge.operators.catalog import launch_members, payloads, with_derived_properties
 from orbitgauge.operators.history import EPOCH_KEY, SET_COLUMNS, pair_sets
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.residuals import score_pairs
 from orbitgauge.operators.revisions import PAIR_COLUMNS, changed_pairs, history_table, since
 from orbitgauge.schemas import RESIDUAL_HISTORY, SCORE_COLUMNS
@@ -80,9 +81,10 @@ def serve_requests(store: Store, requests: DataFrame, sets: DataFrame, objects:
     contents = {}
     if launches or finished is None:
         residuals = request_ops.residuals_in_windows(sets, launch_members(objects, ignored), due)
+        entries = Lookup(due).join(payloads(objects), ["launch_id"], "left_semi", spread_by="satno")
         contents = {
             REQUESTED_RESIDUALS: residuals.select(*RESIDUAL_HISTORY.names),
-            REQUESTED_PAYLOADS: with_derived_properties(payloads(objects).join(due, "launch_id", "left_semi")),
+            REQUESTED_PAYLOADS: with_derived_properties(entries),
             FINISHED_LAUNCHES: due,
         }
     store.commit(contents, last_request_id=last_request_id)

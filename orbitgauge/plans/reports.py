@@ -14,7 +14,7 @@ from orbitgauge.operators.extraction import (
     Extraction,
     pair_within,
 )
-from orbitgauge.operators.joins import splittable
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.operators.studies import OUTLIER_KM, DragStudy
 from orbitgauge.schemas import ATTRIBUTES, DERIVED_COLUMNS, PAYLOAD_CATALOG
 from orbitgauge.sources.scratch import materialize
@@ -40,7 +40,7 @@ def data_dictionary(
     fields = sorted({"name", "shape", "status", *(row.field_name for row in noted)})
     dataset = materialize(extraction.dataset().select(*dict.fromkeys([*CANONICAL_ORDER, *fields])))
 
-    payloads = extraction.catalog().join(splittable(extraction.launches()), "launch_id")
+    payloads = Lookup(extraction.launches()).join(extraction.catalog(), ["launch_id"], spread_by="satno")
     payload_order = ["launch_position", "satno", "entry_id"]
     of_payload = profiles.sample_values(payloads, PAYLOAD_CATALOG.names, payload_order, sample_position)
     of_residual = profiles.sample_values(dataset, fields, CANONICAL_ORDER, sample_position)

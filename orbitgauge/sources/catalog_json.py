@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orbitgauge.functions.columns import evaluated_once
-from orbitgauge.operators.joins import splittable
+from orbitgauge.operators.joins import Lookup
 from orbitgauge.schemas import ATTRIBUTES, INT, SERVICE_ATTRIBUTES, TEXT, schema_of
 from orbitgauge.sources.raw_files import HTTP_OK
 
@@ -66,22 +66,20 @@ def rejects(answers: DataFrame) -> DataFrame:
 def audit_fetches(answers: DataFrame) -> DataFrame:
     """One row per fetch: how many of the pages it announces arrived in usable form. Pass stored answers."""
     usable = F.col("reason").isNull()
-    fetches = answers.groupBy(*FETCH_KEY).agg(
+    counted = answers.groupBy(*FETCH_KEY).agg(
         F.count("*").alias("answers"),
         F.count("reason").alias("failed_answers"),
         F.max(F.when(usable, F.col("total_pages"))).alias("total_pages"),
     )
+    fetches, pages = Lookup(counted), answers.where(usable).select(*FETCH_KEY, "page_number").distinct()
     present = (
-        answers.where(usable)
-        .select(*FETCH_KEY, "page_number")
-        .distinct()
-        .join(splittable(fetches), FETCH_KEY)
+        fetches.join(pages, FETCH_KEY, spread_by="page_number")
         .where("page_number BETWEEN 1 AND total_pages")
         .groupBy(*FETCH_KEY)
         .agg(F.count("*").alias("pages_present"))
     )
     return (
-        fetches.join(present, FETCH_KEY, "left")
+        fetches.table.join(present, FETCH_KEY, "left")
         .fillna(0, ["pages_present"])
         .withColumn("complete", F.expr("(total_pages >= 1 AND total_pages = pages_present) IS TRUE"))
     )
