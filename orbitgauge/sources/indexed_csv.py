@@ -1,17 +1,29 @@
 """The CSV cache format: a header, and a leading index column without a name, as pandas writes it."""
 
+import re
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
 from orbitgauge.operators.joins import Lookup
+from orbitgauge.operators.slicing import shuffle_partitions
 from orbitgauge.schemas import DOUBLE, TEXT, schema_of
+from orbitgauge.sources.scratch import materialize
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _ROW_IN_TASK = (1 << 33) - 1
 
+# A larger file is never held as one value.
+MAX_WHOLE_FILE_BYTES = 4 * 2**20
+
+# Text without a byte order mark or NULs, whose quotes all enclose whole cells; and a line and a cell of such text.
+_REGULAR = r'\A(?!\x{FEFF})(?:(?:(?:"[^"\x00]*+")++\r?+|[^",\n\x00]*+)(?:[,\n]|\z))*+\z'
+_LINE = r'(?:"[^"]*+"|[^"\n]++)++'
+_CELL = r'((?:"[^"]*+")++|[^",]*+)\r?+,'
+
 
 def write(df: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Write rows in their present order. Every value survives, but empty text reads back as null."""
@@ -30,14 +42,36 @@ def read(
     Args:
         wanted: A condition on ``source_file``. Other files are not opened.
     """
-    wanted = F.lit(True) if wanted is None else wanted
-    lines = spark.read.options(**options).text(list(paths)).withColumn("source_file", F.col("_metadata.file_path"))
-    headers = lines.where(wanted & F.col("value").rlike('^("")?,'))
-    width = headers.selectExpr("coalesce(max(regexp_count(value, ',')), 0)").first()[0]
-    cells = read_cells(spark, paths, width, {}, **options).where(wanted)
+    cells = _streamed_cells(spark, paths, F.lit(True) if wanted is None else wanted, **options)
     return match_headers(cells.withColumn("line_order", F.monotonically_increasing_id()), schema)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``source_file``, ``file_size`` and ``content`` of every CSV file below the folder, which is listed now."""
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return listed.selectExpr("_metadata.file_path AS source_file", "_metadata.file_size", "content")
+
+
+def read_listed(files: DataFrame, schema: StructType) -> DataFrame:
+    """As ``read``, for rows of ``list_files``.
+
+    Every new reader lists its files again, and each listing brings an entry per file to the driver. So small
+    files are split where they are listed. Only large or irregular ones are handed to the CSV reader, by name.
+    """
+    spark, small = files.sparkSession, F.col("file_size") <= MAX_WHOLE_FILE_BYTES
+    texts = files.where(small).selectExpr("source_file", "string(content) AS text").coalesce(shuffle_partitions(spark))
+    regular = F.is_valid_utf8("text") & F.col("text").rlike(_REGULAR)
+    lines = F.explode_outer(F.when(regular, F.regexp_extract_all("text", F.lit(_LINE), 0))).alias("line")
+    cells = texts.select("source_file", lines).select(_split(F.col("line")).alias("cells"), "source_file")
+    cells = materialize(cells.withColumn("line_order", 2 * F.monotonically_increasing_id()))
+
+    others = files.where(~small)[["source_file"]].union(cells.where("cells IS NULL")[["source_file"]])
+    if paths := [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(row.source_file)) for row in others.collect()]:
+        streamed = _streamed_cells(spark, paths, F.lit(True))
+        cells = cells.union(streamed.withColumn("line_order", 2 * F.monotonically_increasing_id() + 1))
+    return match_headers(cells, schema)
+
+
 def read_cells(
     spark: SparkSession, paths: Sequence[str], width: int, folders: Mapping[str, DataType], **options
 ) -> DataFrame:
@@ -70,6 +104,25 @@ def match_headers(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def _streamed_cells(spark: SparkSession, paths: Sequence[str], wanted: Column, **options) -> DataFrame:
+    """``read_cells`` at the width of the widest header."""
+    lines = spark.read.options(**options).text(list(paths)).withColumn("source_file", F.col("_metadata.file_path"))
+    headers = lines.where(wanted & F.col("value").rlike('^("")?,'))
+    width = headers.selectExpr("coalesce(max(regexp_count(value, ',')), 0)").first()[0]
+    return read_cells(spark, paths, width, {}, **options).where(wanted)
+
+
+def _split(line: Column) -> Column:
+    """The cells of a regular line as the CSV reader gives them: without their quotes, and null if empty."""
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inner).otherwise(cell)
+
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
+    return F.transform(F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")), unquoted)
+
+
 def _typed_cell(index: int, field: StructField) -> str:
     value = f"get(cells, places[{index}])"
     if field.dataType == TEXT:

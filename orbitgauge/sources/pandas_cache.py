@@ -1,16 +1,17 @@
 """Read the CSV cache that a single-machine pandas workflow leaves behind, to carry it over."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orbitgauge.operators.slicing import shuffle_partitions
 from orbitgauge.orbit.constants import Status
 from orbitgauge.schemas import PAYLOAD_CATALOG, RESIDUAL_HISTORY
 from orbitgauge.sources import indexed_csv
 from orbitgauge.sources.files import path_part
 
-_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-
 
 class PandasCache:
     """Histories in ``<folder>/<launch>/<number>.csv`` and catalogs in ``<folder>/<catalog>/<launch>.csv``."""
@@ -24,10 +25,9 @@ class PandasCache:
 
     def files(self) -> DataFrame:
         """Each ``source_file`` with its launch, whether it ``is_catalog``, and a history's ``norad_cat_id``."""
-        listed = self._spark.read.load(self._folder, "binaryFile", **_CSV_FILES)
         number = F.when(~self._is_catalog, self._stem.try_cast("bigint"))
         about = {"launch_id": self._launch_id, "is_catalog": self._is_catalog, "norad_cat_id": number}
-        return listed.selectExpr("_metadata.file_path AS source_file").withColumns(about)
+        return self._listed.select("source_file").withColumns(about).coalesce(shuffle_partitions(self._spark))
 
     def residuals(self) -> DataFrame:
         """The rows of the histories. The files do not say why a pair failed, so its ``status`` is null."""
@@ -38,6 +38,10 @@ class PandasCache:
         """The rows of the catalogs, with an ``entry_id`` that ascends within each file."""
         return self._read(PAYLOAD_CATALOG, self._is_catalog).withColumn("entry_id", F.col("line_order"))
 
+    @cached_property
+    def _listed(self) -> DataFrame:
+        """The one listing of the folder that all reads share."""
+        return indexed_csv.list_files(self._spark, self._folder)
+
     def _read(self, schema: StructType, wanted: Column) -> DataFrame:
-        rows = indexed_csv.read(self._spark, [self._folder], schema, wanted, **_CSV_FILES)
-        return rows.withColumn("launch_id", self._launch_id)
+        return indexed_csv.read_listed(self._listed.where(wanted), schema).withColumn("launch_id", self._launch_id)

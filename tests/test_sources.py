@@ -10,6 +10,7 @@ import pytest
 from orbitgauge.plans import catalog, downloads
 from orbitgauge.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
 from orbitgauge.sources import catalog_json, element_csv, indexed_csv, raw_files
+from orbitgauge.sources.pandas_cache import PandasCache
 from tests.hostile_tables import AWKWARD_TEXTS
 from tests.samples import download, element_set, page
 from tests.support import final_plan, frame, values
@@ -225,3 +226,43 @@ def test_a_wide_cache_file_keeps_its_last_column_with_either_line_end(spark, tmp
         wide.to_csv(tmp_path / f"{last}.csv", lineterminator=line_end)
     read = indexed_csv.read(spark, [str(tmp_path)], schema)
     assert values(read, *schema.names) == [row for row in rows for _ in schema]
+
+
+def test_listed_files_read_as_the_csv_reader_reads_them(spark, tmp_path, monkeypatch):
+    # Made up for the test, including the broken quotes and bytes.
+    bodies = {
+        "plain": b",satno,name\n0,1,a\n\n1,2,\n2,3\n3,4, b ,extra\n  \n4,5,back\\",
+        "crlf": b',name,satno\r\n0,"a,""b""\r\nc",1\r\n\r\n1,"",2\r\n2,"""",3\r\n3,a\rb,\r\n4,"a\\""",5\r\n',
+        "quoted last": b'"","satno",name\r\n"0","1"," x\n"\r\n1,"2",y\r\n',
+        "stray [quote] {1} 5%": b',satno,name\n0,1,a"b\n1,2,"c"d\n2,3,e\n',
+        "mark": b"\xef\xbb\xbf,satno,name\n0,1,a\n",
+        "latin": b",satno,name\n0,1,caf\xe9\n",
+        "large": b",satno,name\n" + b"".join(b'%d,%d,"x\ny"\n' % (row, row) for row in range(50)),
+        "blank": b"\n",
+    }
+    for name, body in bodies.items():
+        (tmp_path / f"{name}.csv").write_bytes(body)
+    monkeypatch.setattr(indexed_csv, "MAX_WHOLE_FILE_BYTES", 200)
+    schema = schema_of(satno=INT, name=TEXT)
+    listed = indexed_csv.read_listed(indexed_csv.list_files(spark, str(tmp_path)), schema)
+    streamed = indexed_csv.read(spark, [str(tmp_path)], schema)
+    ours, theirs = (rows.sort("source_file", "line_order").drop("line_order").collect() for rows in (listed, streamed))
+    assert ours == theirs and len(ours) > 60
+
+
+def test_a_cache_folder_is_listed_once(spark, tmp_path, monkeypatch):
+    for name, body in {"catalog/2013-066.csv": ",satno\n0,7\n", "2013-066/7.csv": ",NORAD_CAT_ID\n0,7\n"}.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(body)
+    reader, listings = type(spark.read), []
+
+    def noting(read):
+        return lambda self, path, *more, **options: listings.append(path) or read(self, path, *more, **options)
+
+    for name in ("load", "text", "csv"):
+        monkeypatch.setattr(reader, name, noting(getattr(reader, name)))
+    cache = PandasCache(spark, tmp_path)
+    assert cache.files().count() == 2
+    assert values(cache.residuals(), "launch_id", "norad_cat_id") == [("2013-066", 7)]
+    assert values(cache.payloads(), "launch_id", "satno") == [("2013-066", 7)]
+    assert listings == [str(tmp_path)]
