@@ -1,10 +1,12 @@
 """Work that large fits must not do, and that their results are the same without it."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orbitgauge.learning import binning, column_quantiles
+from orbitgauge.learning import binning, column_quantiles, forest_tasks, tree_tasks
 from orbitgauge.learning.features import FEATURES, Scaling
 from orbitgauge.operators.quantiles import exact_quantiles
 from orbitgauge.sources.scratch import materialize
@@ -59,3 +61,14 @@ def test_edges_of_many_rows_need_no_row_per_value(rows, scaling, tiny_slices, ca
     for edges, quantiles in zip(binning.bin_edges(scaled, 8), expected, strict=True):
         assert edges == pytest.approx(np.unique(quantiles), abs=1e-12)
     assert not explosions
+
+
+@pytest.mark.parametrize(
+    "one_pass", [lambda: tree_tasks.packed_histograms([], [2], []), lambda: forest_tasks.cell_sums({}, [])]
+)
+def test_a_pass_leaves_the_garbage_collector_little_to_look_at(one_pass):
+    try:
+        list(one_pass())
+        assert len(gc.get_objects()) < 20_000
+    finally:
+        gc.unfreeze()
