@@ -72,3 +72,30 @@ def test_a_pass_leaves_the_garbage_collector_little_to_look_at(one_pass):
         assert len(gc.get_objects()) < 20_000
     finally:
         gc.unfreeze()
+
+
+@pytest.mark.parametrize("size", [50, 50_000])
+def test_wide_trees_lead_every_byte_to_the_right_leaf(size):
+    dice, nodes = np.random.default_rng(0), np.arange(1023)
+    bins = dice.choice(np.array([0, 1, 128, 254, 255], np.uint8), (12, size))
+    feature, left = dice.integers(12, size=1023), np.where(nodes < 511, 2 * nodes + 1, nodes)
+    cut = np.where(nodes < 511, dice.choice([0, 127, 254], 1023), 255).astype(np.uint8)
+    expected = np.zeros(size, int)
+    for _ in range(9):
+        expected = left[expected] + (bins[feature[expected], np.arange(size)] > cut[expected])
+    assert np.array_equal(tree_tasks.descend(feature, cut, left, bins), expected)
+
+
+def test_leaf_values_are_widened_once_for_all_blocks():
+    widenings = []
+
+    class Values:
+        def astype(self, kind):
+            widenings.append(kind)
+            return np.array([[0, 0], [1, 0.5]], kind)
+
+    _, *tree = forest_tasks.routes(np.empty((0, 3), int))
+    blocks = [(np.array([row]), np.zeros((12, 1), np.uint8)) for row in range(3)]
+    votes = forest_tasks.mean_votes([(blocks, [(*tree, np.array([1]), Values())])])
+    assert [table["means"].to_pylist() for table in votes] == [[[0.5]]] * 3
+    assert len(widenings) == 1
