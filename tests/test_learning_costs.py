@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orbitgauge.learning import binning, column_quantiles, forest_tasks, tree_tasks
-from orbitgauge.learning.features import FEATURES, Scaling
+from orbitgauge.learning import binning, column_quantiles, forest, forest_tasks, tree_tasks
+from orbitgauge.learning.features import FEATURES, LABELS, Scaling
+from orbitgauge.learning.forest import ForestSettings
+from orbitgauge.learning.models import ResidualModel
 from orbitgauge.operators.quantiles import exact_quantiles
 from orbitgauge.sources.scratch import materialize
 
@@ -99,3 +101,11 @@ def test_leaf_values_are_widened_once_for_all_blocks():
     votes = forest_tasks.mean_votes([(blocks, [(*tree, np.array([1]), Values())])])
     assert [table["means"].to_pylist() for table in votes] == [[[0.5]]] * 3
     assert len(widenings) == 1
+
+
+def test_the_forest_scores_rows_without_storing_their_scaled_features(rows, scaling, calls_of):
+    model = ResidualModel.fit(rows, LABELS, ForestSettings(trees=1, max_depth=2), scaling)
+    stored = calls_of(forest, "materialize")
+    scored = model.predict(rows)
+    assert (scored.columns, scored.count()) == ([*rows.columns, "predicted"], rows.count())
+    assert stored and not any("scaled" in table.columns for [table] in stored)
