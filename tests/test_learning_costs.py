@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orbitgauge.learning import binning, column_quantiles, forest, forest_tasks, tree_tasks
+from orbitgauge.learning.boosting import BoostingSettings
+from orbitgauge.learning.experiment import MODELS, Design, Experiment
 from orbitgauge.learning.features import FEATURES, LABELS, Scaling
 from orbitgauge.learning.forest import ForestSettings
 from orbitgauge.learning.models import ResidualModel
@@ -109,3 +111,11 @@ def test_the_forest_scores_rows_without_storing_their_scaled_features(rows, scal
     scored = model.predict(rows)
     assert (scored.columns, scored.count()) == ([*rows.columns, "predicted"], rows.count())
     assert stored and not any("scaled" in table.columns for [table] in stored)
+
+
+@pytest.mark.parametrize(("bins", "searches"), [(256, 1), (16, 2)])
+def test_models_with_as_many_bins_share_their_edges(rows, calls_of, tmp_path, bins, searches):
+    design = Design(forest=ForestSettings(trees=1, max_depth=1), boosting=BoostingSettings(rounds=1, bins=bins))
+    found = calls_of(binning, "column_quantiles")
+    Experiment(rows, design, tmp_path).train(*MODELS)
+    assert len(found) == searches
