@@ -3,6 +3,7 @@
 import gc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +120,14 @@ def test_models_with_as_many_bins_share_their_edges(rows, calls_of, tmp_path, bi
     found = calls_of(binning, "column_quantiles")
     Experiment(rows, design, tmp_path).train(*MODELS)
     assert len(found) == searches
+
+
+@pytest.mark.parametrize("labels", [1, 2, 3, 4])
+def test_a_subtree_does_not_count_each_label_apart_for_each_feature(calls_of, labels):
+    dice = np.random.default_rng(0)
+    bins, values = dice.integers(256, size=(200, 12), dtype="u1"), tree_tasks.on_grid(dice.random((200, labels)))
+    columns = {"tree": [0] * 200, "node": [1] * 200, "bins": map(bytes, bins), "labels": list(values)}
+    batch, counts = pa.record_batch({**columns, "weight": dice.integers(1, 4, 200)}), calls_of(np, "bincount")
+    [tree] = forest_tasks.subtree_of(batch, forest_tasks.Draw(1, 0, 12, 4), max_depth=50).to_pylist()
+    assert sorted(np.reshape(tree["means"], (-1, labels)).tolist()) == sorted(values.tolist())
+    assert len(counts) < 4 * (1 + labels) * max(tree["nodes"]).bit_length()
