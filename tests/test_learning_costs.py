@@ -1,13 +1,14 @@
 """Work that large fits must not do, and that their results are the same without it."""
 
 import gc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orbitgauge.learning import binning, column_quantiles, forest, forest_tasks, tree_tasks
+from orbitgauge.learning import binning, boosting_rounds, column_quantiles, forest, forest_tasks, tree_tasks
 from orbitgauge.learning.boosting import BoostingSettings
 from orbitgauge.learning.experiment import MODELS, Design, Experiment
 from orbitgauge.learning.features import FEATURES, LABELS, Scaling
@@ -131,3 +132,24 @@ def test_a_subtree_does_not_count_each_label_apart_for_each_feature(calls_of, la
     [tree] = forest_tasks.subtree_of(batch, forest_tasks.Draw(1, 0, 12, 4), max_depth=50).to_pylist()
     assert sorted(np.reshape(tree["means"], (-1, labels)).tolist()) == sorted(values.tolist())
     assert len(counts) < 4 * (1 + labels) * max(tree["nodes"]).bit_length()
+
+
+@pytest.mark.parametrize("counted", [[0], [2], [1, 2]])
+def test_features_with_few_bins_are_counted_in_one_step(monkeypatch, calls_of, counted):
+    dice, bin_counts, size = np.random.default_rng(0), [256, 3, 1, 200, 2, 4], 2000
+    bins = np.array([dice.integers(count, size=size) for count in bin_counts], np.uint8)
+    residuals, nodes, node = tree_tasks.on_grid(dice.random((1, size))), boosting_rounds.leaf(), np.zeros(size, int)
+    if counted != [0]:
+        nodes = np.array([(0, 99, 1, 0, 0, 0), (0, np.inf, 1, 1, 0, 0), (0, np.inf, 2, 1, 0, 0)], tree_tasks.NODE)
+        node = 1 + (bins[0] > 99)
+    expected = [
+        (residuals[0, (node == at) & (of_feature == value)] + 1j).sum()
+        for at in counted
+        for of_feature, count in zip(bins, bin_counts)
+        for value in range(count)
+    ]
+    monkeypatch.setattr(tree_tasks, "np", SimpleNamespace(**{**vars(np), "add": SimpleNamespace(at=np.add.at)}))
+    steps, tree = calls_of(tree_tasks.np.add, "at"), tree_tasks.Sapling(0, nodes, np.unique(node), np.array(counted))
+    [sums] = tree_tasks.histograms([tree], bin_counts, [(bins, residuals)])
+    assert sums[len(nodes) :].tolist() == expected
+    assert sum(len(cells) > size / 4 for _, cells, _ in steps) < len(bin_counts) - 1
