@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orbitgauge.learning import binning, boosting_rounds, column_quantiles, forest, forest_tasks, tree_tasks
+from orbitgauge.learning import binning, boosting, boosting_rounds, column_quantiles, forest, forest_tasks, tree_tasks
 from orbitgauge.learning.boosting import BoostingSettings
 from orbitgauge.learning.experiment import MODELS, Design, Experiment
 from orbitgauge.learning.features import FEATURES, LABELS, Scaling
@@ -153,3 +153,19 @@ def test_features_with_few_bins_are_counted_in_one_step(monkeypatch, calls_of, c
     [sums] = tree_tasks.histograms([tree], bin_counts, [(bins, residuals)])
     assert sums[len(nodes) :].tolist() == expected
     assert sum(len(cells) > size / 4 for _, cells, _ in steps) < len(bin_counts) - 1
+
+
+def test_boosted_trees_score_bytes_as_they_would_the_values(rows, scaling, calls_of):
+    trees = ResidualModel.fit(rows, ["errorz"], BoostingSettings(rounds=3, max_depth=5, l1=0), scaling).ensemble.trees
+    cuts = np.unique(np.concatenate(trees[0])["cut"])
+    odd_values = [*cuts, *np.nextafter(cuts, np.inf), -np.inf, np.nan]
+    examples, expected = np.random.default_rng(0).choice(odd_values, (500, len(FEATURES))), np.zeros(500)
+    for tree in trees[0]:
+        node = tree[np.zeros(500, int)]
+        for _ in range(5):
+            node = tree[node["left"] + (examples[np.arange(500), node["feature"]] > node["cut"])]
+        expected += node["value"]
+    descents = calls_of(tree_tasks, "descend")
+    scored = tree_tasks.predictions(*boosting._with_binned_cuts(trees), pa.array(list(examples)))
+    assert scored.flatten().to_pylist() == expected.tolist()
+    assert {features.itemsize for *_, features in descents} == {1}
