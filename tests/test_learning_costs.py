@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from orbitgauge.learning import binning, boosting, boosting_rounds, column_quantiles, forest, forest_tasks, tree_tasks
@@ -169,3 +170,15 @@ def test_boosted_trees_score_bytes_as_they_would_the_values(rows, scaling, calls
     scored = tree_tasks.predictions(*boosting._with_binned_cuts(trees), pa.array(list(examples)))
     assert scored.flatten().to_pylist() == expected.tolist()
     assert {features.itemsize for *_, features in descents} == {1}
+
+
+def test_histograms_meet_their_parents_without_a_join(rows, scaling, monkeypatch, calls_of):
+    settings, rows = BoostingSettings(rounds=2, max_depth=3, l1=0), rows.withColumn("errorx", F.lit(0.5))
+    expected = ResidualModel.fit(rows, LABELS, settings, scaling).ensemble.trees
+    monkeypatch.setattr(boosting, "task_rows", lambda spark: 20)
+    monkeypatch.setattr(boosting, "training_tasks", lambda spark, rows: 4)
+    joins = calls_of(RDD, "leftOuterJoin")
+    trees = ResidualModel.fit(rows, LABELS, settings, scaling).ensemble.trees
+    for ours, theirs in zip(trees, expected, strict=True):
+        assert np.array_equal(np.concatenate(ours), np.concatenate(theirs))
+    assert not joins
